@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import uuid
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 from dataclasses import fields
@@ -13,7 +14,7 @@ from pagesift.plans import dashboard, extract, ingest, load, quality
 from pagesift.plans.deduplication import Deduplication
 from pagesift.plans.monthly import run_monthly
 from pagesift.plans.run_report import run_report
-from pagesift.plans.transform import transform_archives
+from pagesift.plans.transform import transform_archives, transform_json_lines
 from pagesift.session import build_session
 from pagesift.settings import Cleaning, MinHashTables, Similarity, TrialCaps
 from pagesift.sinks.crawl_outputs import CrawlOutputs
@@ -51,9 +52,14 @@ def _extract(spark: SparkSession, args: Namespace) -> None:
 
 
 def _transform(spark: SparkSession, args: Namespace) -> None:
-    """Clean and deduplicate a crawl's raw archives into final_docs and duplicate_audit."""
-    raw, outputs = RawFolder(spark, args.root), CrawlOutputs(spark, args.root)
-    for counts in transform_archives(raw, outputs, [args.crawl], _cleaning(args), _similarity(args), _caps(args)):
+    """Clean and deduplicate a crawl's raw archives, or its JSON Lines, into final_docs and duplicate_audit."""
+    outputs = CrawlOutputs(spark, args.root, partition_by_date=not args.unpartitioned)
+    settings = _cleaning(args), _similarity(args), _caps(args)
+    if args.json_lines:
+        report = transform_json_lines(args.json_lines, outputs, args.crawl, *settings)
+    else:
+        report = transform_archives(RawFolder(spark, args.root), outputs, [args.crawl], *settings)
+    for counts in report:
         print(counts.asDict())
 
 
@@ -150,11 +156,14 @@ def _parser() -> ArgumentParser:
 
     ingesting = command("ingest", _ingest, crawl, source, sample)
     ingesting.add_argument("--seed", help="seed of the sample; default CRAWL:SAMPLE_SIZE")
+    ingesting.add_argument("--new-seed", dest="seed", action="store_const", const=uuid.uuid4().hex, help="a random seed")
     ingesting.add_argument("--keep-existing", action="store_true", help="do not clear the crawl's raw folder first")
     command("resume", _resume, crawl, source)
     extracting = command("extract", _extract, crawl, output, cleaning)
     extracting.add_argument("--docs-per-file", type=int, help="write only url and text of this many per archive")
-    command("transform", _transform, crawl, cleaning, similarity, trial)
+    transforming = command("transform", _transform, crawl, cleaning, similarity, trial)
+    transforming.add_argument("--json-lines", help="take the documents from this file or folder, not from raw/")
+    transforming.add_argument("--unpartitioned", action="store_true", help="write final_docs without date folders")
     command("report", _report, crawl, output, cleaning, similarity)
     command("validate", _validate, crawl, cleaning)
     loading = command("load", _load, crawl, table)

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from string import ascii_lowercase, digits
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from pagesift.settings import FEATURE_POSITIONS, SIGNATURE_LENGTH
 
-# A token is a run of at least two lower-case letters or digits.
-TOKEN_PATTERN = "[a-z0-9]{2,}"
+# A token is a run of at least two lower-case letters or digits. Java matches listed characters faster than ranges.
+TOKEN_PATTERN = f"[{ascii_lowercase}{digits}]{{2,}}"
 
 
 def tokens(text_norm: Column | str) -> Column:
@@ -25,24 +27,21 @@ def has_shingles(text_norm: Column | str, ngram_size: int = 2) -> Column:
 
 def shingles(words: Column | str, ngram_size: int = 2) -> Column:
     """The distinct runs of `ngram_size` consecutive tokens, joined by spaces."""
-    return _distinct_ngrams(words, ngram_size, lambda *run: F.concat_ws(" ", *run))
+    return F.array_distinct(_ngrams(words, ngram_size, lambda start, word: F.concat_ws(" ", start, word)))
 
 
-def shingle_hashes(
-    text_norm: Column | str, ngram_size: int = 2, num_features: int | None = None, scope: str | None = None
-) -> Column:
+def shingle_hashes(text_norm: Column | str, ngram_size: int = 2, num_features: int | None = None) -> Column:
     """The text's shingle set with 64 bits for each shingle.
 
-    With `num_features`, shingles that share a feature position count as one. The column `scope` is hashed in, so
-    that texts with different values in it have nothing in common.
+    With `num_features`, shingles that share a feature position count as one.
     """
-    scoped = [scope] if scope else []
-
-    def identity(*run: Column) -> Column:
-        parts = run if num_features is None else [_position(run, num_features)]
-        return F.xxhash64(*parts, *scoped)
-
-    return _distinct_ngrams(tokens(text_norm), ngram_size, identity)
+    if ngram_size == 1:
+        hashes = F.transform(tokens(text_norm), lambda word: F.xxhash64(word))
+    else:
+        hashes = _ngrams(tokens(text_norm), ngram_size, lambda start, word: F.xxhash64(start, word))
+    if num_features is not None:
+        hashes = F.transform(hashes, lambda value: F.xxhash64(F.pmod(value, F.lit(num_features))))
+    return F.array_distinct(hashes)
 
 
 def feature_positions(hashes: Column | str, num_features: int = FEATURE_POSITIONS) -> Column:
@@ -81,17 +80,15 @@ def parse_signature(json: Column | str, length: int = SIGNATURE_LENGTH) -> Colum
     return F.when(well_formed, F.regexp_extract_all(json, F.lit(number), 0).cast("array<double>"))
 
 
-def _position(run: tuple[Column, ...], num_features: int) -> Column:
-    return F.pmod(F.xxhash64(*run), F.lit(num_features))
-
+def _ngrams(words: Column | str, size: int, extend: Callable[[Column, Column], Column]) -> Column:
+    """Each run of `size` words, built by letting `extend` add one word after the other."""
 
-def _distinct_ngrams(words: Column | str, size: int, combine: Callable[..., Column]) -> Column:
     def runs(bound: Column) -> Column:
         count = F.greatest(F.size(bound) - (size - 1), F.lit(0))
-        return F.arrays_zip(*(F.slice(bound, step + 1, count) for step in range(size)))
+        shifted = (F.slice(bound, step + 1, count) for step in range(size))
+        return reduce(lambda starts, following: F.zip_with(starts, following, extend), shifted)
 
-    ngrams = F.transform(_evaluated_once(words, runs), lambda run: combine(*(run[str(step)] for step in range(size))))
-    return F.array_distinct(ngrams)
+    return _evaluated_once(words, runs)
 
 
 def _evaluated_once(value: Column | str, use: Callable[[Column], Column]) -> Column:

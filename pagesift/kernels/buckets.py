@@ -13,6 +13,7 @@ from pagesift.settings import MinHashTables
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _COMMONNESS_BITS = 6
 _SIZE_CLASS_RATIO = 3
+_LOWEST_THRESHOLD_FOR_PAIRS = Fraction(3, 10)
 
 
 def minhash_keys(sets: Sets, layout: MinHashTables) -> Sets:
@@ -71,8 +72,11 @@ def rare_pair_keys(sets: Sets, threshold: Fraction, commonness: np.ndarray) -> S
 def _lane_count(class_start: int, threshold: Fraction) -> int:
     """More lanes mean fewer keys but longer prefixes. A match must share more shingles than there are lanes.
 
-    Sets so small that one shared shingle can make a match get no lanes, and use single shingles as keys.
+    No lanes means that single shingles are the keys. That is so for sets in which one shared shingle can make a
+    match, and for very low thresholds, at which the lanes would be so full that their pairs are too many.
     """
+    if threshold < _LOWEST_THRESHOLD_FOR_PAIRS:
+        return 0
     balanced = int(class_start * min(1 - threshold, threshold / 3))
     return min(max(balanced, 1), int(class_start * threshold))
 

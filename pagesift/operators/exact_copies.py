@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pagesift.functions.text import digest
 from pagesift.operators.skew import lookup
-from pagesift.storage.scratch import Stored
+from pagesift.storage.scratch import Stored, shuffled
 
 # What "earlier" means within a crawl. Strings compare by code point, and nulls come first.
 DOC_ORDER = ("source_file", "url", "line_id")
@@ -49,10 +49,12 @@ def join_to_survivors(
 def unseen(arrivals: Stored, known: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The `arrivals`, one per key, whose key is not in `known`.
 
-    A small batch filters the large table first, which is then scanned but not shuffled.
+    A small batch filters the large table first, which is then scanned but not shuffled. What is left is no larger
+    than the batch's keys, and can be broadcast like them.
     """
     keys = list(keys)
     known, wanted = known.select(*keys), arrivals.select(*keys)
-    if wanted.is_small:
-        known = known.join(wanted.for_join(), keys, "left_semi")
-    return arrivals.frame.join(known.distinct(), keys, "left_anti")
+    if not wanted.is_small:
+        return arrivals.frame.join(shuffled(known.distinct()), keys, "left_anti")
+    seen = known.join(wanted.for_join(), keys, "left_semi").distinct()
+    return arrivals.frame.join(F.broadcast(seen), keys, "left_anti")

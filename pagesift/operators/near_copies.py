@@ -64,7 +64,7 @@ class NearCopySearch:
 
     def best_matches(self, prefer: Sequence[str] = (), carry: Sequence[Column | str] = ()) -> DataFrame:
         """The most similar earlier match of each document that has one. Ties go by `prefer`, then by `order`."""
-        return self._best_of([self._tile_bests(self._groups, self._groups.tiles, prefer, carry)], prefer)
+        return self._best(self._groups, self._groups.tiles, prefer, carry)
 
     def sufficient_matches(self, prefer: Sequence[str] = (), carry: Sequence[Column | str] = ()) -> DataFrame:
         """An earlier match for exactly the documents of `best_matches`, at a cost that is linear in a family's size.
@@ -76,13 +76,12 @@ class NearCopySearch:
         groups, found = self._groups, []
         undecided = groups.crowded_probes()
         while undecided:
-            heats = partial(groups.heats, draw=len(found))
-            settled = store(self._best_of([self._tile_bests(groups, heats, prefer, carry)], prefer))
+            settled = store(self._best(groups, partial(groups.heats, draw=len(found)), prefer, carry))
             found.append(settled.frame)
             groups = groups.probing(settled.select(doc=f"{self.key}_b"), listed=False)
             left = groups.crowded_probes()
             undecided = left if left < undecided * _WORTHWHILE_HEAT else 0
-        return stacked([*found, self._best_of([self._tile_bests(groups, groups.tiles, prefer, carry)], prefer)])
+        return stacked([*found, self._best(groups, groups.tiles, prefer, carry)])
 
     def pair_counts(
         self, cuts: Sequence[Fraction] = (), inclusive: bool = False, compare: Mapping[str, Column] | None = None
@@ -119,7 +118,7 @@ class NearCopySearch:
 
     @cached_property
     def _shingles(self) -> Column:
-        return shingle_hashes("text_norm", self.similarity.ngram_size, self.similarity.num_features, self.scope)
+        return shingle_hashes("text_norm", self.similarity.ngram_size, self.similarity.num_features)
 
     @property
     def _doc(self) -> Column:
@@ -138,29 +137,31 @@ class NearCopySearch:
 
         conditions = {PROBE: self.probes, TARGET: self.targets, FRESH: self.fresh}
         role = sum(F.lit(bit) if test is None else F.when(test, bit).otherwise(0) for bit, test in conditions.items())
-        columns = [self._doc, role.alias("role"), F.explode(buckets).alias("bucket")]
+
+        def entries(docs: DataFrame) -> DataFrame:
+            keyed = docs.select(self._doc, role.alias("role"), *self._scopes, F.explode(buckets).alias("bucket"))
+            return keyed.select("doc", "role", self._scoped("bucket"))
 
         hot = None
         if self.docs.rows > limits.hot_bucket_docs:
             sample = self._sample(min(share, _HOT_BUCKET_HITS / limits.hot_bucket_docs))
-            hot = hot_buckets(sample.select(*columns), _HOT_BUCKET_HITS // 2)
-        members = group_members(self.docs.frame.select(*columns), hot)
-        return CandidateGroups(store(members), limits).merged()
+            hot = hot_buckets(entries(sample), _HOT_BUCKET_HITS // 2)
+        return CandidateGroups(store(group_members(entries(self.docs.frame), hot)), limits).merged()
+
+    def _scoped(self, name: str) -> Column:
+        return F.xxhash64(name, *self._scopes).alias(name)
 
     def _sample(self, share: float) -> DataFrame:
         """A repeatable sample for planning the work. No result depends on which documents it holds."""
         return self.docs.frame.where(F.shiftrightunsigned(F.xxhash64(self.key), 32) < share * 2**32)
 
-    def _tile_bests(
+    def _best(
         self, groups: CandidateGroups, deal: Callable, prefer: Sequence[str], carry: Sequence[Column | str]
     ) -> DataFrame:
         summarise = partial(summaries.best_pairs, prefer=[*prefer, *self.order])
-        return self._compare(groups, deal, summarise, _PAIR_MEASURES, "ab", [*prefer, *carry])
-
-    def _best_of(self, candidates: Sequence[DataFrame], prefer: Sequence[str]) -> DataFrame:
+        per_tile = self._compare(groups, deal, summarise, _PAIR_MEASURES, "ab", [*prefer, *carry])
         rank = F.struct(-F.col("jaccard_similarity"), *(f"{name}_a" for name in dict.fromkeys([*prefer, *self.order])))
-        best = stacked(candidates).groupBy(f"{self.key}_b").agg(F.min_by(F.struct("*"), rank).alias("best"))
-        return best.select("best.*")
+        return per_tile.groupBy(f"{self.key}_b").agg(F.min_by(F.struct("*"), rank).alias("best")).select("best.*")
 
     def _compare(
         self,
@@ -176,15 +177,15 @@ class NearCopySearch:
         docs, scopes, threshold = self.docs.frame, self._scopes, self.similarity.threshold
         wanted = [self.key, *self.order, *carry]
         carried = dict(zip(docs.select(*wanted).columns, wanted))
-        details = docs.select(self._doc, *scopes, *carried.values(), *inputs, self._shingles.alias("shingles"))
         members = docs.join(groups.members.for_join(), F.col(self.key) == F.col("doc")).select(
-            "doc", "role", "groups", *scopes, *carried.values(), *inputs, self._shingles.alias("shingles")
+            "doc", *scopes, *carried.values(), *inputs, self._shingles.alias("shingles"), "role", "groups"
         )
-        seats = deal(members).select("tile", "probe", "target", "met_in", *details.columns)
+        details = [name for name in members.columns if name not in ("role", "groups")]
+        seats = deal(members).select(self._scoped("tile"), "probe", "target", "met_in", *details)
 
         origins = {name: (name, "b") for name in scopes}
         origins |= {f"{name}_{side}": (name, side) for name in carried for side in sides}
-        kinds = {new: details.schema[name].dataType for new, (name, _) in origins.items()} | dict(measures)
+        kinds = {new: members.schema[name].dataType for new, (name, _) in origins.items()} | dict(measures)
 
         def compare_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for tiles in whole_groups(batches, "tile"):

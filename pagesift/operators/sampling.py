@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pagesift.operators.cleaning import with_cut_text
 from pagesift.operators.skew import first_per_group, lookup
 from pagesift.settings import Cleaning
-from pagesift.storage.scratch import store
+from pagesift.storage.scratch import shuffled, store
 
 FILE_KEY = ("crawl_id", "source_file")
 
@@ -26,7 +26,7 @@ def draw_files(files: DataFrame, sample_size: int = 10, seed: str | None = None)
     drawn = first_per_group(seeded, ["crawl_id"], [lot, "source_file"], sample_size, "source_file", "pick_no")
     in_name_order = F.row_number().over(Window.partitionBy("crawl_id").orderBy("source_file"))
     candidates = files.groupBy("crawl_id").agg(F.count("*").alias("candidate_count"))
-    return drawn.withColumn("pick_no", in_name_order).join(candidates, "crawl_id")
+    return drawn.withColumn("pick_no", in_name_order).join(shuffled(candidates), "crawl_id")
 
 
 def of_first_files(rows: DataFrame, max_files: int, spread_by: str) -> DataFrame:

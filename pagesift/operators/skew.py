@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagesift.storage.scratch import Stored
+from pagesift.storage.scratch import Stored, shuffled
 
 HOT_KEY_SETTING = "spark.pagesift.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
@@ -44,7 +44,7 @@ def lookup(
 
     split = salted(rows, F.pmod(F.xxhash64(spread_by), parts))
     repeated = salted(table.frame, F.explode(F.sequence(F.lit(0), parts - 1)))
-    return split.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    return split.join(shuffled(repeated), [*keys, "_salt"], how).drop("_salt")
 
 
 def first_per_group(

@@ -49,7 +49,7 @@ def merge_new_docs(docs: DataFrame, table: WarehouseTable, cleaning: Cleaning =
     held = table.read(if_missing=schemas.FINAL_DOCS)
     clean = with_digest(clean_docs(docs, cleaning))
     firsts = store(first_copies(clean, ["digest"], ["crawl_id", *DOC_ORDER], ["text", "text_len", "text_norm"]))
-    new = number_rows(unseen(firsts, with_digest(held), ["digest"]), "crawl_id", DOC_ORDER, "doc_id").frame
+    new = number_rows(unseen(firsts, with_digest(held), ["digest"]), ["crawl_id"], DOC_ORDER, "doc_id").frame
 
     next_ids = store(held.groupBy("crawl_id").agg((F.max("doc_id") + 1).alias("next_id")))
     following = lookup(new, next_ids, ["crawl_id"], "line_id", "left")

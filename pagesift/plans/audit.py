@@ -56,7 +56,8 @@ def chain_roots(audit: DataFrame, docs: DataFrame) -> DataFrame:
     paths = follow_to_roots(pointers, "crawl_id")
 
     key = ["crawl_id", "root"]
-    roots = docs.selectExpr("crawl_id", "doc_id as root", "url").join(paths.select(*key).distinct(), key, "left_semi")
+    wanted = store(paths.select(*key).distinct())
+    roots = lookup(docs.selectExpr("crawl_id", "doc_id as root", "url"), wanted, key, "url", "left_semi")
     urls = store(roots.groupBy(*key).agg(F.min("url").alias("root_url")))
     named = lookup(paths, urls, key, "node", "left")
     return named.selectExpr("crawl_id", "node as doc_id", "root as root_doc_id", "hops", "root_url")

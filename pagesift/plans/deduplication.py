@@ -59,7 +59,7 @@ class Deduplication:
         return self.search.sufficient_matches().selectExpr("crawl_id", "line_id_b as line_id", "url_b as url")
 
     def kept(self) -> DataFrame:
-        return self.survivors.frame.join(self.removed().select("line_id"), "line_id", "left_anti")
+        return self.survivors.frame.join(store(self.removed().select("line_id")).for_join(), "line_id", "left_anti")
 
     def outcomes(self) -> DataFrame:
         """Every input row's `outcome`: filtered, exact_copy, near_copy or kept.

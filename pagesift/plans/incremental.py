@@ -18,7 +18,7 @@ from pagesift.operators.skew import lookup
 from pagesift.operators.totals import stacked
 from pagesift.settings import Cleaning, Similarity
 from pagesift.sinks.warehouse import WarehouseTable, WriteMode
-from pagesift.storage.scratch import Stored, store
+from pagesift.storage.scratch import Stored, shuffled, store
 
 _ENTRY_COLUMNS = (
     "withdrawal boolean, crawl_id string, line_id long, source_file string, url string, "
@@ -46,7 +46,7 @@ class KeptDocs:
     def read(self) -> DataFrame:
         """The documents that are kept at this moment."""
         survivors, withdrawn = self._entries()
-        kept = survivors.join(withdrawn.select("line_id"), "line_id", "left_anti")
+        kept = survivors.join(shuffled(withdrawn.select("line_id")), "line_id", "left_anti")
         return kept.select("line_id", "crawl_id", "source_file", "url", "text_norm")
 
     def add(self, docs: DataFrame, token: str | None = None) -> None:
@@ -70,14 +70,14 @@ class KeptDocs:
         settings = self._similarity
         if settings.minhash is None:
             return firsts.withColumn("buckets", F.lit(None).cast("array<long>"))
-        shingles = shingle_hashes("text_norm", settings.ngram_size, settings.num_features, "crawl_id")
+        shingles = shingle_hashes("text_norm", settings.ngram_size, settings.num_features)
         return firsts.withColumn("buckets", minhash_buckets(shingles, settings.minhash))
 
     def _changes(self, arrivals: Stored) -> tuple[DataFrame, DataFrame]:
         """The arrivals that become survivors, and the lines, stored or arriving, that have to be withdrawn."""
         in_these_crawls = F.col("crawl_id").isin(crawl_ids_in(arrivals.frame))
         stored, withdrawn = (entries.where(in_these_crawls) for entries in self._entries())
-        withdrawn = withdrawn.select("line_id", "withdrawal")
+        withdrawn = shuffled(withdrawn.select("line_id", "withdrawal"))
 
         renamed = {f"new_{name}": name for name in DOC_ORDER}
         same_text = stored.join(arrivals.select(*TEXT_IN_CRAWL, **renamed).for_join(), list(TEXT_IN_CRAWL))
@@ -89,15 +89,16 @@ class KeptDocs:
         neighbours = self._within_reach(stored, entering).join(withdrawn, "line_id", "left")
         pool = store(stacked([entering.withColumn("fresh", F.lit(True)), neighbours]))
         search = NearCopySearch(pool, probes=F.isnull("withdrawal"), fresh=F.col("fresh"), **self._search_settings)
-        leaving = stacked([self._removed(search), rivals.frame.where("displaced").select("crawl_id", "line_id")])
-        return entering, leaving.distinct()
+        replaced = rivals.frame.where("displaced").join(withdrawn, "line_id", "left_anti")
+        return entering, stacked([self._removed(search), replaced.select("crawl_id", "line_id")]).distinct()
 
     def _within_reach(self, stored: DataFrame, entering: DataFrame) -> DataFrame:
         """The stored rows that the search needs: with stored buckets, only those that share one with an arrival."""
         if self._similarity.minhash is None:
             return stored
         bucket = F.explode("buckets").alias("bucket")
-        touched = lookup(stored.select("line_id", bucket), store(entering.select(bucket).distinct()), ["bucket"], "line_id")
+        new_buckets = store(entering.select(bucket).distinct())
+        touched = lookup(stored.select("line_id", bucket), new_buckets, ["bucket"], "line_id", "left_semi")
         return stored.join(store(touched.select("line_id").distinct()).for_join(), "line_id", "left_semi")
 
     @property

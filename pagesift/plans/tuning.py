@@ -75,7 +75,7 @@ def minhash_setting_search(
     hashings = list(product(num_features, hashes_per_table))
     keys = {
         f"keys_{hashing}": minhash_buckets(
-            shingle_hashes("text_norm", ngram_size, features, "crawl_id"), MinHashTables(widest, hashes)
+            shingle_hashes("text_norm", ngram_size, features), MinHashTables(widest, hashes)
         )
         for hashing, (features, hashes) in enumerate(hashings)
     }

@@ -1,5 +1,6 @@
 """Declared schemas of the files and tables that the jobs exchange."""
 
+from pyspark.sql import DataFrame
 from pyspark.sql.types import (
     DataType,
     DateType,
@@ -13,6 +14,18 @@ from pyspark.sql.types import (
 )
 
 
+class SchemaMismatch(Exception):
+    """Rows or files do not have the columns that they should."""
+
+
+def fitted(rows: DataFrame, schema: StructType) -> DataFrame:
+    """`rows` in the column order of `schema`. Raises SchemaMismatch unless names and types are the same."""
+    wanted, given = ({field.simpleString() for field in side} for side in (schema, rows.schema))
+    if wanted != given:
+        raise SchemaMismatch(f"Missing columns: {sorted(wanted - given)}; unexpected: {sorted(given - wanted)}")
+    return rows.select(*schema.names)
+
+
 def _schema(**columns: DataType) -> StructType:
     return StructType([StructField(name, kind) for name, kind in columns.items()])
 

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from pagesift.schemas import SchemaMismatch
+
 BATCH_BYTES = 256 << 30
 _NO_FILES = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
@@ -39,6 +42,10 @@ def read_parquet_files(spark: SparkSession, path: str) -> DataFrame:
         if error.getCondition() in _NO_FILES:
             raise FileNotFoundError(f"{path} holds no Parquet files") from None
         raise
+    except Py4JJavaError as error:
+        if "CANNOT_MERGE_SCHEMAS" in str(error):
+            raise SchemaMismatch(f"The files under {path} disagree on the type of a column") from error
+        raise
 
 
 def file_stream(spark: SparkSession, schema: StructType | str, batch_bytes: int) -> DataStreamReader:

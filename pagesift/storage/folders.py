@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from urllib.parse import quote, unquote
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 _EMPTY_NAME = "%"
@@ -23,16 +24,23 @@ def unescape_name(segment: str) -> str:
     return "" if segment == _EMPTY_NAME else unquote(segment)
 
 
+def hadoop_location(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system of `path`, with the settings that Spark itself uses, and the qualified path."""
+    given = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    files = given.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files, files.makeQualified(given)
+
+
 class Folder:
-    """A folder, reached with the same file system settings that Spark's readers and writers use."""
+    """A folder whose entries are listed, or whose small files are read and written, outside of tasks."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        given = self._hadoop_path(str(path))
-        self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
-        self._path = self._fs.makeQualified(given)
+        self._fs, self._path = hadoop_location(spark, path)
         self.uri: str = self._path.toString()
 
+    def create(self) -> None:
+        self._fs.mkdirs(self._path)
+
     def names(self) -> list[str]:
         """Sorted names of the visible entries; none if the folder is missing."""
         if not self._fs.exists(self._path):
@@ -61,5 +69,5 @@ class Folder:
         if self.holds(name) or not self._fs.rename(draft, self._child(name)):
             raise FileExistsError(f"{self.uri}/{name}")
 
-    def _child(self, name: str):
-        return self._hadoop_path(self._path, name)
+    def _child(self, name: str) -> JavaObject:
+        return self._path.suffix(f"/{name}")

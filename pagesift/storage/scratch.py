@@ -5,12 +5,16 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, StringType, StructField
 
+from pagesift.storage.folders import hadoop_location
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 BROADCAST_SETTING = "spark.pagesift.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 << 20
@@ -35,6 +39,18 @@ def new_work_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/pagesift/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def staging_folder(spark: SparkSession) -> Iterator[str]:
+    """A new work folder that is removed again when the block ends."""
+    folder = new_work_folder(spark, "staging")
+    files, path = hadoop_location(spark, folder)
+    files.mkdirs(path)
+    try:
+        yield folder
+    finally:
+        files.delete(path, True)
+
+
 @dataclass(frozen=True)
 class Stored:
     """Checkpointed rows with their measured size. After `where`, the measures are upper bounds."""
@@ -60,7 +76,15 @@ class Stored:
 
     def for_join(self) -> DataFrame:
         """The rows as one side of a join: broadcast if they are small, shuffled otherwise."""
-        return F.broadcast(self.frame) if self.is_small else self.frame.hint("merge")
+        return F.broadcast(self.frame) if self.is_small else shuffled(self.frame)
+
+
+def shuffled(frame: DataFrame) -> DataFrame:
+    """One side of a join in which neither side may be broadcast.
+
+    Spark's estimate of a size can be far too low: for the documents of archives, it goes by the list of files.
+    """
+    return frame.hint("merge")
 
 
 def store(frame: DataFrame) -> Stored:

@@ -47,10 +47,15 @@ def write_whole(files: fs.FileSystem, path: str, content: BinaryIO) -> tuple[int
     draft = f"{folder}/.{uuid.uuid4().hex}.draft"
     checksum, size = hashlib.md5(usedforsecurity=False), 0
     files.create_dir(folder)
-    with files.open_output_stream(draft, compression=None) as sink:
-        while chunk := content.read(_COPY_BYTES):
-            sink.write(chunk)
-            checksum.update(chunk)
-            size += len(chunk)
-    files.move(draft, path)
+    sink = files.open_output_stream(draft, compression=None)
+    try:
+        with sink:
+            while chunk := content.read(_COPY_BYTES):
+                sink.write(chunk)
+                checksum.update(chunk)
+                size += len(chunk)
+        files.move(draft, path)
+    except OSError:
+        files.delete_file(draft)
+        raise
     return size, checksum.hexdigest()

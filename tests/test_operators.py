@@ -49,7 +49,7 @@ def test_first_per_group(spark):
 
 def test_numbering_spreads_one_group_over_all_partitions(spark, uncoalesced):
     rows = spark.range(8000).selectExpr("id", "if(id < 7990, 'large', 'small') as crawl", "nullif(id % 2, 1) as file")
-    numbered = number_rows(rows, "crawl", ["file", "id"], "number").frame
+    numbered = number_rows(rows, ["crawl"], ["file", "id"], "number").frame
     for crawl, ids in {"large": range(7990), "small": range(7990, 8000)}.items():
         found = numbered.where(F.col("crawl") == crawl).select("number", "id").collect()
         assert sorted(found) == list(enumerate([*ids[1::2], *ids[::2]]))
