@@ -124,7 +124,8 @@ def _caps(args: Namespace) -> TrialCaps | None:
 
 
 def _parser() -> ArgumentParser:
-    crawl, source, sample, table, output, cleaning, similarity, trial = (ArgumentParser(add_help=False) for _ in range(8))
+    option_groups = (ArgumentParser(add_help=False) for _ in range(8))
+    crawl, source, sample, table, output, cleaning, similarity, trial = option_groups
     crawl.add_argument("--root", required=True, help="folder that holds raw/ and dedup_outputs/")
     crawl.add_argument("--crawl", required=True, help="id of the crawl")
     source.add_argument("--source", required=True, help="folder or bucket under which the manifest's paths lie")
@@ -156,7 +157,7 @@ def _parser() -> ArgumentParser:
 
     ingesting = command("ingest", _ingest, crawl, source, sample)
     ingesting.add_argument("--seed", help="seed of the sample; default CRAWL:SAMPLE_SIZE")
-    ingesting.add_argument("--new-seed", dest="seed", action="store_const", const=uuid.uuid4().hex, help="a random seed")
+    ingesting.add_argument("--new-seed", dest="seed", action="store_const", const=uuid.uuid4().hex, help="random seed")
     ingesting.add_argument("--keep-existing", action="store_true", help="do not clear the crawl's raw folder first")
     command("resume", _resume, crawl, source)
     extracting = command("extract", _extract, crawl, output, cleaning)

@@ -1,4 +1,4 @@
-"""Tokens, word n-grams ("shingles"), hashed features and MinHash signatures of a normalised text."""
+"""Tokens, word n-grams ("shingles") and hashed features of a normalised text, and the stored form of signatures."""
 
 from __future__ import annotations
 
@@ -30,18 +30,18 @@ def shingles(words: Column | str, ngram_size: int = 2) -> Column:
     return F.array_distinct(_ngrams(words, ngram_size, lambda start, word: F.concat_ws(" ", start, word)))
 
 
-def shingle_hashes(text_norm: Column | str, ngram_size: int = 2, num_features: int | None = None) -> Column:
-    """The text's shingle set with 64 bits for each shingle.
-
-    With `num_features`, shingles that share a feature position count as one.
-    """
+def shingle_hashes(text_norm: Column | str, ngram_size: int = 2) -> Column:
+    """The text's shingle set with 64 bits for each shingle."""
     if ngram_size == 1:
-        hashes = F.transform(tokens(text_norm), lambda word: F.xxhash64(word))
-    else:
-        hashes = _ngrams(tokens(text_norm), ngram_size, lambda start, word: F.xxhash64(start, word))
-    if num_features is not None:
-        hashes = F.transform(hashes, lambda value: F.xxhash64(F.pmod(value, F.lit(num_features))))
-    return F.array_distinct(hashes)
+        return F.array_distinct(F.transform(tokens(text_norm), lambda word: F.xxhash64(word)))
+    return F.array_distinct(_ngrams(tokens(text_norm), ngram_size, lambda start, word: F.xxhash64(start, word)))
+
+
+def folded(hashes: Column, num_features: int | None) -> Column:
+    """A set of `shingle_hashes` in which those that share a feature position count as one; unchanged for None."""
+    if num_features is None:
+        return hashes
+    return F.array_distinct(F.transform(hashes, lambda value: F.xxhash64(F.pmod(value, F.lit(num_features)))))
 
 
 def feature_positions(hashes: Column | str, num_features: int = FEATURE_POSITIONS) -> Column:
@@ -50,22 +50,6 @@ def feature_positions(hashes: Column | str, num_features: int = FEATURE_POSITION
     return F.sort_array(F.array_distinct(positions))
 
 
-def minhash_signature(hashes: Column | str, length: int = SIGNATURE_LENGTH) -> Column:
-    """The minimum of a set of `shingle_hashes` under each of `length` fixed hashings; null for an empty set.
-
-    Values are non-negative and have 52 bits, so they survive being read as floating-point numbers.
-    """
-
-    def minimum(values: Column, hashing: int) -> Column:
-        least = F.array_min(F.transform(values, lambda value: F.xxhash64(value, F.lit(hashing))))
-        return F.shiftright(least, 12) + (1 << 51)
-
-    def signature(values: Column) -> Column:
-        return F.when(F.size(values) > 0, F.array(*(minimum(values, hashing) for hashing in range(length))))
-
-    return _evaluated_once(hashes, signature)
-
-
 def signature_json(signature: Column | str) -> Column:
     """A signature in its stored form, `[[n],[n],...]`."""
     return F.to_json(F.transform(signature, lambda value: F.array(value.cast("double"))))

@@ -29,6 +29,12 @@ def minhash_keys(sets: Sets, layout: MinHashTables) -> Sets:
     return Sets(filled * layout.tables, keys.T.ravel())
 
 
+def signatures(sets: Sets, length: int) -> Sets:
+    """Each set's minimum under `length` fixed hashings, cut to the 52 bits that a floating-point number keeps."""
+    minima = minhash_keys(sets, MinHashTables(length, hashes_per_table=1))
+    return Sets(minima.sizes, minima.values >> np.uint64(12))
+
+
 def commonness_table(shingles: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """A lookup table from a shingle's low bits to its count on a logarithmic scale; 0 for the unlisted."""
     table = np.zeros(16 << len(shingles).bit_length(), np.uint8)

@@ -1,26 +1,41 @@
-"""Bucket keys as columns: documents are only ever compared because they share one."""
+"""Bucket keys and MinHash signatures as columns. Documents that share no bucket are never brought together."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pagesift.functions.shingles import folded, shingle_hashes
 from pagesift.kernels import buckets as kernel
 from pagesift.kernels.sets import Sets
-from pagesift.settings import MinHashTables, Similarity
+from pagesift.settings import SIGNATURE_LENGTH, MinHashTables, Similarity
 
 _MAX_COMMON_SHINGLES = 500_000
+_SLICE_ROWS = 512
 
 
 def minhash_buckets(shingles: Column | str, layout: MinHashTables) -> Column:
     """One key per MinHash table. They depend on the document alone, so they can be stored and reused."""
+    return _keys("minhash_keys", shingles, lambda sets: kernel.minhash_keys(sets, layout))
+
 
-    @F.arrow_udf("array<long>")
-    def minhash_keys(sets: pa.Array) -> pa.Array:
-        return kernel.minhash_keys(Sets.from_arrow(sets), layout).to_arrow()
+def minhash_signature(shingles: Column | str) -> Column:
+    """The four MinHash values that are stored with a document; null if it has no shingles.
+
+    The hashings are fixed, so signatures can be compared across rows, crawls and runs.
+    """
+    return _keys("minhash_signature", shingles, lambda sets: kernel.signatures(sets, SIGNATURE_LENGTH))
 
-    return minhash_keys(shingles)
+
+def with_minhashes(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """Add the `signature` and the `buckets` of a MinHash search, both from one shingling of `text_norm`."""
+    hashed = docs.withColumn("_shingles", shingle_hashes("text_norm", similarity.ngram_size))
+    buckets = minhash_buckets(folded(F.col("_shingles"), similarity.num_features), similarity.minhash)
+    return hashed.withColumns({"signature": minhash_signature("_shingles"), "buckets": buckets}).drop("_shingles")
 
 
 def rare_pair_buckets(shingles: Column, sample: DataFrame, similarity: Similarity) -> Column:
@@ -34,9 +49,16 @@ def rare_pair_buckets(shingles: Column, sample: DataFrame, similarity: Similarit
     table = kernel.commonness_table(common["shingle"].to_numpy(), common["count"].to_numpy())
     commonness = sample.sparkSession.sparkContext.broadcast(table)
     threshold = similarity.threshold
+    return _keys("rare_pair_keys", shingles, lambda sets: kernel.rare_pair_keys(sets, threshold, commonness.value))
+
+
+def _keys(name: str, shingles: Column | str, compute: Callable[[Sets], Sets]) -> Column:
+    """`compute` as a column, null for empty sets. It works on slices that fit the processor's cache."""
 
-    @F.arrow_udf("array<long>")
-    def rare_pair_keys(sets: pa.Array) -> pa.Array:
-        return kernel.rare_pair_keys(Sets.from_arrow(sets), threshold, commonness.value).to_arrow()
+    def keys(sets: pa.Array) -> pa.Array:
+        slices = (sets.slice(start, _SLICE_ROWS) for start in range(0, max(len(sets), 1), _SLICE_ROWS))
+        found = pa.concat_arrays([compute(Sets.from_arrow(part)).to_arrow() for part in slices])
+        return pc.if_else(pc.greater(pc.list_value_length(found), 0), found, None)
 
-    return rare_pair_keys(shingles)
+    keys.__name__ = name
+    return F.arrow_udf(keys, "array<long>")(shingles)

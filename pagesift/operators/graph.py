@@ -43,13 +43,13 @@ def connected_components(edges: DataFrame, one_end: str, other_end: str) -> Stor
     """Rows (`node`, `root`) that give each node the lowest node of its component; that one has no row itself.
 
     This follows the alternating star method (Kiveris et al., "Connected Components in MapReduce and Beyond", SoCC
-    2014). Each task contracts the edges that it holds, and then every edge is moved on to its lower end's own
-    lowest neighbour. Edges are gathered by their higher end, of which contraction leaves at most one per piece.
+    2014). Each task turns the edges that it holds into stars, and then every edge is moved on to its lower end's own
+    lowest neighbour. Edges are gathered by their higher end, which has at most one edge from each task's stars.
     """
     edges = edges.select(F.greatest(one_end, other_end).alias("node"), F.least(one_end, other_end).alias("root"))
     while True:
         pieces = edges.where("node != root").distinct().repartition("node").sortWithinPartitions("node")
-        stars = store(pieces.mapInArrow(_contract, "node long, root long"))
+        stars = store(pieces.mapInArrow(_as_stars, "node long, root long"))
         lowest = store(stars.frame.groupBy("node").agg(F.min("root").alias("root")))
         moved = lookup(stars.frame, lowest.select(root="node", next_root="root"), ["root"], "node", "left")
         if lowest.rows == stars.rows and moved.where(F.isnotnull("next_root")).isEmpty():
@@ -57,7 +57,7 @@ def connected_components(edges: DataFrame, one_end: str, other_end: str) -> Stor
         edges = moved.select("node", F.coalesce("next_root", "root").alias("root"))
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _as_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for edges in whole_groups(batches, "node", _EDGES_PER_PIECE):
         nodes, ends = np.unique([edges["node"].to_numpy(), edges["root"].to_numpy()], return_inverse=True)
         roots = nodes[lowest_connected(*ends.reshape(2, -1), len(nodes))]

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, IntegerType, LongType, StructField, StructType
 
-from pagesift.functions.shingles import shingle_hashes
+from pagesift.functions.shingles import folded, shingle_hashes
 from pagesift.kernels import summaries
 from pagesift.kernels.batches import whole_groups
 from pagesift.kernels.overlap import find_matches
@@ -38,13 +38,13 @@ class NearCopySearch:
     In all results `a` is the earlier document and `b` the later, and every similarity is the true one. Results hold
     `key`, `order` and the columns in `carry`, with the suffix `_a` or `_b`. Only `pairs` produces a row per pair;
     the other methods reduce inside the tasks, so a family of n near copies costs them about n rows, not n squared.
+    A MinHash search uses the column `buckets` if the documents were stored `with_minhashes`.
 
     key: a unique integer column.
     order: the columns that define "earlier"; they must tell any two documents of a scope apart.
     scope: only documents that agree in this column are compared. Results hold it without a suffix.
     probes, targets: conditions for being the later and the earlier document of a pair; by default all are both.
     fresh: a condition for being new. Pairs of two other documents are already known, and may be left out.
-    buckets: a column with the documents' stored `minhash_buckets`, to spare computing them again.
     """
 
     docs: Stored
@@ -55,7 +55,6 @@ class NearCopySearch:
     probes: Column | None = None
     targets: Column | None = None
     fresh: Column | None = None
-    buckets: str | None = None
 
     def pairs(self, carry: Sequence[Column | str] = (), later: Stored | None = None) -> DataFrame:
         """Each matching pair once; with `later`, only those whose later document's key is listed there."""
@@ -118,7 +117,7 @@ class NearCopySearch:
 
     @cached_property
     def _shingles(self) -> Column:
-        return shingle_hashes("text_norm", self.similarity.ngram_size, self.similarity.num_features)
+        return folded(shingle_hashes("text_norm", self.similarity.ngram_size), self.similarity.num_features)
 
     @property
     def _doc(self) -> Column:
@@ -128,12 +127,12 @@ class NearCopySearch:
     def _groups(self) -> CandidateGroups:
         limits = self.similarity.limits
         share = min(_MAX_SAMPLE_SHARE, limits.sample_docs / max(self.docs.rows, 1))
-        if self.buckets:
-            buckets = F.col(self.buckets)
-        elif self.similarity.minhash:
-            buckets = minhash_buckets(self._shingles, self.similarity.minhash)
-        else:
+        if self.similarity.minhash is None:
             buckets = rare_pair_buckets(self._shingles, self._sample(share), self.similarity)
+        elif "buckets" in self.docs.frame.columns:
+            buckets = F.col("buckets")
+        else:
+            buckets = minhash_buckets(self._shingles, self.similarity.minhash)
 
         conditions = {PROBE: self.probes, TARGET: self.targets, FRESH: self.fresh}
         role = sum(F.lit(bit) if test is None else F.when(test, bit).otherwise(0) for bit, test in conditions.items())

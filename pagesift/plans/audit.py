@@ -44,7 +44,10 @@ def reconcile(audit: DataFrame, docs: DataFrame) -> DataFrame:
         F.bool_or(F.isnull("removed")).cast("int").alias("match_unknown"),
     )
     own = ids.frame.selectExpr(
-        "crawl_id", "int(kept) as kept_docs", "int(removed) as removed_docs", "int(kept and removed) as removed_but_kept"
+        "crawl_id",
+        "int(kept) as kept_docs",
+        "int(removed) as removed_docs",
+        "int(kept and removed) as removed_but_kept",
     )
     return add_up(["crawl_id"], own, matches.drop("doc_id_b"))
 

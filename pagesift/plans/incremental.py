@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pagesift.functions.shingles import shingle_hashes
-from pagesift.operators.buckets import minhash_buckets
+from pagesift.operators.buckets import with_minhashes
 from pagesift.operators.cleaning import clean_docs
 from pagesift.operators.exact_copies import DOC_ORDER, TEXT_IN_CRAWL, first_copies, with_digest
 from pagesift.operators.near_copies import NearCopySearch
@@ -57,7 +56,7 @@ class KeptDocs:
         if self.table.row_count():
             entering, leaving = self._changes(arrivals)
         else:
-            entering, leaving = arrivals.frame, self._removed(NearCopySearch(arrivals, **self._search_settings))
+            entering, leaving = arrivals.frame, self._removed(NearCopySearch(arrivals, self._similarity))
         entries = [entering.withColumn("withdrawal", F.lit(False)), leaving.withColumn("withdrawal", F.lit(True))]
         self.table.load(stacked(entries).select(*self._schema.names), WriteMode.APPEND, token=token)
 
@@ -67,11 +66,9 @@ class KeptDocs:
 
     def _survivors_of(self, docs: DataFrame) -> DataFrame:
         firsts = first_copies(with_digest(clean_docs(docs, self._cleaning)), carry=["text_norm"]).drop("copies")
-        settings = self._similarity
-        if settings.minhash is None:
+        if self._similarity.minhash is None:
             return firsts.withColumn("buckets", F.lit(None).cast("array<long>"))
-        shingles = shingle_hashes("text_norm", settings.ngram_size, settings.num_features)
-        return firsts.withColumn("buckets", minhash_buckets(shingles, settings.minhash))
+        return with_minhashes(firsts, self._similarity).drop("signature")
 
     def _changes(self, arrivals: Stored) -> tuple[DataFrame, DataFrame]:
         """The arrivals that become survivors, and the lines, stored or arriving, that have to be withdrawn."""
@@ -88,7 +85,7 @@ class KeptDocs:
 
         neighbours = self._within_reach(stored, entering).join(withdrawn, "line_id", "left")
         pool = store(stacked([entering.withColumn("fresh", F.lit(True)), neighbours]))
-        search = NearCopySearch(pool, probes=F.isnull("withdrawal"), fresh=F.col("fresh"), **self._search_settings)
+        search = NearCopySearch(pool, self._similarity, probes=F.isnull("withdrawal"), fresh=F.col("fresh"))
         replaced = rivals.frame.where("displaced").join(withdrawn, "line_id", "left_anti")
         return entering, stacked([self._removed(search), replaced.select("crawl_id", "line_id")]).distinct()
 
@@ -101,10 +98,6 @@ class KeptDocs:
         touched = lookup(stored.select("line_id", bucket), new_buckets, ["bucket"], "line_id", "left_semi")
         return stored.join(store(touched.select("line_id").distinct()).for_join(), "line_id", "left_semi")
 
-    @property
-    def _search_settings(self) -> dict:
-        return {"similarity": self._similarity, "buckets": "buckets" if self._similarity.minhash else None}
-
     @staticmethod
     def _removed(search: NearCopySearch) -> DataFrame:
         return search.sufficient_matches().selectExpr("crawl_id", "line_id_b as line_id")

@@ -105,7 +105,8 @@ def stage_counters(run: Deduplication, tally: DataFrame) -> DataFrame:
 def domain_duplication(run: Deduplication) -> DataFrame:
     """Per crawl and domain, how many of its clean documents are exact copies, near copies or kept."""
     stages = {"clean_docs": run.clean, "survivors": run.survivors.frame, "near_removed": run.removed()}
-    parts = [docs.select("crawl_id", domain("url").alias("domain"), _one_if(True, name)) for name, docs in stages.items()]
+    site = domain("url").alias("domain")
+    parts = [docs.select("crawl_id", site, _one_if(True, name)) for name, docs in stages.items()]
     return add_up(["crawl_id", "domain"], *parts).selectExpr(
         "crawl_id",
         "domain",

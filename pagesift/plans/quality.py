@@ -41,14 +41,19 @@ def rerun_changes(staged: DataFrame, published: DataFrame) -> DataFrame:
     is_staged = F.col("crawl_id").isin(crawl_ids_in(staged))
     is_rerun = F.col("crawl_id").isin(crawl_ids_in(published.where(is_staged)))
     sides = stacked(
-        with_digest(docs.where(is_rerun)).select(*_PAGE, "digest", F.lit(new).alias("new"))
-        for docs, new in ((published, False), (staged, True))
+        with_digest(docs.where(is_rerun)).selectExpr(*_PAGE, "digest", f"{old} as before", f"{not old} as after")
+        for docs, old in ((published, True), (staged, False))
     )
-    texts = sides.groupBy("digest", *_PAGE).agg(F.bool_or(~F.col("new")).alias("before"), F.bool_or("new").alias("after"))
+    texts = sides.groupBy("digest", *_PAGE).agg(*(F.bool_or(side).alias(side) for side in ("before", "after")))
     pages = texts.groupBy(*_PAGE).agg(
         F.count_if("before").alias("published_texts"),
         F.count_if("after").alias("staged_texts"),
         F.bool_or(F.col("before") != F.col("after")).alias("differs"),
     )
-    kind = F.when(F.col("published_texts") == 0, "added").when(F.col("staged_texts") == 0, "dropped").otherwise("changed")
-    return pages.where("differs").select(*_PAGE, kind.alias("change_kind"), "published_texts", "staged_texts")
+    kind = (
+        F.when(F.col("published_texts") == 0, "added")
+        .when(F.col("staged_texts") == 0, "dropped")
+        .otherwise("changed")
+        .alias("change_kind")
+    )
+    return pages.where("differs").select(*_PAGE, kind, "published_texts", "staged_texts")

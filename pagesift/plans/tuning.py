@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagesift.functions.estimates import pairs_among
-from pagesift.functions.shingles import minhash_signature, parse_signature, shingle_hashes
-from pagesift.operators.buckets import minhash_buckets
+from pagesift.functions.shingles import folded, parse_signature, shingle_hashes
+from pagesift.operators.buckets import minhash_buckets, minhash_signature
 from pagesift.operators.near_copies import NearCopySearch
 from pagesift.operators.totals import add_up
 from pagesift.plans.deduplication import Deduplication
@@ -65,21 +65,20 @@ def minhash_setting_search(
     num_features: Sequence[int] = (1 << 12, 1 << 16, 1 << 20),
     min_recall: float = 0.98,
 ) -> DataFrame:
-    """Judge every combination of the settings on each crawl, against the search that misses no pair.
+    """Measure every combination of the settings on each crawl, against the search that misses no pair.
 
     `candidate_pairs` counts a pair once for each table in which it shares a bucket, and follows from the sizes of
     the buckets. `false_candidates` are those that do not match. `cost` adds the `bucket_rows` to be shuffled.
     `is_chosen` marks the cheapest setting that reaches `min_recall`, or else the one with the best recall.
     """
-    widest, ngram_size = max(tables), run.similarity.ngram_size
+    widest = max(tables)
     hashings = list(product(num_features, hashes_per_table))
     keys = {
-        f"keys_{hashing}": minhash_buckets(
-            shingle_hashes("text_norm", ngram_size, features), MinHashTables(widest, hashes)
-        )
+        f"keys_{hashing}": minhash_buckets(folded(F.col("hashes"), features), MinHashTables(widest, hashes))
         for hashing, (features, hashes) in enumerate(hashings)
     }
-    docs = store(run.survivors.frame.withColumns(keys))
+    hashed = run.survivors.frame.withColumn("hashes", shingle_hashes("text_norm", run.similarity.ngram_size))
+    docs = store(hashed.withColumns(keys).drop("hashes"))
     # A setting with fewer tables uses the first keys of the widest one.
     settings = {f"setting_{hashing}_{count}": (hashing, count) for hashing in range(len(hashings)) for count in tables}
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pagesift.functions import shingles
 from pagesift.functions.crawl_time import crawl_timestamp, utc_day
 from pagesift.functions.urls import domain
+from pagesift.operators.buckets import minhash_signature
 from pagesift.operators.cleaning import clean_docs, with_text_norm, with_verdict
 from pagesift.operators.sampling import first_usable_docs
 from pagesift.plans.deduplication import Deduplication
@@ -73,7 +74,7 @@ def hashed_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def minhash_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clean page's four MinHash values as JSON. The hashings are fixed, so all runs can be compared."""
     hashed = clean_docs(_pages(spark, data_dir)).withColumn("hashes", shingles.shingle_hashes("text_norm"))
-    signature = shingles.signature_json(shingles.minhash_signature("hashes"))
+    signature = shingles.signature_json(minhash_signature("hashes"))
     return hashed.select("line_id", F.size("hashes").alias("shingle_count"), signature.alias("minhash_signature_json"))
 
 

@@ -12,7 +12,8 @@ from pagesift.sources.tables import read_table
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """One page for each normalised text of each crawl: the first by file name, url and line."""
     survivors = first_copies(_run(spark, data_dir).clean, carry=["text", "text_norm"])
-    return survivors.select("line_id", "crawl_id", "source_file", domain("url").alias("domain"), "url", "text", "text_norm")
+    sited = survivors.withColumn("domain", domain("url"))
+    return sited.select("line_id", "crawl_id", "source_file", "domain", "url", "text", "text_norm")
 
 
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

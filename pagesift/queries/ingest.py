@@ -17,7 +17,9 @@ def ingest_crawl_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.select("crawl_id", "source_file", "status", "object_name", "size_bytes", "md5")
 
 
-def ingest_sampled_files(spark: SparkSession, data_dir: str, sample_size: int = 10, seed: str | None = None) -> DataFrame:
+def ingest_sampled_files(
+    spark: SparkSession, data_dir: str, sample_size: int = 10, seed: str | None = None
+) -> DataFrame:
     """Land a random but repeatable sample of each crawl's archives."""
     manifest, raw = read_table(spark, data_dir, "wet_manifest"), RawFolder(spark, new_work_folder(spark, "ingest"))
     report = ingest.ingest(manifest, _source(spark, data_dir), raw, sample_size=sample_size, seed=seed)

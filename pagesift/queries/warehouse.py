@@ -1,7 +1,6 @@
 """Loads into a warehouse that starts out with `published_docs`, and checks of the `staged_docs` that wait for it."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pagesift.operators.per_crawl import crawl_ids_in
 from pagesift.plans import across_crawls, load, quality
@@ -78,7 +77,8 @@ def validate_staged_docs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rerun_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What would change if the staged reruns replaced their published crawls."""
-    return quality.rerun_changes(read_table(spark, data_dir, "staged_docs"), read_table(spark, data_dir, "published_docs"))
+    staged, published = read_table(spark, data_dir, "staged_docs"), read_table(spark, data_dir, "published_docs")
+    return quality.rerun_changes(staged, published)
 
 
 def _published_table(spark: SparkSession, data_dir: str) -> WarehouseTable:

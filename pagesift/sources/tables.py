@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from pagesift.schemas import SchemaMismatch
 
 BATCH_BYTES = 256 << 30
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _NO_FILES = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
@@ -51,8 +52,11 @@ def read_parquet_files(spark: SparkSession, path: str) -> DataFrame:
 def file_stream(spark: SparkSession, schema: StructType | str, batch_bytes: int) -> DataStreamReader:
     """A reader that takes in about `batch_bytes` of new files at a time.
 
-    Spark would ignore files dated over a week before the newest one, but crawl files can be later than that.
+    Spark would ignore files dated over a week before the newest one, but crawl files can be later than that. It
+    would also look at each new file in a task of its own, so that number is lowered unless the session has set it.
     """
+    if spark.conf.get(_LISTING_TASKS, None) is None:
+        spark.conf.set(_LISTING_TASKS, 4 * spark.sparkContext.defaultParallelism)
     return spark.readStream.schema(schema).options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
 
 

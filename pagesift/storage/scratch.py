@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
@@ -19,6 +19,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 BROADCAST_SETTING = "spark.pagesift.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 << 20
 _SLOT_BYTES = 8
+_ROW_GROUP_BYTES = 16 << 20
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -53,7 +54,7 @@ def staging_folder(spark: SparkSession) -> Iterator[str]:
 
 @dataclass(frozen=True)
 class Stored:
-    """Checkpointed rows with their measured size. After `where`, the measures are upper bounds."""
+    """Rows in the shared folder, with their measured size. After `where`, the measures are upper bounds."""
 
     frame: DataFrame
     rows: int
@@ -82,7 +83,7 @@ class Stored:
 def shuffled(frame: DataFrame) -> DataFrame:
     """One side of a join in which neither side may be broadcast.
 
-    Spark's estimate of a size can be far too low: for the documents of archives, it goes by the list of files.
+    Spark's own estimate of a size can be far too low, as it does not allow for steps that multiply rows.
     """
     return frame.hint("merge")
 
@@ -90,10 +91,31 @@ def shuffled(frame: DataFrame) -> DataFrame:
 def store(frame: DataFrame) -> Stored:
     """Compute `frame` once into a reliable checkpoint, cutting its lineage and measuring it on the way."""
     shared_folder(frame.sparkSession)
+    return _measured(frame, lambda rows: rows.checkpoint())
+
+
+def store_by_column(frame: DataFrame) -> Stored:
+    """Like `store`, but as Parquet in a new work folder, which is removed when the application ends.
+
+    This suits rows with texts: a later step reads only the columns that it needs, and a large partition is split.
+    """
+    spark = frame.sparkSession
+    folder = new_work_folder(spark, "stored")
+
+    def write(rows: DataFrame) -> DataFrame:
+        rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder)
+        files, path = hadoop_location(spark, folder)
+        files.deleteOnExit(path)
+        return spark.read.schema(rows.schema).parquet(folder)
+
+    return _measured(frame, write)
+
+
+def _measured(frame: DataFrame, save: Callable[[DataFrame], DataFrame]) -> Stored:
     fields = frame.schema.fields
     sums = [F.sum(size).alias(field.name) for field in fields if (size := _payload_bytes(field)) is not None]
     observation = Observation()
-    saved = frame.observe(observation, F.count("*").alias("_rows"), *sums).checkpoint()
+    saved = save(frame.observe(observation, F.count("*").alias("_rows"), *sums))
     measured = observation.get
     rows = measured["_rows"]
     return Stored(saved, rows, {field.name: rows * _SLOT_BYTES + (measured.get(field.name) or 0) for field in fields})

@@ -159,7 +159,7 @@ def odd_pages():
 def final_rows(crawl_id, texts, seed=0):
     """Documents as the transform would write them, but for the signatures, over ten dates."""
     pages = [
-        page(text, crawl_id=crawl_id, source_file=f"CC-MAIN-202501{10 + at % 10}120000-", url=f"http://s{at % 3}.test/{at}")
+        page(text, crawl_id=crawl_id, source_file=f"CC-MAIN-2025011{at % 10}120000-", url=f"http://s{at % 3}.test/{at}")
         for at, text in enumerate(texts)
     ]
     signature = {"minhash_signature_json": "[[1.0],[2.0],[3.0],[1.25E7]]"}
@@ -262,7 +262,7 @@ def odd_tables():
     old = [words(f"old{at}") for at in range(25)]
     published = final_rows("winter", shared + old) + final_rows(ODD_CRAWL, old[:4]) + final_rows("007", [words("lone")])
     rerun = final_rows("winter", shared + old[:18] + [words("changed")] + old[19:22], seed=1)
-    new_page = rerun[0] | {"url": "http://added.test/"}
+    rerun += [rerun[0] | {"url": "http://added.test/"}, rerun[1] | {"text_norm": "x"}]
     audit = [audit_row("winter", step, step + 1) for step in range(30, 70)]
     audit += [audit_row("winter", 2, copy, 0.76 + copy / 1000) for copy in (30, 35, *range(100, 120), 100, 101)]
     audit += [audit_row("winter", 2, 101, 0.99), audit_row("winter", 9, 9), audit_row("winter", 500, 8)]
@@ -283,7 +283,7 @@ def odd_tables():
         "crawl_docs": pages,
         "documents": [{"doc_id": row["line_id"], "text": row["text"]} for row in pages],
         "published_docs": soiled(published),
-        "staged_docs": soiled(final_rows("autumn", old[5:], seed=2)) + rerun + [new_page, rerun[1] | {"text_norm": "x"}],
+        "staged_docs": soiled(final_rows("autumn", old[5:], seed=2)) + rerun,
         "published_audit": [row | {"match_rank": 1} for row in audit],
         "wet_files": files,
         "wet_manifest": manifest,

@@ -3,6 +3,7 @@
 import random
 import sys
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.ml.feature import NGram, RegexTokenizer
@@ -12,6 +13,7 @@ from pagesift import Cleaning, MinHashTables, Similarity, TrialCaps
 from pagesift.functions import records, shingles, urls
 from pagesift.functions.crawl_time import crawl_date, crawl_timestamp
 from pagesift.functions.text import normalized
+from pagesift.operators.buckets import minhash_signature
 from pagesift.operators.cleaning import with_verdict
 from tests import brute_force, made_up
 from tests.support import frame_of, session_settings
@@ -63,6 +65,18 @@ def test_shingles_equal_those_of_the_spark_ml_transformers(spark, jumbled_texts)
     assert paired.where(F.array_distinct("bigrams") != shingles.shingles(shingles.tokens("value"))).isEmpty()
 
 
+@pytest.mark.parametrize("shift", [5, 20, 40])
+def test_signatures_agree_as_often_as_texts_are_similar(spark, shift):
+    signature = minhash_signature(shingles.shingle_hashes("value"))
+    one, other = (
+        np.array(evaluate(spark, signature, [made_up.words(f"topic{at}", 61, start) for at in range(1000)]))
+        for start in (0, shift)
+    )
+    similarity = (60 - shift) / (60 + shift)
+    assert (one == other).mean() == pytest.approx(similarity, abs=0.03)
+    assert (one == other).any(axis=1).mean() == pytest.approx(1 - (1 - similarity) ** 4, abs=0.04)
+
+
 def test_domains_are_taken_as_written(spark):
     cases = {"http://u@H:8?q": "u@H:8?q", "HTTP://h/": "", "ftp://a/?to=http://b/c": "b", "": "", None: None}
     assert evaluate(spark, urls.domain("value"), list(cases)) == list(cases.values())

@@ -28,7 +28,8 @@ def true_pairs():
 
 @pytest.fixture(scope="module", params=[None, MinHashTables(40, 2)], ids=["rare pairs", "minhash"])
 def crowded(request, spark):
-    run = Deduplication(frame_of(spark, "crawl_docs", PAGES), similarity=Similarity(minhash=request.param, limits=TINY_TASKS))
+    similarity = Similarity(minhash=request.param, limits=TINY_TASKS)
+    run = Deduplication(frame_of(spark, "crawl_docs", PAGES), similarity=similarity)
     assert run.search._groups.crowded is not None
     return run
 
@@ -110,14 +111,18 @@ def test_other_settings(spark, size, distance):
 def test_a_removed_page_still_removes_its_own_matches(spark):
     chain = [made_up.page(made_up.words("chain", 60, 6 * at), line_id=at, url=f"u{at}") for at in range(3)]
     outcomes = Deduplication(frame_of(spark, "crawl_docs", chain)).outcomes().orderBy("line_id")
-    assert [(row.outcome, row.copy_of) for row in outcomes.collect()] == [("kept", None), ("near_copy", 0), ("near_copy", 1)]
+    assert outcomes.select("outcome", "copy_of").collect() == [("kept", None), ("near_copy", 0), ("near_copy", 1)]
 
 
 @pytest.mark.parametrize(
     "settings",
     [
         {"spark.sql.shuffle.partitions": "1"},
-        {"spark.sql.shuffle.partitions": "13", "spark.sql.adaptive.enabled": "false", "spark.sql.ansi.enabled": "false"},
+        {
+            "spark.sql.shuffle.partitions": "13",
+            "spark.sql.adaptive.enabled": "false",
+            "spark.sql.ansi.enabled": "false",
+        },
     ],
 )
 def test_the_result_does_not_depend_on_layout_or_session(spark, settings):

@@ -74,7 +74,8 @@ def test_a_draw_depends_only_on_seed_and_names(spark):
     files = spark.range(300).selectExpr("string(id % 3) as crawl_id", "string(id) as source_file")
 
     def drawn(candidates, seed=None):
-        return sorted(draw_files(candidates, 10, seed).where("crawl_id = '1'").select("pick_no", "source_file").collect())
+        picks = draw_files(candidates, 10, seed).where("crawl_id = '1'")
+        return sorted(picks.select("pick_no", "source_file").collect())
 
     assert drawn(files) == drawn(files.where("crawl_id = '1'").repartition(7), seed="1:10") != drawn(files, seed="42")
     assert [name for _, name in drawn(files)] == sorted(name for _, name in drawn(files))

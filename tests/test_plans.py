@@ -10,7 +10,8 @@ from tests.support import plan_of, session_settings
 
 @pytest.fixture(autouse=True)
 def whole_plans(spark):
-    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "2000", "spark.sql.debug.maxToStringFields": "200"}):
+    uncut = {"spark.sql.maxMetadataStringLength": "2000", "spark.sql.debug.maxToStringFields": "200"}
+    with session_settings(spark, uncut):
         yield
 
 

@@ -4,6 +4,7 @@ import json
 from collections import Counter, defaultdict
 from fractions import Fraction
 from functools import cache
+from itertools import permutations
 
 import pytest
 
@@ -28,7 +29,7 @@ def clean_sets(data_dir):
 
 
 def nested_sets(sets):
-    return [(small, large) for small in sets for large in sets if small != large and frozenset() < sets[small] <= sets[large]]
+    return [(small, large) for small, large in permutations(sets, 2) if frozenset() < sets[small] <= sets[large]]
 
 
 def test_records_of_archives(spark, data_dir):
@@ -191,8 +192,8 @@ def test_setting_search_picks_the_cheapest_sufficient_setting(spark, data_dir):
         assert row.false_candidates >= 0
         assert row.found_pairs <= row.candidate_pairs - row.false_candidates <= row.found_pairs * row.num_tables
     for crawl in shingled:
-        sufficient = [row for row in rows if row.crawl_id == crawl and row.recall >= 0.98]
-        assert [row.cost for row in rows if row.crawl_id == crawl and row.is_chosen] == [min(r.cost for r in sufficient)]
+        cheapest = min(row.cost for row in rows if row.crawl_id == crawl and row.recall >= 0.98)
+        assert [row.cost for row in rows if row.crawl_id == crawl and row.is_chosen] == [cheapest]
 
 
 def test_run_report_agrees_with_the_single_reports(spark, data_dir):
@@ -220,7 +221,7 @@ def test_run_report_agrees_with_the_single_reports(spark, data_dir):
         assert sum(column("files", "count")) == stages["passed_rows"]
         assert column("largest_groups", "count") == [count for _, count in copies.most_common(10) if count > 1]
         assert column("closest_pairs", "similarity") == [float(value) for _, _, value in pairs[::-1][:50]]
-        assert column("removed_docs", "similarity") == sorted((value for value, _ in removed.values()), reverse=True)[:20]
+        assert column("removed_docs", "similarity") == sorted(value for value, _ in removed.values())[::-1][:20]
         assert sum(column("similarity_bands", "count")) == len(pairs)
         assert column("removed_domains", "count") == [count for _, count in domains.most_common(20)]
 

@@ -90,7 +90,8 @@ def test_no_batch_is_counted_twice(spark, tmp_path):
             crash_after_writing(counts.table, start)
         start().awaitTermination()
         rows = counts.read().collect()
-        assert {row[:2]: row.doc_count for row in rows} == Counter((doc["crawl_date"], doc["domain"]) for doc in arrived)
+        expected = Counter((doc["crawl_date"], doc["domain"]) for doc in arrived)
+        assert {row[:2]: row.doc_count for row in rows} == expected
         assert sum(row.total_text_len or 0 for row in rows) == sum(doc["text_len"] or 0 for doc in arrived)
     assert counts.table.load_count() <= 2
 

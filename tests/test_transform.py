@@ -1,12 +1,13 @@
 """The transform, the monthly flow and the command line."""
 
 import gzip
+import json
 
 import pytest
 
 from pagesift import TrialCaps, cli, schemas
 from pagesift.plans import audit, monthly, quality
-from pagesift.plans.transform import Transform, transform_archives
+from pagesift.plans.transform import Transform, transform_archives, transform_json_lines
 from pagesift.sinks.crawl_outputs import CrawlOutputs
 from pagesift.sinks.raw_folder import RawFolder
 from pagesift.sinks.warehouse import WarehouseTable
@@ -53,6 +54,23 @@ def test_each_cap_of_a_trial_applies(spark):
     assert trial.duplicate_audit().count() == 17 - len(expected) > 0
 
 
+def test_json_lines_of_both_layouts_can_be_transformed(spark, tmp_path):
+    one, other = made_up.words("one"), made_up.words("other")
+    docs = [
+        {"source_file": made_up.FILE, "url": "http://a.test/", "text": one, "text_len": len(one)},
+        {"url": "http://b.test/", "text": one.upper()},
+        {"url": "http://c.test/", "text": other},
+    ]
+    (tmp_path / "docs.jsonl").write_text("\n".join([*map(json.dumps, docs), "not json"]))
+    outputs = CrawlOutputs(spark, tmp_path)
+    transform_json_lines(f"{tmp_path}/docs.jsonl", outputs, "spring")
+    assert sorted(outputs.final_docs().select("doc_id", "source_file", "domain", "text_len").collect()) == [
+        (0, made_up.FILE, "a.test", len(one)),
+        (1, "docs.jsonl", "c.test", len(other)),
+    ]
+    assert spark.read.parquet(outputs.path("spring", "invalid_lines")).first().json_line == "not json"
+
+
 def failing(function, times):
     calls = []
 
@@ -101,5 +119,6 @@ def test_the_command_line_from_a_mirror_to_the_dashboard(spark, tmp_path, capsys
     assert f"holds {len(brute_force.final_docs(brute_force.archive_docs(SPRING[:2])))} rows" in printed
     assert "unique_domains" in printed and "2025-03-20" in printed
 
-    cli.main(["monthly", *crawl, *source, *table, "--max-files", "1", "--max-docs-per-file", "1", "--retry-seconds", "0"])
+    caps = ["--max-files", "1", "--max-docs-per-file", "1"]
+    cli.main(["monthly", *crawl, *source, *table, *caps, "--retry-seconds", "0"])
     assert "holds 1 rows" in capsys.readouterr().out
