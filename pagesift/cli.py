@@ -77,14 +77,14 @@ def _validate(spark: SparkSession, args: Namespace) -> None:
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Load a crawl's final documents into the warehouse table."""
     table = WarehouseTable(spark, args.table, args.partition_by or None)
-    rows = load.load_crawls(CrawlOutputs(spark, args.root), [args.crawl], table, args.mode, not args.never_create)
-    print(f"{table.path} holds {rows} rows")
+    load.load_crawls(CrawlOutputs(spark, args.root), [args.crawl], table, args.mode, not args.never_create)
+    _announce(table, args)
 
 
 def _monthly(spark: SparkSession, args: Namespace) -> None:
     """Ingest, transform and load a crawl."""
     table = WarehouseTable(spark, args.table)
-    report = run_monthly(
+    run_monthly(
         _manifest(spark, args),
         args.source,
         args.root,
@@ -95,7 +95,7 @@ def _monthly(spark: SparkSession, args: Namespace) -> None:
         caps=_caps(args),
         retry_seconds=args.retry_seconds,
     )
-    print(f"{table.path} holds {report.table_rows} rows")
+    _announce(table, args)
 
 
 def _dashboard(spark: SparkSession, args: Namespace) -> None:
@@ -105,6 +105,12 @@ def _dashboard(spark: SparkSession, args: Namespace) -> None:
         print(figures.toPandas().to_string(index=False), end="\n\n")
 
 
+def _announce(table: WarehouseTable, args: Namespace) -> None:
+    if args.view:
+        table.publish_view(args.view)
+    print(f"{table.path} holds {table.row_count()} rows")
+
+
 def _manifest(spark: SparkSession, args: Namespace) -> DataFrame:
     return read_manifests(spark, {args.crawl: args.manifest or f"{args.source}/crawl-data/{args.crawl}/wet.paths.gz"})
 
@@ -173,5 +179,7 @@ def _parser() -> ArgumentParser:
     loading.add_argument("--partition-by", default="crawl_date", help="a date or timestamp column, or '' for none")
     monthly = command("monthly", _monthly, crawl, source, sample, table, cleaning, similarity, trial)
     monthly.add_argument("--retry-seconds", type=float, default=300, help="pause before a failed stage is tried again")
+    for writing in (loading, monthly):
+        writing.add_argument("--view", help="also show the table in the catalog under this DATABASE.NAME")
     command("dashboard", _dashboard, table).add_argument("--top", type=int, default=15, help="number of domains")
     return parser

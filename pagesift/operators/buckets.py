@@ -31,6 +31,13 @@ def minhash_signature(shingles: Column | str) -> Column:
     return _keys("minhash_signature", shingles, lambda sets: kernel.signatures(sets, SIGNATURE_LENGTH))
 
 
+def with_signature(docs: DataFrame, ngram_size: int = 2) -> DataFrame:
+    """Add the `signature` of `text_norm`, unless the documents have one."""
+    if "signature" in docs.columns:
+        return docs
+    return docs.withColumn("signature", minhash_signature(shingle_hashes("text_norm", ngram_size)))
+
+
 def with_minhashes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Add the `signature` and the `buckets` of a MinHash search, both from one shingling of `text_norm`."""
     hashed = docs.withColumn("_shingles", shingle_hashes("text_norm", similarity.ngram_size))

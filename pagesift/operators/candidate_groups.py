@@ -67,8 +67,8 @@ class CandidateGroups:
 
     @cached_property
     def crowded(self) -> Stored | None:
-        """The sizes of the groups that must be cut; None if there is no such group."""
-        if self.members.rows <= self.limits.group_docs:
+        """The sizes of the groups that must be cut; None if there is none, or if all members would fit one tile."""
+        if self.members.rows <= self.limits.tile_docs:
             return None
         sizes = self._seats(self.members.frame).groupBy("group").agg(
             F.count("*").alias("count"),
@@ -86,21 +86,24 @@ class CandidateGroups:
         return too_many.agg(F.sum("probes")).first()[0] or 0
 
     def merged(self) -> CandidateGroups:
-        """Fold each crowded group into a larger one that most of its members are in anyway.
+        """Fold each crowded group into a larger one that holds most of its members anyway, if that saves work.
 
         A large family of near copies lands in several groups that overlap almost entirely. Merging groups never
-        separates a pair, and here it saves comparing the family several times.
+        separates a pair, and here it spares comparing the family several times.
         """
         if self.crowded is None or self.crowded.rows == 1:
             return self
         sized = self._with_sizes(self._seats(self.members.frame), "inner")
-        largest = F.max_by("group", F.struct("count", "group")).alias("home")
+        largest = F.max(F.struct("count", "group")).alias("home")
         homes = sized.groupBy("doc").agg(largest, F.collect_list("group").alias("groups"))
         votes = self._seats(homes).groupBy("group", "home").count()
         results = votes.groupBy("group").agg(
-            F.max_by("home", "count").alias("home"), (F.max("count") / F.sum("count")).alias("share")
+            F.max_by("home", F.struct("count", "home")).alias("home"),
+            F.max("count").alias("at_home"),
+            F.sum("count").alias("docs"),
         )
-        moves = store(results.where("share > 0.5 and home != group").select("group", "home"))
+        cheaper = "pow(home.count + docs - at_home, 2) < pow(home.count, 2) + pow(docs, 2)"
+        moves = store(results.where(cheaper).selectExpr("group", "home.group as home"))
         moved = lookup(self._seats(self.members.frame), moves, ["group"], "doc", "left", self.crowded.frame)
         members = moved.groupBy("doc", "role").agg(F.collect_set(F.coalesce("home", "group")).alias("groups"))
         return CandidateGroups(store(members), self.limits)

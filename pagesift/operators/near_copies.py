@@ -24,6 +24,7 @@ from pagesift.settings import Similarity
 from pagesift.storage.scratch import Stored, store
 
 _PAIR_MEASURES = {"shared_shingles": IntegerType(), "jaccard_similarity": DoubleType()}
+_RESULT_BATCH_ROWS = 10_000
 _MAX_SAMPLE_SHARE = 0.125
 # The sample for hot buckets is sized so that such a bucket shows in it this often; half of that marks one.
 _HOT_BUCKET_HITS = 32
@@ -37,7 +38,7 @@ class NearCopySearch:
 
     In all results `a` is the earlier document and `b` the later, and every similarity is the true one. Results hold
     `key`, `order` and the columns in `carry`, with the suffix `_a` or `_b`. Only `pairs` produces a row per pair;
-    the other methods reduce inside the tasks, so a family of n near copies costs them about n rows, not n squared.
+    the other methods reduce inside the tasks, and pass on a few rows per document and tile.
     A MinHash search uses the column `buckets` if the documents were stored `with_minhashes`.
 
     key: a unique integer column.
@@ -151,7 +152,7 @@ class NearCopySearch:
         return F.xxhash64(name, *self._scopes).alias(name)
 
     def _sample(self, share: float) -> DataFrame:
-        """A repeatable sample for planning the work. No result depends on which documents it holds."""
+        """A repeatable sample, used only to plan the work. All documents are searched whatever it holds."""
         return self.docs.frame.where(F.shiftrightunsigned(F.xxhash64(self.key), 32) < share * 2**32)
 
     def _best(
@@ -189,8 +190,9 @@ class NearCopySearch:
         def compare_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for tiles in whole_groups(batches, "tile"):
                 for found in summarise(tiles, find_matches(tiles, threshold)):
-                    columns = {new: tiles[name].take(found[side]) for new, (name, side) in origins.items()}
-                    yield from pa.table(columns | {name: found[name] for name in measures}).to_batches()
+                    for rows in pa.table(found).to_batches(_RESULT_BATCH_ROWS):
+                        columns = {new: tiles[name].take(rows[side]) for new, (name, side) in origins.items()}
+                        yield from pa.table(columns | {name: rows[name] for name in measures}).to_batches()
 
         schema = StructType([StructField(name, kind) for name, kind in kinds.items()])
         return seats.repartition("tile").sortWithinPartitions("tile", *self.order).mapInArrow(compare_tiles, schema)

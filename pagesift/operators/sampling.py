@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,7 +21,7 @@ def draw_files(files: DataFrame, sample_size: int = 10, seed: str | None = None)
     """
     seeded = files.withColumn("seed", F.concat("crawl_id", F.lit(f":{sample_size}")) if seed is None else F.lit(seed))
     lot = F.md5(F.concat_ws(":", "seed", "source_file"))
-    drawn = first_per_group(seeded, ["crawl_id"], [lot, "source_file"], sample_size, "source_file", "pick_no")
+    drawn = first_per_group(seeded, ["crawl_id"], [lot, "source_file"], sample_size, "pick_no")
     in_name_order = F.row_number().over(Window.partitionBy("crawl_id").orderBy("source_file"))
     candidates = files.groupBy("crawl_id").agg(F.count("*").alias("candidate_count"))
     return drawn.withColumn("pick_no", in_name_order).join(shuffled(candidates), "crawl_id")
@@ -32,13 +30,13 @@ def draw_files(files: DataFrame, sample_size: int = 10, seed: str | None = None)
 def of_first_files(rows: DataFrame, max_files: int, spread_by: str) -> DataFrame:
     """The rows that come from the first `max_files` files of their crawl, by name."""
     files = rows.select(*FILE_KEY).dropna().distinct()
-    chosen = first_per_group(files, ["crawl_id"], ["source_file"], max_files, "source_file", "file_no")
+    chosen = first_per_group(files, ["crawl_id"], ["source_file"], max_files)
     return lookup(rows, store(chosen.select(*FILE_KEY)), FILE_KEY, spread_by, "left_semi")
 
 
-def first_of_each_file(docs: DataFrame, limit: int, position: Sequence[str] = ("line_id",)) -> DataFrame:
-    """The first `limit` rows of each file, counted from 1 in `sample_no`."""
-    return first_per_group(docs, FILE_KEY, position, limit, position[0], "sample_no")
+def first_of_each_file(docs: DataFrame, limit: int) -> DataFrame:
+    """The first `limit` rows of each file by `line_id`, counted from 1 in `sample_no`."""
+    return first_per_group(docs, FILE_KEY, ["line_id"], limit, "sample_no")
 
 
 def first_usable_docs(docs: DataFrame, limit: int = 300, cleaning: Cleaning = Cleaning()) -> DataFrame:

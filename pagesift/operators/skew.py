@@ -12,7 +12,7 @@ from pagesift.storage.scratch import Stored, shuffled
 HOT_KEY_SETTING = "spark.pagesift.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
 _MAX_HOT_KEYS = 10_000
-_SELECTION_SALTS = 256
+_SELECTION_PARTS = 256
 
 
 def lookup(
@@ -48,15 +48,15 @@ def lookup(
 
 
 def first_per_group(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], limit: int, spread_by: str, rank: str
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], limit: int, rank: str = "rank"
 ) -> DataFrame:
     """The first `limit` rows of each group, numbered from 1 in the column `rank`.
 
-    Each group is split by the column `spread_by` and cut to `limit` rows per part first, so the final ranking sees
-    a bounded number of rows however large the group is.
+    Each task passes on only its own first rows of a group. These are cut again in a fixed number of parts, so the
+    final ranking sees a bounded number of rows however many tasks the group spans.
     """
-    part = F.pmod(F.xxhash64(spread_by), F.lit(_SELECTION_SALTS))
-    for partition in ([*group, part], group):
+    rows = rows.withColumn("_part", F.spark_partition_id() % _SELECTION_PARTS)
+    for partition in ([*group, "_part"], group):
         position = F.row_number().over(Window.partitionBy(*partition).orderBy(*order))
         rows = rows.withColumn(rank, position).where(F.col(rank) <= limit)
-    return rows
+    return rows.drop("_part")

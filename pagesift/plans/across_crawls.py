@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagesift import schemas
-from pagesift.operators.cleaning import clean_docs
+from pagesift.operators.buckets import with_signature
+from pagesift.operators.cleaning import clean_docs, with_text_norm
 from pagesift.operators.exact_copies import DOC_ORDER, first_copies, unseen, with_digest
 from pagesift.operators.near_copies import NearCopySearch
 from pagesift.operators.numbering import number_rows
@@ -16,7 +17,7 @@ from pagesift.operators.totals import add_up, stacked
 from pagesift.plans.transform import as_final_docs
 from pagesift.settings import MINHASH_SIMILARITY, Cleaning, Similarity
 from pagesift.sinks.warehouse import WarehouseTable, WriteMode
-from pagesift.storage.scratch import store
+from pagesift.storage.scratch import store, store_by_column
 
 
 def crawl_overlap(published: DataFrame) -> DataFrame:
@@ -47,15 +48,17 @@ def merge_new_docs(docs: DataFrame, table: WarehouseTable, cleaning: Cleaning =
     is new, so a repeated or restarted merge inserts no text twice.
     """
     held = table.read(if_missing=schemas.FINAL_DOCS)
-    clean = with_digest(clean_docs(docs, cleaning))
-    firsts = store(first_copies(clean, ["digest"], ["crawl_id", *DOC_ORDER], ["text", "text_len", "text_norm"]))
-    new = number_rows(unseen(firsts, with_digest(held), ["digest"]), ["crawl_id"], DOC_ORDER, "doc_id").frame
+    firsts = store(first_copies(with_digest(clean_docs(docs, cleaning)), ["digest"], ["crawl_id", *DOC_ORDER]))
+    new = number_rows(unseen(firsts, with_digest(held), ["digest"]), ["crawl_id"], DOC_ORDER, "position")
 
+    # So far only digests have been shuffled. The texts are fetched for the new documents alone.
+    texts = with_text_norm(docs.join(new.select("line_id", "position", "copies").for_join(), "line_id"), cleaning)
     next_ids = store(held.groupBy("crawl_id").agg((F.max("doc_id") + 1).alias("next_id")))
-    following = lookup(new, next_ids, ["crawl_id"], "line_id", "left")
-    following = following.withColumn("doc_id", F.col("doc_id") + F.coalesce("next_id", F.lit(0)))
-    table.load(store(as_final_docs(following, dedup_method="exact")).frame, WriteMode.APPEND)
-    return new.selectExpr("line_id", "crawl_id", "source_file", "url", "text_norm", "copies as copy_count")
+    following = lookup(texts, next_ids, ["crawl_id"], "line_id", "left")
+    numbered = following.withColumn("doc_id", F.col("position") + F.coalesce("next_id", F.lit(0)))
+    inserted = store_by_column(with_signature(numbered)).frame
+    table.load(as_final_docs(inserted, dedup_method="exact"), WriteMode.APPEND)
+    return inserted.selectExpr("line_id", "crawl_id", "source_file", "url", "text_norm", "copies as copy_count")
 
 
 def matches_in_warehouse(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+from dataclasses import asdict
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,8 +19,10 @@ from pagesift.operators.skew import lookup
 from pagesift.operators.totals import stacked
 from pagesift.settings import Cleaning, Similarity
 from pagesift.sinks.warehouse import WarehouseTable, WriteMode
+from pagesift.storage.folders import Folder
 from pagesift.storage.scratch import Stored, shuffled, store
 
+_SETTINGS_FILE = "settings.json"
 _ENTRY_COLUMNS = (
     "withdrawal boolean, crawl_id string, line_id long, source_file string, url string, "
     "digest binary, text_norm string, buckets array<long>"
@@ -31,7 +35,7 @@ class KeptDocs:
     It has an entry for every row that was the survivor of its text when it arrived, and a second, short entry when
     that row is withdrawn: because an earlier copy of the text has come, or an earlier near copy. Arrivals can only
     add earlier matches and never take one away, so a withdrawal is final. Withdrawn rows stay, as they still remove
-    their own later matches. Use the same `cleaning` and `similarity` throughout a table's life.
+    their own later matches. A table keeps the `cleaning` and `similarity` of its first documents.
     """
 
     def __init__(
@@ -52,6 +56,7 @@ class KeptDocs:
         """Take in parsed documents, in one step that happens completely or not at all. Known rows change nothing."""
         if self.table.has_loaded(token):
             return
+        self._check_settings()
         arrivals = store(self._survivors_of(docs))
         if self.table.row_count():
             entering, leaving = self._changes(arrivals)
@@ -60,6 +65,15 @@ class KeptDocs:
         entries = [entering.withColumn("withdrawal", F.lit(False)), leaving.withColumn("withdrawal", F.lit(True))]
         self.table.load(stacked(entries).select(*self._schema.names), WriteMode.APPEND, token=token)
 
+    def _check_settings(self) -> None:
+        folder = Folder(self.table.spark, self.table.path)
+        rules = asdict(self._cleaning) | asdict(self._similarity)
+        settings = json.dumps({name: value for name, value in rules.items() if name != "limits"}, sort_keys=True)
+        if not folder.holds(_SETTINGS_FILE):
+            folder.publish_text(_SETTINGS_FILE, settings)
+        elif (stored := folder.read_text(_SETTINGS_FILE)) != settings:
+            raise ValueError(f"{folder.uri} was built with other settings: {stored}")
+
     def _entries(self) -> tuple[DataFrame, DataFrame]:
         entries = self.table.read(if_missing=self._schema)
         return entries.where("not withdrawal").drop("withdrawal"), entries.where("withdrawal")

@@ -42,9 +42,9 @@ def closest_pairs(run: Deduplication, limit: int = 50) -> DataFrame:
     Such a pair's later document is among the `limit` with the closest best match, so only their pairs are listed.
     """
     order = [F.desc("jaccard_similarity"), "url_a", "source_file_a", "line_id_a", "line_id_b"]
-    leading = first_per_group(run.best_matches.frame, ["crawl_id"], order, limit, "line_id_b", "pair_rank")
+    leading = first_per_group(run.best_matches.frame, ["crawl_id"], order, limit)
     later = store(leading.select(F.col("line_id_b").alias("line_id")))
-    return first_per_group(pairs(run, later), ["crawl_id"], order, limit, "line_id_a", "pair_rank")
+    return first_per_group(pairs(run, later), ["crawl_id"], order, limit, "pair_rank")
 
 
 def removed_docs(run: Deduplication) -> DataFrame:

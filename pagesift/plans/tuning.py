@@ -60,7 +60,7 @@ def signature_bucket_load(final_docs: DataFrame) -> DataFrame:
 
 def minhash_setting_search(
     run: Deduplication,
-    tables: Sequence[int] = (2, 4, 8, 16),
+    tables: Sequence[int] = (2, 4, 10, 20),
     hashes_per_table: Sequence[int] = (1, 4),
     num_features: Sequence[int] = (1 << 12, 1 << 16, 1 << 20),
     min_recall: float = 0.98,

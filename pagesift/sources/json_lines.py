@@ -47,9 +47,9 @@ def parse_json_docs(lines: DataFrame) -> DataFrame:
 
 
 def write_json_docs(docs: DataFrame, path: str) -> None:
-    """Write those of the four document fields that `docs` has, one object per line, with non-ASCII unescaped."""
+    """Write those of the four document fields that `docs` has to a new folder, with non-ASCII unescaped."""
     fields = [name for name in JSON_DOCS.names if name in docs.columns]
-    docs.select(*fields).write.json(str(path), mode="overwrite", ignoreNullFields=False)
+    docs.select(*fields).write.json(str(path), ignoreNullFields=False)
 
 
 def _parse_line(line: str) -> dict:

@@ -14,13 +14,14 @@ AS_IF_LARGE = {BROADCAST_SETTING: "-1", HOT_KEY_SETTING: "3", "spark.sql.autoBro
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = build_session(
         "pagesift-tests",
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
             # A zone far from UTC shows up any result that depends on the session's zone.
             "spark.sql.session.timeZone": "Pacific/Auckland",

@@ -5,6 +5,7 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from pagesift import Cleaning
 from pagesift.plans import extract, ingest
@@ -124,13 +125,27 @@ def test_json_lines_hold_the_documents_and_can_be_read_back(spark, raw, tmp_path
     assert sum(row.docs for row in spark.read.parquet(f"{tmp_path}/out/file_counts").collect()) == len(expected)
 
 
+def test_records_and_skipped_files_are_written_side_by_side(spark, tmp_path):
+    files = [FILES[0], FILES[1] | {"file_bytes": FILES[1]["file_bytes"][:-1]}]
+    extract.archives_to_records(frame_of(spark, "wet_files", files), f"{tmp_path}/out")
+    assert names(spark.read.parquet(f"{tmp_path}/out/content=records")) == {NAMES[0]}
+    assert names(spark.read.parquet(f"{tmp_path}/out/content=skipped_files")) == {NAMES[1]}
+
+
 def test_a_sample_has_only_url_and_text(spark, tmp_path):
     file = made_up.archive("a", *(made_up.record(text) for text in ("no", "first page", "second page")))
-    sample = extract.sample_archives(frame_of(spark, "wet_files", [file]), str(tmp_path), 1, Cleaning(3, 5))
+    sample = extract.sample_archives(frame_of(spark, "wet_files", [file]), f"{tmp_path}/sample", 1, Cleaning(3, 5))
     assert [(row.text, row.docs_written, row.records_seen) for row in sample.collect()] == [("first", 1, 2)]
     assert json.loads(b"".join(contents(tmp_path).values())) == {"url": "https://site.example/", "text": "first"}
 
 
+def test_a_sample_does_not_overwrite_a_folder(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        extract.sample_archives(frame_of(spark, "wet_files", FILES), str(tmp_path))
+    assert contents(tmp_path) == {"notes.txt": b"keep"}
+
+
 def test_broken_json_lines_are_set_aside(spark, tmp_path):
     lines = [*made_up.VALID_JSON, *made_up.INVALID_JSON, *made_up.BLANK_JSON]
     rows = [{"line_id": at, "file_name": "a", "json_line": line} for at, line in enumerate(lines)]

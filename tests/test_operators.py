@@ -43,7 +43,7 @@ def test_a_broadcast_depends_on_the_measured_bytes(spark):
 
 def test_first_per_group(spark):
     rows = spark.range(5000).selectExpr("id", "nullif(least(id % 50, 2), 0) as key")
-    firsts = first_per_group(rows, ["key"], [F.desc("id")], 2, "id", "rank").collect()
+    firsts = first_per_group(rows, ["key"], [F.desc("id")], 2).collect()
     assert set(firsts) == {(4950, None, 1), (4900, None, 2), (4951, 1, 1), (4901, 1, 2), (4999, 2, 1), (4998, 2, 2)}
 
 

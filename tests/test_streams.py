@@ -63,6 +63,13 @@ def test_kept_documents_are_right_after_every_batch(spark, tmp_path, similarity)
     assert kept.table.row_count() == entries
 
 
+def test_a_table_of_kept_documents_refuses_other_settings(spark, tmp_path):
+    pages = frame_of(spark, "crawl_docs", made_up.numbered([made_up.page(made_up.words("one"))]))
+    KeptDocs(spark, tmp_path).add(pages)
+    with pytest.raises(ValueError, match="other settings"):
+        KeptDocs(spark, tmp_path, similarity=MINHASH_SIMILARITY).add(pages)
+
+
 def test_each_text_passes_once(spark, tmp_path):
     firsts = FirstCopies(spark, tmp_path / "firsts")
 

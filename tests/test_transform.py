@@ -2,17 +2,19 @@
 
 import gzip
 import json
+from dataclasses import replace
 
 import pytest
 
-from pagesift import TrialCaps, cli, schemas
+from pagesift import SearchLimits, TrialCaps, cli, schemas
 from pagesift.plans import audit, monthly, quality
 from pagesift.plans.transform import Transform, transform_archives, transform_json_lines
+from pagesift.settings import MINHASH_SIMILARITY
 from pagesift.sinks.crawl_outputs import CrawlOutputs
 from pagesift.sinks.raw_folder import RawFolder
 from pagesift.sinks.warehouse import WarehouseTable
 from tests import brute_force, made_up
-from tests.support import assert_rows, files_under, frame_of
+from tests.support import assert_rows, files_under, frame_of, rows_of
 
 FILES = made_up.odd_archives()
 SPRING = [file for file in FILES if file["crawl_id"] == "spring"]
@@ -54,6 +56,17 @@ def test_each_cap_of_a_trial_applies(spark):
     assert trial.duplicate_audit().count() == 17 - len(expected) > 0
 
 
+def test_the_audit_of_a_crowded_family_does_not_depend_on_line_ids(spark):
+    pages = made_up.numbered([made_up.page(text) for text in made_up.variants("crowd", 120)])
+    similarity = replace(MINHASH_SIMILARITY, limits=SearchLimits(group_docs=16, tile_docs=32))
+    one, other = (
+        Transform(frame_of(spark, "crawl_docs", rows), similarity=similarity).duplicate_audit()
+        for rows in (pages, [page | {"line_id": -page["line_id"]} for page in pages])
+    )
+    assert_rows(one, rows_of(other))
+    assert one.count() == len(pages) - len(brute_force.final_docs(pages))
+
+
 def test_json_lines_of_both_layouts_can_be_transformed(spark, tmp_path):
     one, other = made_up.words("one"), made_up.words("other")
     docs = [
