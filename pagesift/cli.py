@@ -8,6 +8,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 from dataclasses import fields
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from pagesift.plans import dashboard, extract, ingest, load, quality
@@ -15,26 +16,32 @@ from pagesift.plans.deduplication import Deduplication
 from pagesift.plans.monthly import run_monthly
 from pagesift.plans.run_report import run_report
 from pagesift.plans.transform import transform_archives, transform_json_lines
+from pagesift.schemas import SchemaMismatch
 from pagesift.session import build_session
-from pagesift.settings import Cleaning, MinHashTables, Similarity, TrialCaps
-from pagesift.sinks.crawl_outputs import CrawlOutputs
+from pagesift.settings import Cleaning, InvalidSetting, MinHashTables, Similarity, TrialCaps
+from pagesift.sinks.crawl_outputs import FINAL_DOCS, CrawlOutputs
 from pagesift.sinks.raw_folder import RawFolder
-from pagesift.sinks.warehouse import WarehouseTable, WriteMode
+from pagesift.sinks.warehouse import TableMissing, TableNotEmpty, WarehouseTable, WriteMode
 from pagesift.sources.manifests import read_manifests
 
+_REFUSALS = (AnalysisException, FileNotFoundError, InvalidSetting, SchemaMismatch, TableMissing, TableNotEmpty)
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("pagesift").setLevel(logging.INFO)
-    args.run(SparkSession.getActiveSession() or build_session(f"pagesift {args.command}"), args)
+    try:
+        args.run(SparkSession.getActiveSession() or build_session(f"pagesift {args.command}"), args)
+    except _REFUSALS as refusal:
+        raise SystemExit(f"pagesift {args.command}: {refusal}") from None
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Land a crawl's listed archives, or a sample of them, in the raw folder."""
     raw = RawFolder(spark, args.root)
     report = ingest.ingest(_manifest(spark, args), args.source, raw, args.keep_existing, args.sample_size, args.seed)
-    report.groupBy("status").count().show()
+    _show_failures(report)
 
 
 def _resume(spark: SparkSession, args: Namespace) -> None:
@@ -67,11 +74,16 @@ def _report(spark: SparkSession, args: Namespace) -> None:
     """Write all reports on the copies in a crawl's raw archives as one Parquet table."""
     docs = extract.Extraction.of(RawFolder(spark, args.root).archives([args.crawl]), _cleaning(args)).docs()
     run_report(Deduplication(docs, _cleaning(args), _similarity(args))).write.parquet(args.output)
+    print(f"Wrote the report to {args.output}")
 
 
 def _validate(spark: SparkSession, args: Namespace) -> None:
-    """Check a crawl's final documents against the transform's rules."""
-    quality.validate(CrawlOutputs(spark, args.root).final_docs([args.crawl]), _cleaning(args)).show(vertical=True)
+    """Check a crawl's final documents against the transform's rules, and fail if one is broken."""
+    docs = load.read_final_docs(spark, CrawlOutputs(spark, args.root).path(args.crawl, FINAL_DOCS))
+    for row in quality.validate(docs, _cleaning(args)).collect():
+        if faults := [f"{name} {row[name]}" for name in quality.FAULTS if row[name]]:
+            raise SystemExit(f"pagesift validate: faults among {row.row_count} documents: {', '.join(faults)}")
+    print("No rule is broken")
 
 
 def _load(spark: SparkSession, args: Namespace) -> None:
@@ -84,7 +96,7 @@ def _load(spark: SparkSession, args: Namespace) -> None:
 def _monthly(spark: SparkSession, args: Namespace) -> None:
     """Ingest, transform and load a crawl."""
     table = WarehouseTable(spark, args.table)
-    run_monthly(
+    report = run_monthly(
         _manifest(spark, args),
         args.source,
         args.root,
@@ -95,6 +107,7 @@ def _monthly(spark: SparkSession, args: Namespace) -> None:
         caps=_caps(args),
         retry_seconds=args.retry_seconds,
     )
+    _show_failures(report.files)
     _announce(table, args)
 
 
@@ -105,6 +118,13 @@ def _dashboard(spark: SparkSession, args: Namespace) -> None:
         print(figures.toPandas().to_string(index=False), end="\n\n")
 
 
+def _show_failures(files: DataFrame) -> None:
+    failed = files.where("status = 'failed'")
+    if not failed.isEmpty():
+        print("These files could not be fetched; `pagesift resume` tries them again.")
+        failed.select("source_file", "error").show(truncate=False)
+
+
 def _announce(table: WarehouseTable, args: Namespace) -> None:
     if args.view:
         table.publish_view(args.view)

@@ -12,6 +12,7 @@ from pagesift.operators.per_crawl import crawl_ids_in
 from pagesift.operators.totals import add_up, stacked
 from pagesift.settings import Cleaning
 
+FAULTS = ("repeated_ids", "shared_texts", "bad_text_len", "bad_norm_length", "blocked_urls", "bad_domain", "bad_date")
 _PAGE = ("crawl_id", "source_file", "url")
 
 
@@ -33,7 +34,7 @@ def validate(docs: DataFrame, cleaning: Cleaning = Cleaning()) -> DataFrame:
     shared = (F.min("doc_id") < F.max("doc_id")).cast("int").alias("shared_texts")
     texts = with_digest(docs).groupBy(*TEXT_IN_CRAWL).agg(shared)
     counts = add_up(["crawl_id"], rows, ids.drop("doc_id"), texts.drop("digest"))
-    return counts.select("crawl_id", "row_count", "repeated_ids", "shared_texts", *faults)
+    return counts.select("crawl_id", "row_count", *FAULTS)
 
 
 def rerun_changes(staged: DataFrame, published: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ def wet_to_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the archives in a raw folder and turn that into JSON Lines documents, the input of deduplication."""
     root = new_work_folder(spark, "extract")
     raw = RawFolder(spark, root)
-    raw.land(_files(spark, data_dir))
+    raw.land_all(_files(spark, data_dir))
     return extract.archives_to_json_lines(raw.archives(), f"{root}/extracted")
 
 

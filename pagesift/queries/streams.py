@@ -17,7 +17,7 @@ def stream_wet_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the archives of `wet_files`, and extract the documents of each as it is noticed in the raw folder."""
     root = new_work_folder(spark, "stream")
     raw, extracted = RawFolder(spark, root), ExtractedDocs(spark, f"{root}/docs")
-    raw.land(read_table(spark, data_dir, "wet_files"))
+    raw.land_all(read_table(spark, data_dir, "wet_files"))
     extracted.follow(raw.stream_archives()).awaitTermination()
     return extracted.read()
 

@@ -10,11 +10,15 @@ FEATURE_POSITIONS = 65_536
 SIGNATURE_LENGTH = 4
 
 
+class InvalidSetting(ValueError):
+    """A parameter has a value that makes no sense."""
+
+
 def _require_positive(settings: object, *names: str) -> None:
     for name in names:
         value = getattr(settings, name)
         if value is not None and value < 1:
-            raise ValueError(f"{name} must be at least 1, got {value}")
+            raise InvalidSetting(f"{name} must be at least 1, got {value}")
 
 
 @dataclass(frozen=True)
@@ -35,9 +39,9 @@ class Cleaning:
     def __post_init__(self) -> None:
         _require_positive(self, "max_chars")
         if self.min_chars < 0:
-            raise ValueError(f"min_chars must not be negative, got {self.min_chars}")
+            raise InvalidSetting(f"min_chars must not be negative, got {self.min_chars}")
         if isinstance(self.blocked_words, str) or not all(self.blocked_words):
-            raise ValueError("blocked_words must be a sequence of non-empty words")
+            raise InvalidSetting("blocked_words must be a sequence of non-empty words")
 
 
 @dataclass(frozen=True)
@@ -94,7 +98,7 @@ class Similarity:
     def __post_init__(self) -> None:
         _require_positive(self, "ngram_size", "num_features")
         if not 0 < self.threshold < 1:
-            raise ValueError(f"max_distance must lie between 0 and 1, got {self.max_distance}")
+            raise InvalidSetting(f"max_distance must lie between 0 and 1, got {self.max_distance}")
 
     @property
     def threshold(self) -> Fraction:

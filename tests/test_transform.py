@@ -132,6 +132,11 @@ def test_the_command_line_from_a_mirror_to_the_dashboard(spark, tmp_path, capsys
     assert f"holds {len(brute_force.final_docs(brute_force.archive_docs(SPRING[:2])))} rows" in printed
     assert "unique_domains" in printed and "2025-03-20" in printed
 
+    with pytest.raises(SystemExit, match="bad_norm_length"):
+        cli.main(["validate", *crawl, "--min-chars", "3000"])
+    with pytest.raises(SystemExit, match="is not empty"):
+        cli.main(["load", *crawl, *table, "--mode", "if-empty"])
+
     caps = ["--max-files", "1", "--max-docs-per-file", "1"]
     cli.main(["monthly", *crawl, *source, *table, *caps, "--retry-seconds", "0"])
     assert "holds 1 rows" in capsys.readouterr().out
