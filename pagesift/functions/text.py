@@ -47,5 +47,8 @@ def normalized(text: Column | str, cleaning: Cleaning = Cleaning()) -> Column:
 
 
 def digest(text: Column | str) -> Column:
-    """The 32 bytes of SHA-256, which stand for a text wherever it is only a key to shuffle or join on."""
-    return F.unhex(F.sha2(text, 256))
+    """The 32 bytes of SHA-256, which stand for a text wherever it is only a key to shuffle or join on.
+
+    A null text gives no bytes rather than null, or a join would hash each text again to check for nulls.
+    """
+    return F.coalesce(F.unhex(F.sha2(text, 256)), F.lit(b""))

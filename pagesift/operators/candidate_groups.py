@@ -50,8 +50,11 @@ def group_members(entries: DataFrame, hot: DataFrame | None) -> DataFrame:
         scattered = F.when(F.isnull("hot_group"), F.col("bucket")).otherwise(F.xxhash64("bucket", "doc"))
         entries = entries.join(hot, "bucket", "left").withColumn("bucket", scattered)
         group = F.coalesce("hot_group", group)
-    named = entries.select("doc", "role", group.alias("group")).where(F.isnotnull("group"))
-    return named.groupBy("doc", "role").agg(F.collect_set("group").alias("groups"))
+    return _by_doc(entries.select("doc", "role", group.alias("group")).where(F.isnotnull("group")))
+
+
+def _by_doc(seats: DataFrame) -> DataFrame:
+    return seats.groupBy("doc", "role").agg(F.collect_set("group").alias("groups"))
 
 
 @dataclass(frozen=True)
@@ -85,6 +88,15 @@ class CandidateGroups:
         too_many = self.crowded.frame.where(F.col("probes") > self.limits.group_docs)
         return too_many.agg(F.sum("probes")).first()[0] or 0
 
+    def crowd(self) -> Stored:
+        """Each `doc` that is in a crowded group."""
+        return store(self._with_sizes(self._seats(self.members.frame), "left_semi").select("doc").distinct())
+
+    def with_crowd_regrouped(self, members: DataFrame) -> CandidateGroups:
+        """Replace the crowded groups by the groups of these `members`."""
+        others = self._with_sizes(self._seats(self.members.frame), "left_anti")
+        return self._from_seats(others.unionByName(self._seats(members)))
+
     def merged(self) -> CandidateGroups:
         """Fold each crowded group into a larger one that holds most of its members anyway, if that saves work.
 
@@ -105,8 +117,7 @@ class CandidateGroups:
         cheaper = "pow(home.count + docs - at_home, 2) < pow(home.count, 2) + pow(docs, 2)"
         moves = store(results.where(cheaper).selectExpr("group", "home.group as home"))
         moved = lookup(self._seats(self.members.frame), moves, ["group"], "doc", "left", self.crowded.frame)
-        members = moved.groupBy("doc", "role").agg(F.collect_set(F.coalesce("home", "group")).alias("groups"))
-        return CandidateGroups(store(members), self.limits)
+        return self._from_seats(moved.withColumn("group", F.coalesce("home", "group")))
 
     def probing(self, docs: Stored, listed: bool) -> CandidateGroups:
         """Keep as probes only the documents that are `listed` in `docs`, or only those that are not."""
@@ -156,6 +167,9 @@ class CandidateGroups:
     def _seats(members: DataFrame) -> DataFrame:
         return members.withColumn("group", F.explode("groups"))
 
+    def _from_seats(self, seats: DataFrame) -> CandidateGroups:
+        return CandidateGroups(store(_by_doc(seats)), self.limits)
+
     def _with_sizes(self, seats: DataFrame, how: str) -> DataFrame:
         return lookup(seats, self.crowded, ["group"], "doc", how, key_sizes=self.crowded.frame)
 

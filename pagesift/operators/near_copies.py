@@ -20,7 +20,7 @@ from pagesift.operators.buckets import minhash_buckets, rare_pair_buckets
 from pagesift.operators.candidate_groups import FRESH, PROBE, TARGET, CandidateGroups, group_members, hot_buckets
 from pagesift.operators.exact_copies import DOC_ORDER
 from pagesift.operators.totals import add_up, stacked
-from pagesift.settings import Similarity
+from pagesift.settings import MinHashTables, Similarity
 from pagesift.storage.scratch import Stored, store
 
 _PAIR_MEASURES = {"shared_shingles": IntegerType(), "jaccard_similarity": DoubleType()}
@@ -126,34 +126,45 @@ class NearCopySearch:
 
     @cached_property
     def _groups(self) -> CandidateGroups:
+        minhash = self.similarity.minhash
+        groups = CandidateGroups(store(self._members(self.docs, minhash)), self.similarity.limits)
+        if minhash and groups.crowded:
+            # Menus and footers alone put many pages of a large site into the same MinHash buckets. Rare pairs set
+            # those pages apart again, and keep together all that do match.
+            crowd = self.docs.frame.join(groups.crowd().for_join(), F.col(self.key) == F.col("doc"), "left_semi")
+            groups = groups.with_crowd_regrouped(self._members(store(crowd), minhash=None))
+        return groups.merged()
+
+    def _members(self, docs: Stored, minhash: MinHashTables | None) -> DataFrame:
+        """The `group_members` among `docs`, by MinHash keys or else by rare pairs."""
         limits = self.similarity.limits
-        share = min(_MAX_SAMPLE_SHARE, limits.sample_docs / max(self.docs.rows, 1))
-        if self.similarity.minhash is None:
-            buckets = rare_pair_buckets(self._shingles, self._sample(share), self.similarity)
-        elif "buckets" in self.docs.frame.columns:
+        share = min(_MAX_SAMPLE_SHARE, limits.sample_docs / max(docs.rows, 1))
+        if minhash is None:
+            buckets = rare_pair_buckets(self._shingles, self._sample(docs, share), self.similarity)
+        elif "buckets" in docs.frame.columns:
             buckets = F.col("buckets")
         else:
-            buckets = minhash_buckets(self._shingles, self.similarity.minhash)
+            buckets = minhash_buckets(self._shingles, minhash)
 
         conditions = {PROBE: self.probes, TARGET: self.targets, FRESH: self.fresh}
         role = sum(F.lit(bit) if test is None else F.when(test, bit).otherwise(0) for bit, test in conditions.items())
 
-        def entries(docs: DataFrame) -> DataFrame:
-            keyed = docs.select(self._doc, role.alias("role"), *self._scopes, F.explode(buckets).alias("bucket"))
+        def entries(rows: DataFrame) -> DataFrame:
+            keyed = rows.select(self._doc, role.alias("role"), *self._scopes, F.explode(buckets).alias("bucket"))
             return keyed.select("doc", "role", self._scoped("bucket"))
 
         hot = None
-        if self.docs.rows > limits.hot_bucket_docs:
-            sample = self._sample(min(share, _HOT_BUCKET_HITS / limits.hot_bucket_docs))
+        if docs.rows > limits.hot_bucket_docs:
+            sample = self._sample(docs, min(share, _HOT_BUCKET_HITS / limits.hot_bucket_docs))
             hot = hot_buckets(entries(sample), _HOT_BUCKET_HITS // 2)
-        return CandidateGroups(store(group_members(entries(self.docs.frame), hot)), limits).merged()
+        return group_members(entries(docs.frame), hot)
 
     def _scoped(self, name: str) -> Column:
         return F.xxhash64(name, *self._scopes).alias(name)
 
-    def _sample(self, share: float) -> DataFrame:
+    def _sample(self, docs: Stored, share: float) -> DataFrame:
         """A repeatable sample, used only to plan the work. All documents are searched whatever it holds."""
-        return self.docs.frame.where(F.shiftrightunsigned(F.xxhash64(self.key), 32) < share * 2**32)
+        return docs.frame.where(F.shiftrightunsigned(F.xxhash64(self.key), 32) < share * 2**32)
 
     def _best(
         self, groups: CandidateGroups, deal: Callable, prefer: Sequence[str], carry: Sequence[Column | str]

@@ -67,8 +67,9 @@ def minhash_setting_search(
 ) -> DataFrame:
     """Measure every combination of the settings on each crawl, against the search that misses no pair.
 
-    `candidate_pairs` counts a pair once for each table in which it shares a bucket, and follows from the sizes of
-    the buckets. `false_candidates` are those that do not match. `cost` adds the `bucket_rows` to be shuffled.
+    `found_pairs` are the true pairs that share a bucket. `candidate_pairs` counts any pair once for each table in
+    which it shares one, and follows from the sizes of the buckets. `false_candidates` are those that do not match.
+    `cost` is the number of rows to handle: the candidates and the `bucket_rows` to be shuffled.
     `is_chosen` marks the cheapest setting that reaches `min_recall`, or else the one with the best recall.
     """
     widest = max(tables)

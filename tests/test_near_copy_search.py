@@ -93,6 +93,21 @@ def test_families_need_far_fewer_links_than_pairs(crowded, true_pairs):
     assert crowded.search.links().count() < len(true_pairs) / 2
 
 
+def groups_of_one_site(spark, minhash):
+    menu = made_up.words("menu", 40)
+    pages = made_up.numbered([made_up.page(f"{menu} {made_up.words(f'own{at}', 50)}") for at in range(300)])
+    similarity = Similarity(minhash=minhash, limits=TINY_TASKS)
+    return Deduplication(frame_of(spark, "crawl_docs", pages), similarity=similarity).search._groups
+
+
+def test_a_shared_menu_gives_no_rare_pair(spark):
+    assert groups_of_one_site(spark, None).members.rows == 0
+
+
+def test_a_shared_menu_leaves_no_crowded_minhash_group(spark):
+    assert groups_of_one_site(spark, MinHashTables(40, 2)).crowded is None
+
+
 def test_only_probes_meet_only_targets(crowded, true_pairs):
     odd = F.col("line_id") % 2 != 0
     search = NearCopySearch(crowded.survivors, crowded.similarity, probes=odd, targets=~odd)
