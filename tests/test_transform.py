@@ -5,9 +5,11 @@ import json
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from pagesift import SearchLimits, TrialCaps, cli, schemas
 from pagesift.plans import audit, monthly, quality
+from pagesift.plans.load import load_crawls
 from pagesift.plans.transform import Transform, transform_archives, transform_json_lines
 from pagesift.settings import MINHASH_SIMILARITY
 from pagesift.sinks.crawl_outputs import CrawlOutputs
@@ -67,6 +69,16 @@ def test_the_audit_of_a_crowded_family_does_not_depend_on_line_ids(spark):
     assert one.count() == len(pages) - len(brute_force.final_docs(pages))
 
 
+def test_far_dates_and_narrow_integers_reach_the_warehouse(spark, tmp_path):
+    stamps = ["00010101000000", "15821010120000", "99991231235959"]
+    pages = made_up.numbered([made_up.page(made_up.words(stamp), source_file=f"CC-MAIN-{stamp}-") for stamp in stamps])
+    narrow = frame_of(spark, "crawl_docs", pages).withColumn("text_len", F.length("text"))
+    outputs, table = CrawlOutputs(spark, tmp_path), WarehouseTable(spark, tmp_path / "table")
+    Transform(narrow).write(outputs)
+    load_crawls(outputs, ["spring"], table)
+    assert_rows(table.read().drop("minhash_signature_json"), brute_force.final_docs(pages))
+
+
 def test_json_lines_of_both_layouts_can_be_transformed(spark, tmp_path):
     one, other = made_up.words("one"), made_up.words("other")
     docs = [
