@@ -40,6 +40,14 @@ def new_work_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/pagesift/{label}-{uuid.uuid4().hex}"
 
 
+def session_folder(spark: SparkSession, label: str) -> str:
+    """A new, empty work folder, as a qualified path. It is removed again when the application ends."""
+    files, path = hadoop_location(spark, new_work_folder(spark, label))
+    files.mkdirs(path)
+    files.deleteOnExit(path)
+    return path.toString()
+
+
 @contextmanager
 def staging_folder(spark: SparkSession) -> Iterator[str]:
     """A new work folder that is removed again when the block ends."""
@@ -88,10 +96,21 @@ def shuffled(frame: DataFrame) -> DataFrame:
     return frame.hint("merge")
 
 
-def store(frame: DataFrame) -> Stored:
-    """Compute `frame` once into a reliable checkpoint, cutting its lineage and measuring it on the way."""
+def store(frame: DataFrame, release_shuffles: bool = False) -> Stored:
+    """Compute `frame` once into a reliable checkpoint, cutting its lineage and measuring it on the way.
+
+    With `release_shuffles`, Spark frees this computation's shuffle files at once, not at some later garbage
+    collection. Jobs with several large shuffles then need disk for only one of them.
+    """
+
+    def save(rows: DataFrame) -> DataFrame:
+        saved = rows.checkpoint()
+        if release_shuffles:
+            rows.rdd.cleanShuffleDependencies(blocking=True)
+        return saved
+
     shared_folder(frame.sparkSession)
-    return _measured(frame, lambda rows: rows.checkpoint())
+    return _measured(frame, save)
 
 
 def store_by_column(frame: DataFrame) -> Stored:
@@ -100,12 +119,10 @@ def store_by_column(frame: DataFrame) -> Stored:
     This suits rows with texts: a later step reads only the columns that it needs, and a large partition is split.
     """
     spark = frame.sparkSession
-    folder = new_work_folder(spark, "stored")
+    folder = f"{session_folder(spark, 'stored')}/rows"
 
     def write(rows: DataFrame) -> DataFrame:
         rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder)
-        files, path = hadoop_location(spark, folder)
-        files.deleteOnExit(path)
         return spark.read.schema(rows.schema).parquet(folder)
 
     return _measured(frame, write)
