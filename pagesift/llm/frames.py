@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StringType
 
 from pagesift.llm.kernels.arrays import bounds_of, run_starts
 
@@ -26,6 +27,11 @@ class Carried:
         self._names = {f"_carried_{position}": name for position, name in enumerate(rows.columns)}
         self.frame = rows.select("*", *inputs.values()).toDF(*self._names, *inputs)
 
+    @property
+    def hashable_columns(self) -> list[str]:
+        """The plain columns of `frame`. Their hash spreads the rows of a hot key, the same way in every attempt."""
+        return [field.name for field in self.frame.schema if isinstance(field.dataType, (NumericType, StringType))]
+
     def restore(self, frame: DataFrame, outputs: dict[str, Column | str]) -> DataFrame:
         """The caller's columns, then `outputs`. An output takes the place of a column of the same name."""
         added = {

@@ -9,11 +9,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagesift.llm import bpe
+from pagesift.llm.decontamination import flag_contaminated
+from pagesift.llm.language_model import train_kneser_ney
 from pagesift.llm.line_dedup import drop_repeated_lines
+from pagesift.llm.near_dedup import group_near_duplicates
+from pagesift.llm.nearest_neighbours import find_neighbours
+from pagesift.llm.quality import judge_quality
+from pagesift.llm.substring_dedup import remove_repeated_passages
 from pagesift.llm.token_counts import count_section_tokens, line_sections
 from pagesift.sources.tables import read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+HELD_OUT_FOLDS = 10
+QUERY_SPACING = 100
 
 
 def production_codec(tokenizer_dir: str | None = None) -> bpe.BytePairCodec:
@@ -21,12 +29,44 @@ def production_codec(tokenizer_dir: str | None = None) -> bpe.BytePairCodec:
     return bpe.BytePairCodec.from_file(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"]) / TOKENIZER_FILE)
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability under a Kneser-Ney trigram model of the nine tenths that are not held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % HELD_OUT_FOLDS == 0
+    docs = _documents(spark, data_dir).select("doc_id", held_out.alias("held_out"), "text")
+    model = train_kneser_ney(docs.where("not held_out"))
+    train_tokens = F.lit(model.train_tokens).cast("long").alias("train_tokens")
+    return model.score(docs).select(
+        "doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score", "perplexity"
+    )
+
+
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its lines, how many go for being in three or more documents, and a digest of what stays."""
     kept = drop_repeated_lines(read_table(spark, data_dir, "documents"))
     return kept.select("doc_id", "n_lines", "n_dropped", _sha256("text").alias("kept_sha256"))
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, and whether it is the one that stays."""
+    return group_near_duplicates(_documents(spark, data_dir)).select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the words in 50-word passages that an earlier one holds, and a digest of the other words."""
+    kept = remove_repeated_passages(_documents(spark, data_dir))
+    single_spaced = F.trim(F.regexp_replace("text", r"[ \t-\r]{2,}|[\t-\r]", " "))
+    return kept.select("doc_id", "n_words", "n_removed", _sha256(single_spaced).alias("kept_sha256"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chances of being good and of being toxic, and whether it is kept.
+
+    The documents have no urls, so their source stands for the host and their language for the path.
+    """
+    docs = _documents(spark, data_dir).select("doc_id", "source", "lang", "text")
+    return judge_quality(docs, read_table(spark, data_dir, "labels"), host="source", path="lang").drop("text")
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Per document, its number of BPE tokens, and digests of their ids and of the text that they decode to."""
     codec = production_codec(tokenizer_dir)
@@ -39,6 +79,18 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     )
 
 
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest embeddings, among all, of every embedding whose id is divisible by 100."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return find_neighbours(vectors, vectors.where(F.col("vec_id") % QUERY_SPACING == 0)).rows
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, whether it holds at least half of some benchmark item, in any order."""
+    docs = _documents(spark, data_dir).select("doc_id", "text")
+    return flag_contaminated(docs, read_table(spark, data_dir, "benchmark")).drop("text")
+
+
 def section_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Per line of each document, the BPE tokens of the whole document that belong to it."""
     docs = _documents(spark, data_dir).select("doc_id", "text")
@@ -49,5 +101,5 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents", spread_by="doc_id")
 
 
-def _sha256(text: str) -> Column:
+def _sha256(text: Column | str) -> Column:
     return F.sha2(F.coalesce(text, F.lit("")), 256)
