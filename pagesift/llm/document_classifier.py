@@ -75,9 +75,10 @@ class DocumentClassifier:
 
     def log_odds(self, text: Column | str) -> Column:
         """An array with the log-odds of each target, at the rates of the training sample. A null text is empty."""
+        lexicon, weights = self.lexicon, self.weights
 
         def predict(texts: pa.Array) -> pa.Array:
-            return _as_rows(self.weights[0] + self.lexicon.features(texts) @ self.weights[1:])
+            return _as_rows(weights[0] + lexicon.features(texts) @ weights[1:])
 
         return by_chunks(predict, "array<double>", text)
 

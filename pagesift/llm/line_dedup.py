@@ -55,7 +55,7 @@ def drop_repeated_lines(
     return carried.restore(
         joined,
         {
-            text_column: F.when(F.isnull("dropped"), F.col("text")).otherwise(kept_text),
+            text_column: F.when(F.isnull("dropped") | F.isnull("text"), F.col("text")).otherwise(kept_text),
             "n_lines": F.size("lines").cast("long"),
             "n_dropped": F.coalesce(F.array_size("dropped"), F.lit(0)).cast("long"),
         },
