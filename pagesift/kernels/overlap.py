@@ -31,7 +31,8 @@ class Matches(NamedTuple):
 def find_matches(tiles: pa.Table, threshold: Fraction) -> Iterator[Matches]:
     """Match each `probe` row with the `target` rows above it in its `tile`, in pieces of bounded size.
 
-    Two rows that have a value of `met_in` in common are left out, as another tile compares them.
+    Two rows that have a value of `met_in` in common are left out, as another tile compares them. If the rows have
+    MinHash `buckets`, two that agree in none of them are left out as well.
     """
     pending: list[Matches] = []
     for block in _matching_blocks(tiles, threshold):
@@ -50,17 +51,21 @@ def _joined(parts: list[Matches]) -> Matches:
 def _matching_blocks(tiles: pa.Table, threshold: Fraction) -> Iterator[Matches]:
     tile, probe, target = (tiles[name].to_numpy() for name in ("tile", "probe", "target"))
     shingles, met_in = Sets.from_arrow(tiles["shingles"]), Sets.from_arrow(tiles["met_in"])
+    keys = Sets.from_arrow(tiles["buckets"]) if "buckets" in tiles.column_names else None
     # Each document's share of the overlap that a match needs, a little understated to allow for rounding.
     share = (shingles.sizes * float(threshold / (1 + threshold)) * 0.9999).astype(np.float32)
 
     for rows in _packed_tiles(tile):
         texts, groups = _repeated_values(shingles, rows, tile), _repeated_values(met_in, rows, tile)
+        buckets = None if keys is None else _repeated_values(keys, rows, tile)
         for later in _blocks(rows[probe[rows]]):
             for earlier in _blocks(rows[target[rows] & (rows < later[-1])]):
                 shared = _shared_counts(texts.take(later - rows[0]), texts.take(earlier - rows[0]))
                 close = (shared > share[later, None] + share[earlier]) & (later[:, None] > earlier)
                 if len(groups.values) and close.any():
                     close &= _shared_counts(groups.take(later - rows[0]), groups.take(earlier - rows[0])) == 0
+                if buckets is not None and close.any():
+                    close &= _shared_counts(buckets.take(later - rows[0]), buckets.take(earlier - rows[0])) > 0
                 a, b = np.broadcast_to(earlier, close.shape)[close], np.repeat(later, close.sum(axis=1))
                 common = shared[close].astype(np.int32)
                 found = Matches(a, b, common, common / (shingles.sizes[a] + shingles.sizes[b] - common))

@@ -6,12 +6,17 @@ too large for a task is *crowded*, and is cut into a grid of *tiles* that are sp
 
 A document's `role` says whether its earlier matches are sought (PROBE), whether it can be such a match (TARGET),
 and whether it is new to the search (FRESH).
+
+Once the crowd is profiled (see `operators.crowds`), its groups become *templates*, which serve only the matches on
+common shingles. There a target has a level of `own` shingles and a probe a level of `slack`, and they need to meet
+only if own <= slack. Both sides of a grid are sorted by level, so only a staircase of its tiles is ever filled.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from fractions import Fraction
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,6 +29,7 @@ from pagesift.storage.scratch import Stored, store
 PROBE, TARGET, FRESH = 1, 2, 4
 EVERY_ROLE = PROBE | TARGET | FRESH
 _MAX_HOT_BUCKETS = 500_000
+_LEVELS = 64
 
 
 def has_role(role: int) -> Column:
@@ -57,6 +63,16 @@ def _by_doc(seats: DataFrame) -> DataFrame:
     return seats.groupBy("doc", "role").agg(F.collect_set("group").alias("groups"))
 
 
+def _level(shingles: Column) -> Column:
+    """A number of shingles on a scale that is exact for few and coarser for many; null if it is negative."""
+    return F.when(shingles >= 0, F.least(F.floor(8 * F.log2(1 + shingles / 8)), F.lit(_LEVELS - 1)).cast("int"))
+
+
+def _slack(least_similarity: Column) -> Column:
+    """The level of own shingles up to which a target can reach this similarity, with room for rounding."""
+    return _level(F.floor(F.col("common") / least_similarity - F.col("size") + 1e-6))
+
+
 @dataclass(frozen=True)
 class CandidateGroups:
     """The stored result of `group_members`, and the ways of dealing it out into tiles.
@@ -70,32 +86,61 @@ class CandidateGroups:
 
     @cached_property
     def crowded(self) -> Stored | None:
-        """The sizes of the groups that must be cut; None if there is none, or if all members would fit one tile."""
+        """The groups that must be cut; None if there is none, or if all members would fit one tile.
+
+        Each has its `count`, the `probes` and `targets` that have someone to meet, and running totals by level.
+        """
         if self.members.rows <= self.limits.tile_docs:
             return None
-        sizes = self._seats(self.members.frame).groupBy("group").agg(
-            F.count("*").alias("count"),
-            F.count_if(has_role(PROBE)).alias("probes"),
-            F.count_if(has_role(TARGET)).alias("targets"),
-        )
-        crowded = store(sizes.where(F.col("count") > self.limits.group_docs))
-        return crowded if crowded.rows else None
+        seats = self._leveled_seats(self.members.frame)
+        large = store(seats.groupBy("group").count().where(F.col("count") > self.limits.group_docs))
+        if not large.rows:
+            return None
+        levels = lookup(seats, large.select("group"), ["group"], "doc", "left_semi", large.frame)
+        per_level = levels.groupBy("group", "own", "slack").count().groupBy("group")
+        tallies = per_level.agg(F.sum("count").alias("count"), F.collect_list(F.struct("*")).alias("tally"))
+
+        def running_total(condition: str) -> Column:
+            total = f"aggregate(tally, 0L, (total, one) -> total + if({condition}, one.count, 0))"
+            return F.expr(f"transform(sequence(0, {_LEVELS}), level -> {total})")
+
+        totals = {"targets_below": running_total("one.own < level"), "probes_from": running_total("one.slack >= level")}
+        useful = {
+            "probes": F.coalesce(F.get("probes_from", F.array_min("tally.own")), F.lit(0)),
+            "targets": F.coalesce(F.get("targets_below", F.array_max("tally.slack") + 1), F.lit(0)),
+        }
+        return store(tallies.withColumns(totals).withColumns(useful).drop("tally"))
 
     def crowded_probes(self) -> int:
-        """Seats of probes in the groups that have too many probes for one row of tiles."""
+        """Seats of probes in the groups whose grid has several rows and several columns."""
         if self.crowded is None:
             return 0
-        too_many = self.crowded.frame.where(F.col("probes") > self.limits.group_docs)
-        return too_many.agg(F.sum("probes")).first()[0] or 0
+        return self.crowded.frame.where(self._needs_heats).agg(F.sum("probes")).first()[0] or 0
 
     def crowd(self) -> Stored:
-        """Each `doc` that is in a crowded group."""
-        return store(self._with_sizes(self._seats(self.members.frame), "left_semi").select("doc").distinct())
+        """Each `doc` that is in a crowded group, with its `role`."""
+        return store(self._with_sizes(self._seats(self.members.frame), "left_semi").select("doc", "role").distinct())
+
+    def with_templates(self, profiles: Stored, own_groups: DataFrame, threshold: Fraction) -> CandidateGroups:
+        """Turn the crowded groups into templates, and add the groups of those that share own shingles."""
+        marked = self._with_sizes(self._seats(self.members.frame), "left").select("doc", "role", "group", "count")
+        seats = marked.unionByName(self._seats(own_groups).drop("groups"), allowMissingColumns=True)
+        members = seats.groupBy("doc", "role").agg(
+            F.collect_set(F.when(F.isnull("count"), F.col("group"))).alias("groups"),
+            F.collect_set(F.when(F.isnotnull("count"), F.xxhash64("group"))).alias("templates"),
+        )
+        levels = {"own": _level(F.col("size") - F.col("common")), "slack": _slack(F.lit(float(threshold)))}
+        profiled = members.join(profiles.select("doc", "size", "common").for_join(), "doc", "left")
+        return CandidateGroups(store(profiled.withColumns(levels)), self.limits)
+
+    def without_template_targets(self, docs: Stored) -> CandidateGroups:
+        """These documents are no longer sought as matches on common shingles."""
+        return self._changed(docs, "own", F.when(F.isnull("listed"), F.col("own")))
 
-    def with_crowd_regrouped(self, members: DataFrame) -> CandidateGroups:
-        """Replace the crowded groups by the groups of these `members`."""
-        others = self._with_sizes(self._seats(self.members.frame), "left_anti")
-        return self._from_seats(others.unionByName(self._seats(members)))
+    def reaching(self, floors: Stored) -> CandidateGroups:
+        """In templates, seek only those matches of each `doc` that can be as similar as its `floor`."""
+        slack = F.when(F.isnull("floor"), F.col("slack")).otherwise(_slack(F.col("floor")))
+        return self._changed(floors, "slack", slack)
 
     def merged(self) -> CandidateGroups:
         """Fold each crowded group into a larger one that holds most of its members anyway, if that saves work.
@@ -121,40 +166,54 @@ class CandidateGroups:
 
     def probing(self, docs: Stored, listed: bool) -> CandidateGroups:
         """Keep as probes only the documents that are `listed` in `docs`, or only those that are not."""
-        marked = self.members.frame.join(docs.for_join().withColumn("listed", F.lit(True)), "doc", "left")
         role = F.when(F.isnotnull("listed") == listed, F.col("role")).otherwise(F.col("role").bitwiseAND(~PROBE))
-        return CandidateGroups(store(marked.withColumn("role", role).drop("listed")), self.limits)
+        return self._changed(docs, "role", role)
 
     def tiles(self, members: DataFrame) -> DataFrame:
-        """Seats such that each probe meets each target of its groups in exactly one tile.
+        """Seats such that each probe meets each target of its groups, as far as their levels ask for it, in one tile.
 
-        In a group's grid, a probe sits in all tiles of one row and a target in all tiles of one column. `met_in`
-        lists a document's lower groups, as a pair belongs to the lowest group that it shares.
+        In a group's grid, a probe sits in the first tiles of one row and a target in the first tiles of one column.
+        `met_in` lists a document's lower groups, as a pair belongs to the lowest group that it shares. Templates
+        rank above all other groups.
         """
-        seats = self._seats(members).withColumn("met_in", F.expr("filter(groups, lower -> lower < group)"))
+        seats = self._leveled_seats(members).withColumn("met_in", F.slice("groups", 1, "seat"))
         if self.crowded is None:
             whole = {"tile": F.xxhash64("group"), "probe": has_role(PROBE), "target": has_role(TARGET)}
             return seats.withColumns(whole)
 
+        def place(level: str, ahead: str, through: str) -> str:
+            """A member's position along its side: behind the levels `ahead`, at random within its own."""
+            return f"({ahead} + pmod(xxhash64(doc), if({level} is null, 1, {through} - {ahead})))"
+
+        def in_grid(expression: str, otherwise: str) -> Column:
+            return F.expr(f"if(probes is null, {otherwise}, coalesce({expression}, 0))")
+
+        probe_at = place("slack", "probes_from[slack + 1]", "probes_from[slack]")
+        target_at = place("own", "targets_below[own]", "targets_below[own + 1]")
         grid = {"height": self._cuts("probes"), "width": self._cuts("targets")}
-        seats = self._with_sizes(seats, "left").withColumns(grid).where("height > 0 and width > 0")
-        height, width, cell = F.col("height"), F.col("width"), F.col("cell")
-        row, column = F.pmod(F.xxhash64("doc"), height), F.pmod(F.xxhash64("doc"), width)
-        along = F.when(has_role(PROBE), F.sequence(row * width, (row + 1) * width - 1)).otherwise(F.array())
-        down = F.when(has_role(TARGET), F.sequence(column, height * width - 1, width)).otherwise(F.array())
-        return seats.withColumn("cell", F.explode(F.array_union(along, down))).withColumns(
+        places = {
+            "grid_row": in_grid(f"{probe_at} * height div probes", "0"),
+            "grid_column": in_grid(f"{target_at} * width div targets", "0"),
+            "along": in_grid("(targets_below[slack + 1] * width + targets - 1) div targets", "int(slack is not null)"),
+            "down": in_grid("(probes_from[own] * height + probes - 1) div probes", "int(own is not null)"),
+        }
+        cells = """array_union(
+            if(along > 0, sequence(grid_row * width, grid_row * width + along - 1), array()),
+            if(down > 0, sequence(grid_column, grid_column + (down - 1) * width, width), array()))"""
+        placed = self._with_sizes(seats, "left").withColumns(grid).where("height > 0 and width > 0").withColumns(places)
+        return placed.withColumn("cell", F.explode(F.expr(cells))).withColumns(
             {
                 "tile": F.xxhash64("group", "cell"),
-                "probe": has_role(PROBE) & (F.expr("cell div width") == row),
-                "target": has_role(TARGET) & (cell % width == column),
+                "probe": F.expr("cell div width = grid_row and cell % width < along"),
+                "target": F.expr("cell % width = grid_column and cell div width < down"),
             }
         )
 
     def heats(self, members: DataFrame, draw: int) -> DataFrame:
-        """One seat for each probe of a crowded group, among a random handful of the others."""
-        seats = self._with_sizes(self._seats(members.where(has_role(PROBE))), "inner")
+        """One seat for each probe that `crowded_probes` counts, among a random handful of the others."""
+        seats = self._with_sizes(self._leveled_seats(members), "inner")
         heat = F.pmod(F.xxhash64("doc", F.lit(draw)), F.ceil(F.col("probes") / self.limits.group_docs))
-        return seats.withColumns(
+        return seats.where(self._needs_heats & F.expr("targets_below[slack + 1] > 0")).withColumns(
             {
                 "tile": F.xxhash64("group", heat),
                 "probe": F.lit(True),
@@ -163,10 +222,33 @@ class CandidateGroups:
             }
         )
 
+    @property
+    def _needs_heats(self) -> Column:
+        return F.least("probes", "targets") > self.limits.group_docs
+
     @staticmethod
     def _seats(members: DataFrame) -> DataFrame:
         return members.withColumn("group", F.explode("groups"))
 
+    @staticmethod
+    def _leveled_seats(members: DataFrame) -> DataFrame:
+        """Seats in groups and then templates, numbered in `seat`. A level is null for a role that the seat lacks."""
+        if "templates" not in members.columns:
+            unprofiled = {"templates": F.array().cast("array<long>"), "own": F.lit(0), "slack": F.lit(0)}
+            members = members.withColumns(unprofiled)
+        ranked = members.withColumn("groups", F.concat(F.sort_array("groups"), F.sort_array("templates")))
+        in_template = F.col("seat") >= F.size("groups") - F.size("templates")
+        levels = {
+            level: F.when(has_role(role), F.when(in_template, F.col(level)).otherwise(0))
+            for level, role in (("own", TARGET), ("slack", PROBE))
+        }
+        return ranked.select("*", F.posexplode("groups").alias("seat", "group")).withColumns(levels)
+
+    def _changed(self, docs: Stored, name: str, value: Column) -> CandidateGroups:
+        """Set a column of the members to a `value` that sees the columns of `docs`, and whether they are `listed`."""
+        marked = self.members.frame.join(docs.for_join().withColumn("listed", F.lit(True)), "doc", "left")
+        return CandidateGroups(store(marked.withColumn(name, value).select(*self.members.frame.columns)), self.limits)
+
     def _from_seats(self, seats: DataFrame) -> CandidateGroups:
         return CandidateGroups(store(_by_doc(seats)), self.limits)
 

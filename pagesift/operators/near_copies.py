@@ -18,10 +18,11 @@ from pagesift.kernels.batches import whole_groups
 from pagesift.kernels.overlap import find_matches
 from pagesift.operators.buckets import minhash_buckets, rare_pair_buckets
 from pagesift.operators.candidate_groups import FRESH, PROBE, TARGET, CandidateGroups, group_members, hot_buckets
+from pagesift.operators.crowds import Crowd
 from pagesift.operators.exact_copies import DOC_ORDER
 from pagesift.operators.totals import add_up, stacked
 from pagesift.settings import MinHashTables, Similarity
-from pagesift.storage.scratch import Stored, store
+from pagesift.storage.scratch import Stored, store, store_by_column
 
 _PAIR_MEASURES = {"shared_shingles": IntegerType(), "jaccard_similarity": DoubleType()}
 _RESULT_BATCH_ROWS = 10_000
@@ -39,7 +40,8 @@ class NearCopySearch:
     In all results `a` is the earlier document and `b` the later, and every similarity is the true one. Results hold
     `key`, `order` and the columns in `carry`, with the suffix `_a` or `_b`. Only `pairs` produces a row per pair;
     the other methods reduce inside the tasks, and pass on a few rows per document and tile.
-    A MinHash search uses the column `buckets` if the documents were stored `with_minhashes`.
+    A MinHash search finds exactly the matches that share a table key, whatever else the input holds. It uses the
+    column `buckets` if the documents were stored `with_minhashes`.
 
     key: a unique integer column.
     order: the columns that define "earlier"; they must tell any two documents of a scope apart.
@@ -64,14 +66,14 @@ class NearCopySearch:
 
     def best_matches(self, prefer: Sequence[str] = (), carry: Sequence[Column | str] = ()) -> DataFrame:
         """The most similar earlier match of each document that has one. Ties go by `prefer`, then by `order`."""
-        return self._best(self._groups, self._groups.tiles, prefer, carry)
+        groups = self._narrowed(prefer)
+        return self._best(groups, groups.tiles, prefer, carry)
 
     def sufficient_matches(self, prefer: Sequence[str] = (), carry: Sequence[Column | str] = ()) -> DataFrame:
-        """An earlier match for exactly the documents of `best_matches`, at a cost that is linear in a family's size.
+        """Some earlier match for exactly the documents of `best_matches`, for when only the removals matter.
 
-        The members of a crowded group first meet in small heats. One that finds an earlier match there is settled,
-        with the best match of its heat. Only the few that are left are compared with the whole group. Documents
-        outside crowded groups get their best match.
+        The members of a crowded group first meet in small heats, and one that finds an earlier match there is
+        settled. Only the few that are left meet the whole group, so the cost is linear in a family's size.
         """
         groups, found = self._groups, []
         undecided = groups.crowded_probes()
@@ -124,27 +126,68 @@ class NearCopySearch:
     def _doc(self) -> Column:
         return F.col(self.key).cast("long").alias("doc")
 
+    @cached_property
+    def _minhash_keys(self) -> Column:
+        stored = "buckets" in self.docs.frame.columns
+        return F.col("buckets") if stored else minhash_buckets(self._shingles, self.similarity.minhash)
+
+    @cached_property
+    def _bucket_groups(self) -> CandidateGroups:
+        return CandidateGroups(store(self._members()), self.similarity.limits).merged()
+
+    @cached_property
+    def _candidates(self) -> DataFrame:
+        """The documents by `doc`. Crowded groups take several passes, so their search stores the members shingled."""
+        if self._bucket_groups.crowded is None:
+            return self.docs.frame.withColumn("doc", self._doc)
+        wanted = self._bucket_groups.members.select("doc").for_join()
+        return store_by_column(self._shingled(self.docs.frame.join(wanted, F.col(self.key) == F.col("doc")))).frame
+
+    def _shingled(self, docs: DataFrame) -> DataFrame:
+        if "shingles" in docs.columns:
+            return docs
+        docs, minhash = docs.withColumn("shingles", self._shingles), self.similarity.minhash
+        if minhash and "buckets" not in docs.columns:
+            return docs.withColumn("buckets", minhash_buckets("shingles", minhash))
+        return docs
+
+    @cached_property
+    def _crowd(self) -> Crowd | None:
+        if self._bucket_groups.crowded is None:
+            return None
+        members = self._candidates.join(self._bucket_groups.crowd().for_join(), "doc")
+        scope = F.xxhash64(F.lit(0), *self._scopes).alias("scope")
+        return Crowd.of(members.select("doc", "role", scope, "shingles"), self.similarity)
+
     @cached_property
     def _groups(self) -> CandidateGroups:
-        minhash = self.similarity.minhash
-        groups = CandidateGroups(store(self._members(self.docs, minhash)), self.similarity.limits)
-        if minhash and groups.crowded:
-            # Menus and footers alone put many pages of a large site into the same MinHash buckets. Rare pairs set
-            # those pages apart again, and keep together all that do match.
-            crowd = self.docs.frame.join(groups.crowd().for_join(), F.col(self.key) == F.col("doc"), "left_semi")
-            groups = groups.with_crowd_regrouped(self._members(store(crowd), minhash=None))
-        return groups.merged()
-
-    def _members(self, docs: Stored, minhash: MinHashTables | None) -> DataFrame:
-        """The `group_members` among `docs`, by MinHash keys or else by rare pairs."""
-        limits = self.similarity.limits
+        if self._crowd is None:
+            return self._bucket_groups
+        own_groups = group_members(self._crowd.own_buckets(), hot=None)
+        return self._bucket_groups.with_templates(self._crowd.profiles, own_groups, self.similarity.threshold)
+
+    def _narrowed(self, prefer: Sequence[str]) -> CandidateGroups:
+        """The groups without the meetings that can neither give a best match nor tie with one.
+
+        Outdone twins are no targets. If a family is still large, a heat gives each member a match, and the member
+        then meets only the targets that could be at least as similar.
+        """
+        if self._crowd is None:
+            return self._groups
+        groups = self._groups.without_template_targets(self._crowd.outdone(self._candidates, self.order, prefer))
+        if not groups.crowded_probes():
+            return groups
+        heats = self._best(groups, partial(groups.heats, draw=0), (), ())
+        return groups.reaching(store(heats.selectExpr(f"{self.key}_b as doc", "jaccard_similarity as floor")))
+
+    def _members(self) -> DataFrame:
+        """The `group_members`, by MinHash keys or else by rare pairs."""
+        docs, limits = self.docs, self.similarity.limits
         share = min(_MAX_SAMPLE_SHARE, limits.sample_docs / max(docs.rows, 1))
-        if minhash is None:
-            buckets = rare_pair_buckets(self._shingles, self._sample(docs, share), self.similarity)
-        elif "buckets" in docs.frame.columns:
-            buckets = F.col("buckets")
+        if self.similarity.minhash:
+            buckets = self._minhash_keys
         else:
-            buckets = minhash_buckets(self._shingles, minhash)
+            buckets = rare_pair_buckets(self._shingles, self._sample(docs, share), self.similarity)
 
         conditions = {PROBE: self.probes, TARGET: self.targets, FRESH: self.fresh}
         role = sum(F.lit(bit) if test is None else F.when(test, bit).otherwise(0) for bit, test in conditions.items())
@@ -185,13 +228,14 @@ class NearCopySearch:
         inputs: Sequence[Column] = (),
     ) -> DataFrame:
         """Shingle the groups' members, `deal` them into tiles, and `summarise` the matches of each tile."""
-        docs, scopes, threshold = self.docs.frame, self._scopes, self.similarity.threshold
+        docs, scopes, threshold = self._candidates, self._scopes, self.similarity.threshold
         wanted = [self.key, *self.order, *carry]
         carried = dict(zip(docs.select(*wanted).columns, wanted))
-        members = docs.join(groups.members.for_join(), F.col(self.key) == F.col("doc")).select(
-            "doc", *scopes, *carried.values(), *inputs, self._shingles.alias("shingles"), "role", "groups"
-        )
-        details = [name for name in members.columns if name not in ("role", "groups")]
+        compared = ["shingles", "buckets"] if self.similarity.minhash else ["shingles"]
+        seating = [name for name in groups.members.frame.columns if name != "doc"]
+        members = self._shingled(docs.join(groups.members.for_join(), "doc"))
+        members = members.select("doc", *scopes, *carried.values(), *inputs, *compared, *seating)
+        details = [name for name in members.columns if name not in seating]
         seats = deal(members).select(self._scoped("tile"), "probe", "target", "met_in", *details)
 
         origins = {name: (name, "b") for name in scopes}

@@ -81,6 +81,17 @@ def final_docs(pages):
     return [as_final(page) for page in survivors(pages) if page["line_id"] not in removed]
 
 
+def audit(pages):
+    """Each removed survivor with its most similar earlier match."""
+    worst_first = sorted(pairs(pages), key=lambda pair: (-pair[2], pair[0]["url"], pair[0]["doc_id"]), reverse=True)
+    best = {b["line_id"]: (a, b, float(value)) for a, b, value in worst_first}
+    return [
+        {f"{name}_{side}": value for side, page in zip("ab", (a, b)) for name, value in as_final(page).items()}
+        | {"crawl_id": a["crawl_id"], "jaccard_distance": 1 - share, "jaccard_similarity": share, "match_rank": 1}
+        for a, b, share in best.values()
+    ]
+
+
 def as_final(page):
     crawled = timestamp(page["source_file"])
     return page | {

@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from pagesift import MinHashTables, SearchLimits, Similarity
+from pagesift.functions.shingles import shingle_hashes
+from pagesift.operators.buckets import minhash_buckets
 from pagesift.operators.near_copies import NearCopySearch
 from pagesift.plans import near_reports
 from pagesift.plans.deduplication import Deduplication
@@ -104,8 +106,52 @@ def test_a_shared_menu_gives_no_rare_pair(spark):
     assert groups_of_one_site(spark, None).members.rows == 0
 
 
-def test_a_shared_menu_leaves_no_crowded_minhash_group(spark):
-    assert groups_of_one_site(spark, MinHashTables(40, 2)).crowded is None
+def comparisons(groups, crowded_only=False):
+    """How many probes and targets meet in the tiles."""
+    seats = groups.tiles(groups.members.frame)
+    seats = seats.where("probes is not null") if crowded_only else seats
+    tiles = seats.groupBy("tile").agg((F.count_if("probe") * F.count_if("target")).alias("pairs"))
+    return tiles.agg(F.sum("pairs")).first()[0] or 0
+
+
+def test_a_shared_menu_leaves_no_comparison_in_crowded_minhash_groups(spark):
+    assert comparisons(groups_of_one_site(spark, MinHashTables(40, 2)), crowded_only=True) == 0
+
+
+def search_of(spark, texts, minhash):
+    pages = made_up.numbered([made_up.page(text, source_file=f"file{at % 7}") for at, text in enumerate(texts)])
+    similarity = Similarity(minhash=minhash, limits=TINY_TASKS)
+    return pages, Deduplication(frame_of(spark, "crawl_docs", pages), similarity=similarity).search
+
+
+@pytest.mark.parametrize("minhash", [None, MinHashTables()], ids=["rare pairs", "minhash"])
+def test_a_template_site_needs_about_linear_comparisons(spark, minhash):
+    template = made_up.words("template", 80)
+    own_parts = [made_up.words(f"own{at}", 20) for at in range(900)]
+    planted = [made_up.words(f"own{at}", 18) for at in range(100)] + ["nearly bare", "almost nothing more"]
+    pages, search = search_of(spark, [f"{template} {own}" for own in own_parts + planted], minhash)
+    assert_rows(ids_and_similarity(search.pairs()), pair_rows(brute_force.pairs(pages)))
+    assert comparisons(search._groups) < 40 * len(pages)
+
+
+@pytest.mark.parametrize("minhash", [None, MinHashTables()], ids=["rare pairs", "minhash"])
+def test_best_matches_among_pages_from_one_form_need_about_linear_comparisons(spark, minhash):
+    pages, search = search_of(spark, [f"{made_up.words('form', 80)} item{at}" for at in range(600)], minhash)
+    assert_rows(ids_and_similarity(search.best_matches(["url"])), brute_force.audit(pages))
+    assert comparisons(search._narrowed(["url"])) < 40 * len(pages)
+
+
+def test_a_minhash_search_finds_just_the_matches_that_share_a_key(spark):
+    layout = MinHashTables(2, 4)
+    pages, search = search_of(spark, made_up.variants("template", 150, edits=6), layout)
+    keyed = search.docs.frame.select("line_id", minhash_buckets(shingle_hashes("text_norm"), layout))
+    keys = {line_id: set(found) for line_id, found in keyed.collect()}
+    matches = brute_force.pairs(pages)
+    expected = [pair for pair in matches if keys[pair[0]["line_id"]] & keys[pair[1]["line_id"]]]
+    assert 0 < len(expected) < len(matches)
+    for limits in (TINY_TASKS, SearchLimits()):
+        found = NearCopySearch(search.docs, Similarity(minhash=layout, limits=limits)).pairs()
+        assert_rows(ids_and_similarity(found), pair_rows(expected))
 
 
 def test_only_probes_meet_only_targets(crowded, true_pairs):
