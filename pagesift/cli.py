@@ -3,25 +3,24 @@
 from __future__ import annotations
 
 import logging
-import uuid
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
-from dataclasses import fields
+from dataclasses import fields, replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from pagesift.operators.sampling import fresh_seed
 from pagesift.plans import dashboard, extract, ingest, load, quality
-from pagesift.plans.deduplication import Deduplication
 from pagesift.plans.monthly import run_monthly
-from pagesift.plans.run_report import run_report
 from pagesift.plans.transform import transform_archives, transform_json_lines
 from pagesift.schemas import SchemaMismatch
 from pagesift.session import build_session
-from pagesift.settings import Cleaning, InvalidSetting, MinHashTables, Similarity, TrialCaps
-from pagesift.sinks.crawl_outputs import FINAL_DOCS, CrawlOutputs
+from pagesift.settings import NO_CAPS, TRIAL_CAPS, Cleaning, InvalidSetting, MinHashTables, Similarity, TrialCaps
+from pagesift.sinks.crawl_outputs import FINAL_DOCS, PREVIEWS, RUN_REPORT, CrawlOutputs
 from pagesift.sinks.raw_folder import RawFolder
 from pagesift.sinks.warehouse import TableMissing, TableNotEmpty, WarehouseTable, WriteMode
+from pagesift.sources.archives import find_archives
 from pagesift.sources.manifests import read_manifests
 
 _REFUSALS = (AnalysisException, FileNotFoundError, InvalidSetting, SchemaMismatch, TableMissing, TableNotEmpty)
@@ -50,8 +49,8 @@ def _resume(spark: SparkSession, args: Namespace) -> None:
 
 
 def _extract(spark: SparkSession, args: Namespace) -> None:
-    """Write the documents of a crawl's raw archives as JSON Lines."""
-    archives = RawFolder(spark, args.root).archives([args.crawl])
+    """Write the documents of a crawl's archives, or of a single one, as JSON Lines."""
+    archives = _archives(spark, args)
     if args.docs_per_file:
         extract.sample_archives(archives, args.output, args.docs_per_file, _cleaning(args))
     else:
@@ -59,27 +58,28 @@ def _extract(spark: SparkSession, args: Namespace) -> None:
 
 
 def _transform(spark: SparkSession, args: Namespace) -> None:
-    """Clean and deduplicate a crawl's raw archives, or its JSON Lines, into final_docs and duplicate_audit."""
-    outputs = CrawlOutputs(spark, args.root, partition_by_date=not args.unpartitioned)
-    settings = _cleaning(args), _similarity(args), _caps(args)
+    """Clean and deduplicate a crawl's archives, or its JSON Lines, into final_docs and duplicate_audit."""
+    outputs = CrawlOutputs(spark, args.root, not args.unpartitioned, args.output_prefix)
+    settings = _cleaning(args), _similarity(args), _caps(args), args.reports
     if args.json_lines:
         report = transform_json_lines(args.json_lines, outputs, args.crawl, *settings)
     else:
-        report = transform_archives(RawFolder(spark, args.root), outputs, [args.crawl], *settings)
+        report = transform_archives(_archives(spark, args), outputs, [args.crawl], *settings)
     for counts in report:
         print(counts.asDict())
 
 
 def _report(spark: SparkSession, args: Namespace) -> None:
-    """Write all reports on the copies in a crawl's raw archives as one Parquet table."""
-    docs = extract.Extraction.of(RawFolder(spark, args.root).archives([args.crawl]), _cleaning(args)).docs()
-    run_report(Deduplication(docs, _cleaning(args), _similarity(args))).write.parquet(args.output)
-    print(f"Wrote the report to {args.output}")
+    """Print the reports and previews that `transform --reports` wrote for a crawl."""
+    outputs = _outputs(spark, args)
+    report = outputs.read(RUN_REPORT, [args.crawl]).where(f"item_no <= {args.rows}").orderBy("section", "item_no")
+    for figures in (report, outputs.read(PREVIEWS, [args.crawl]).orderBy("listing", "list_rank")):
+        _print(figures.drop("crawl_id"))
 
 
 def _validate(spark: SparkSession, args: Namespace) -> None:
     """Check a crawl's final documents against the transform's rules, and fail if one is broken."""
-    docs = load.read_final_docs(spark, CrawlOutputs(spark, args.root).path(args.crawl, FINAL_DOCS))
+    docs = load.read_final_docs(spark, _outputs(spark, args).finished_path(args.crawl, FINAL_DOCS))
     for row in quality.validate(docs, _cleaning(args)).collect():
         if faults := [f"{name} {row[name]}" for name in quality.FAULTS if row[name]]:
             raise SystemExit(f"pagesift validate: faults among {row.row_count} documents: {', '.join(faults)}")
@@ -87,9 +87,12 @@ def _validate(spark: SparkSession, args: Namespace) -> None:
 
 
 def _load(spark: SparkSession, args: Namespace) -> None:
-    """Load a crawl's final documents into the warehouse table."""
+    """Load a crawl's final documents, or those under any prefixes, into the warehouse table."""
     table = WarehouseTable(spark, args.table, args.partition_by or None)
-    load.load_crawls(CrawlOutputs(spark, args.root), [args.crawl], table, args.mode, not args.never_create)
+    if not (args.prefixes or args.root and args.crawl):
+        raise InvalidSetting("Give --root and --crawl, or --from")
+    prefixes = args.prefixes or [_outputs(spark, args).finished_path(args.crawl, FINAL_DOCS)]
+    load.load_prefixes(prefixes, table, args.mode, not args.never_create)
     _announce(table, args)
 
 
@@ -115,7 +118,11 @@ def _dashboard(spark: SparkSession, args: Namespace) -> None:
     """Print the dashboard's figures for the warehouse table."""
     docs = WarehouseTable(spark, args.table).read()
     for figures in (dashboard.summary(docs), dashboard.top_domains(docs, args.top), dashboard.docs_over_time(docs)):
-        print(figures.toPandas().to_string(index=False), end="\n\n")
+        _print(figures)
+
+
+def _print(figures: DataFrame) -> None:
+    print(figures.toPandas().to_string(index=False), end="\n\n")
 
 
 def _show_failures(files: DataFrame) -> None:
@@ -131,6 +138,16 @@ def _announce(table: WarehouseTable, args: Namespace) -> None:
     print(f"{table.path} holds {table.row_count()} rows")
 
 
+def _archives(spark: SparkSession, args: Namespace) -> DataFrame:
+    if args.input:
+        return find_archives(spark, {args.crawl: args.input})
+    return RawFolder(spark, args.root).archives([args.crawl])
+
+
+def _outputs(spark: SparkSession, args: Namespace) -> CrawlOutputs:
+    return CrawlOutputs(spark, args.root, prefix=args.output_prefix)
+
+
 def _manifest(spark: SparkSession, args: Namespace) -> DataFrame:
     return read_manifests(spark, {args.crawl: args.manifest or f"{args.source}/crawl-data/{args.crawl}/wet.paths.gz"})
 
@@ -144,16 +161,18 @@ def _similarity(args: Namespace) -> Similarity:
     return Similarity(args.max_distance, args.ngram_size, args.num_features, minhash)
 
 
-def _caps(args: Namespace) -> TrialCaps | None:
+def _caps(args: Namespace) -> TrialCaps:
     given = {cap.name: getattr(args, cap.name) for cap in fields(TrialCaps) if getattr(args, cap.name) is not None}
-    return TrialCaps(**given) if given or args.trial else None
+    return replace(TRIAL_CAPS if args.trial else NO_CAPS, **given)
 
 
 def _parser() -> ArgumentParser:
-    option_groups = (ArgumentParser(add_help=False) for _ in range(8))
-    crawl, source, sample, table, output, cleaning, similarity, trial = option_groups
+    option_groups = (ArgumentParser(add_help=False) for _ in range(10))
+    crawl, archives, results, source, sample, table, output, cleaning, similarity, trial = option_groups
     crawl.add_argument("--root", required=True, help="folder that holds raw/ and dedup_outputs/")
     crawl.add_argument("--crawl", required=True, help="id of the crawl")
+    archives.add_argument("--input", help="an archive, or a folder with archives at any depth; default ROOT/raw/CRAWL")
+    results.add_argument("--output-prefix", default="dedup_outputs", help="folder under ROOT for the crawls' outputs")
     source.add_argument("--source", required=True, help="folder or bucket under which the manifest's paths lie")
     source.add_argument("--manifest", help="default: SOURCE/crawl-data/CRAWL/wet.paths.gz")
     sample.add_argument("--sample-size", type=int, help="land only this many archives, drawn at random")
@@ -169,9 +188,10 @@ def _parser() -> ArgumentParser:
     similarity.add_argument("--hash-tables", type=int, default=MinHashTables.tables)
     similarity.add_argument("--hashes-per-table", type=int, default=MinHashTables.hashes_per_table)
     similarity.add_argument("--miss-no-pair", action="store_true", help="use the exact search instead of MinHash")
-    trial.add_argument("--trial", action="store_true", help="transform only a capped sample")
+    trial.add_argument("--trial", action="store_true", help="transform only a small sample: apply all three caps")
     for cap in fields(TrialCaps):
-        trial.add_argument(f"--{cap.name.replace('_', '-')}", type=int, help=f"implies --trial; default {cap.default}")
+        explained = f"default: no limit, or {getattr(TRIAL_CAPS, cap.name)} with --trial"
+        trial.add_argument(f"--{cap.name.replace('_', '-')}", type=int, help=explained)
 
     parser = ArgumentParser(prog="pagesift", description="Clean and deduplicate crawled web text on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -183,17 +203,21 @@ def _parser() -> ArgumentParser:
 
     ingesting = command("ingest", _ingest, crawl, source, sample)
     ingesting.add_argument("--seed", help="seed of the sample; default CRAWL:SAMPLE_SIZE")
-    ingesting.add_argument("--new-seed", dest="seed", action="store_const", const=uuid.uuid4().hex, help="random seed")
+    ingesting.add_argument("--new-seed", dest="seed", action="store_const", const=fresh_seed(), help="random seed")
     ingesting.add_argument("--keep-existing", action="store_true", help="do not clear the crawl's raw folder first")
     command("resume", _resume, crawl, source)
-    extracting = command("extract", _extract, crawl, output, cleaning)
+    extracting = command("extract", _extract, crawl, archives, output, cleaning)
     extracting.add_argument("--docs-per-file", type=int, help="write only url and text of this many per archive")
-    transforming = command("transform", _transform, crawl, cleaning, similarity, trial)
+    transforming = command("transform", _transform, crawl, archives, results, cleaning, similarity, trial)
     transforming.add_argument("--json-lines", help="take the documents from this file or folder, not from raw/")
     transforming.add_argument("--unpartitioned", action="store_true", help="write final_docs without date folders")
-    command("report", _report, crawl, output, cleaning, similarity)
-    command("validate", _validate, crawl, cleaning)
-    loading = command("load", _load, crawl, table)
+    transforming.add_argument("--reports", action="store_true", help="also write this run's reports and previews")
+    command("report", _report, crawl, results).add_argument("--rows", type=int, default=50, help="most per section")
+    command("validate", _validate, crawl, results, cleaning)
+    loading = command("load", _load, results, table)
+    loading.add_argument("--root", help="folder that holds dedup_outputs/")
+    loading.add_argument("--crawl", help="id of the crawl")
+    loading.add_argument("--from", dest="prefixes", nargs="+", help="load all *.parquet files below these instead")
     loading.add_argument("--mode", choices=[mode.value for mode in WriteMode], default=WriteMode.TRUNCATE.value)
     loading.add_argument("--never-create", action="store_true", help="fail if the table is missing")
     loading.add_argument("--partition-by", default="crawl_date", help="a date or timestamp column, or '' for none")

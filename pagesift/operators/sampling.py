@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +15,11 @@ from pagesift.storage.scratch import shuffled, store
 FILE_KEY = ("crawl_id", "source_file")
 
 
+def fresh_seed() -> str:
+    """A seed for a draw that differs from all earlier ones. The draw reports it, so that it can be repeated."""
+    return uuid.uuid4().hex
+
+
 def draw_files(files: DataFrame, sample_size: int = 10, seed: str | None = None) -> DataFrame:
     """Draw up to `sample_size` of each crawl's distinct `files`, each being equally likely.
 

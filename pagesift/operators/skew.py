@@ -33,18 +33,38 @@ def lookup(
     if table.is_small:
         return rows.join(table.for_join(), keys, how)
 
-    part_rows = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     sizes = rows.groupBy(*keys).count() if key_sizes is None else key_sizes
+    split, repeated = _salted(rows, table.frame, keys, sizes, spread_by, "_salt")
+    return split.join(shuffled(repeated), [*keys, "_salt"], how).drop("_salt")
+
+
+def join_many_to_many(
+    left: DataFrame, right: Stored, keys: Sequence[str], spread_left_by: str, spread_right_by: str
+) -> DataFrame:
+    """An inner join in which a key may be hot on either side. Such a key is split into a grid of parts."""
+    keys = list(keys)
+    if right.is_small:
+        return left.join(right.for_join(), keys)
+    left_sizes, right_sizes = (side.groupBy(*keys).count() for side in (left, right.frame))
+    one, other = _salted(left, right.frame, keys, left_sizes, spread_left_by, "_row")
+    other, one = _salted(other, one, keys, right_sizes, spread_right_by, "_column")
+    return one.join(shuffled(other), [*keys, "_row", "_column"]).drop("_row", "_column")
+
+
+def _salted(
+    split: DataFrame, repeated: DataFrame, keys: list[str], sizes: DataFrame, spread_by: str, salt: str
+) -> tuple[DataFrame, DataFrame]:
+    """Add the column `salt`: rows of `split` go to one part of their key, and rows of `repeated` to all of them."""
+    part_rows = int(split.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     hottest = sizes.where(F.col("count") > part_rows).orderBy(F.desc("count"), *keys).limit(_MAX_HOT_KEYS)
     hot = F.broadcast(hottest.select(*keys, F.ceil(F.col("count") / part_rows).alias("_parts")))
     parts = F.coalesce("_parts", F.lit(1))
 
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        return side.join(hot, keys, "left").withColumn("_salt", salt).drop("_parts")
+    def with_salt(side: DataFrame, value: Column) -> DataFrame:
+        return side.join(hot, keys, "left").withColumn(salt, value).drop("_parts")
 
-    split = salted(rows, F.pmod(F.xxhash64(spread_by), parts))
-    repeated = salted(table.frame, F.explode(F.sequence(F.lit(0), parts - 1)))
-    return split.join(shuffled(repeated), [*keys, "_salt"], how).drop("_salt")
+    every_part = F.explode(F.sequence(F.lit(0), parts - 1))
+    return with_salt(split, F.pmod(F.xxhash64(spread_by), parts)), with_salt(repeated, every_part)
 
 
 def first_per_group(

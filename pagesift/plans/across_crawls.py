@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagesift import schemas
+from pagesift.functions.shingles import shingle_hashes
 from pagesift.operators.buckets import with_signature
 from pagesift.operators.cleaning import clean_docs, with_text_norm
 from pagesift.operators.exact_copies import DOC_ORDER, first_copies, unseen, with_digest
 from pagesift.operators.near_copies import NearCopySearch
 from pagesift.operators.numbering import number_rows
 from pagesift.operators.per_crawl import crawl_ids_in
-from pagesift.operators.skew import lookup
+from pagesift.operators.skew import join_many_to_many, lookup
 from pagesift.operators.totals import add_up, stacked
 from pagesift.plans.transform import as_final_docs
 from pagesift.settings import MINHASH_SIMILARITY, Cleaning, Similarity
@@ -41,6 +42,37 @@ def crawl_overlap(published: DataFrame) -> DataFrame:
     return counts.withColumn("overlap", F.expr("shared_texts / (texts_a + texts_b - shared_texts)"))
 
 
+def page_history(published: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """Each url's version in each crawl, compared with its version before: new, unchanged, near_copy or rewritten.
+
+    Of several rows for a url and crawl, the first by `doc_id` and `text_norm` counts. They are combined before the
+    shuffle, so a url's window holds at most one row per crawl. The similarity is null if a text has no shingles.
+    """
+    firsts = published.groupBy("crawl_id", "url").agg(F.min(F.struct("doc_id", "text_norm")).alias("first"))
+    in_crawl_order = Window.partitionBy("url").orderBy("crawl_id")
+    versions = firsts.select(
+        "crawl_id",
+        "url",
+        "first.*",
+        F.row_number().over(in_crawl_order).alias("version_no"),
+        F.lag("crawl_id").over(in_crawl_order).alias("previous_crawl_id"),
+        F.lag("first.text_norm").over(in_crawl_order).alias("previous_norm"),
+    )
+    sets = {name: shingle_hashes(f"{name}_norm", similarity.ngram_size) for name in ("text", "previous")}
+    sized = versions.withColumns(sets).withColumn("shared", F.array_size(F.array_intersect("text", "previous")))
+    sizes = F.array_size("text"), F.array_size("previous")
+    jaccard = F.when(F.least(*sizes) > 0, F.col("shared") / (sum(sizes) - F.col("shared")))
+    kind = (
+        F.when(F.col("version_no") == 1, "new")
+        .when(F.col("text_norm") == F.col("previous_norm"), "unchanged")
+        .when(F.col("jaccard_similarity") > float(similarity.threshold), "near_copy")
+        .otherwise("rewritten")
+    )
+    return sized.withColumn("jaccard_similarity", jaccard).select(
+        "crawl_id", "url", "doc_id", "version_no", "previous_crawl_id", "jaccard_similarity", kind.alias("change_kind")
+    )
+
+
 def merge_new_docs(docs: DataFrame, table: WarehouseTable, cleaning: Cleaning = Cleaning()) -> DataFrame:
     """Append the first clean copy of each text that `table` does not hold yet, and give the inserted documents.
 
@@ -78,6 +110,6 @@ def matches_in_warehouse(
     matched = store(pairs.selectExpr("digest_a as digest", "line_id_b as line_id", "jaccard_similarity"))
 
     holders = published.selectExpr("digest", "crawl_id as published_crawl_id", "doc_id as published_doc_id")
-    named = lookup(holders, matched, ["digest"], "published_doc_id")
+    named = join_many_to_many(holders, matched, ["digest"], "published_doc_id", "line_id")
     best = F.max("jaccard_similarity").alias("jaccard_similarity")
     return named.groupBy("line_id", "published_crawl_id", "published_doc_id").agg(best)

@@ -18,7 +18,7 @@ from pagesift.operators.per_crawl import crawl_ids_in
 from pagesift.operators.skew import lookup
 from pagesift.operators.totals import stacked
 from pagesift.settings import Cleaning, Similarity
-from pagesift.sinks.warehouse import WarehouseTable, WriteMode
+from pagesift.sinks.warehouse import Token, WarehouseTable, WriteMode
 from pagesift.storage.folders import Folder
 from pagesift.storage.scratch import Stored, shuffled, store
 
@@ -52,7 +52,7 @@ class KeptDocs:
         kept = survivors.join(shuffled(withdrawn.select("line_id")), "line_id", "left_anti")
         return kept.select("line_id", "crawl_id", "source_file", "url", "text_norm")
 
-    def add(self, docs: DataFrame, token: str | None = None) -> None:
+    def add(self, docs: DataFrame, token: Token | None = None) -> None:
         """Take in parsed documents, in one step that happens completely or not at all. Known rows change nothing."""
         if self.table.has_loaded(token):
             return
@@ -64,6 +64,7 @@ class KeptDocs:
             entering, leaving = arrivals.frame, self._removed(NearCopySearch(arrivals, self._similarity))
         entries = [entering.withColumn("withdrawal", F.lit(False)), leaving.withColumn("withdrawal", F.lit(True))]
         self.table.load(stacked(entries).select(*self._schema.names), WriteMode.APPEND, token=token)
+        self.table.compact(cluster_by=["crawl_id", "withdrawal", "line_id"])
 
     def _check_settings(self) -> None:
         folder = Folder(self.table.spark, self.table.path)

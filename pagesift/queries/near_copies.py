@@ -1,4 +1,7 @@
-"""Near copies among the pages of `crawl_docs`. No pair is missed unless a function says so."""
+"""Near copies among the pages of `crawl_docs`. No pair is missed unless a function says so.
+
+All of these compare texts as the transform does: in their normal form, which ends after 4,000 characters.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -31,6 +31,11 @@ def crawl_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return across_crawls.crawl_overlap(_docs(spark, data_dir))
 
 
+def page_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the text at each url has changed from crawl to crawl."""
+    return across_crawls.page_history(_docs(spark, data_dir))
+
+
 def signature_bucket_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much work a search by the stored signatures would be."""
     return tuning.signature_bucket_load(_docs(spark, data_dir))

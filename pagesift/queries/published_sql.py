@@ -1,5 +1,7 @@
 """The results of `queries.published` in DuckDB's SQL."""
 
+from pagesift.queries.shared_sql import shingles_of, tokens_of
+
 DASHBOARD_SUMMARY = """
 SELECT count(*) AS total_docs, count(DISTINCT domain) AS unique_domains, count(DISTINCT crawl_date) AS crawl_dates,
     avg(text_len) AS avg_text_length
@@ -66,6 +68,25 @@ SELECT crawl_id, count(is_kept) AS kept_docs, count(is_removed) AS removed_docs,
 FROM ids LEFT JOIN matches USING (crawl_id, doc_id) GROUP BY crawl_id
 """
 
+PAGE_HISTORY = f"""
+WITH versions AS (
+    SELECT *, {shingles_of("tokens")} AS shingles
+    FROM (SELECT crawl_id, url, doc_id, text_norm, {tokens_of("text_norm")} AS tokens FROM published_docs)
+    QUALIFY row_number() OVER (PARTITION BY crawl_id, url ORDER BY doc_id, text_norm) = 1
+), steps AS (
+    SELECT *, (row_number() OVER page)::INTEGER AS version_no, lag(crawl_id) OVER page AS previous_crawl_id,
+        lag(text_norm) OVER page AS old_text, lag(shingles) OVER page AS old_shingles
+    FROM versions WINDOW page AS (PARTITION BY url ORDER BY crawl_id)
+)
+SELECT crawl_id, url, doc_id, version_no, previous_crawl_id,
+    CASE WHEN len(shingles) > 0 AND len(old_shingles) > 0
+        THEN len(list_intersect(shingles, old_shingles)) / len(list_distinct(shingles || old_shingles))
+    END AS jaccard_similarity,
+    CASE WHEN version_no = 1 THEN 'new' WHEN text_norm = old_text THEN 'unchanged'
+        WHEN jaccard_similarity > 0.75 THEN 'near_copy' ELSE 'rewritten' END AS change_kind
+FROM steps
+"""
+
 AUDIT_CHAIN_ROOTS = """
 WITH RECURSIVE pointers AS (
     SELECT crawl_id, doc_id_b AS doc_id, min(doc_id_a) AS target

@@ -1,6 +1,6 @@
 """The results of `queries.transform` in DuckDB's SQL."""
 
-from pagesift.queries.shared_sql import matches_of
+from pagesift.queries.shared_sql import matches_of, stamp_of
 
 WRITE_DUPLICATE_AUDIT = f"""
 WITH {matches_of()}
@@ -9,6 +9,23 @@ SELECT crawl_id, doc_id_a, doc_id_b, source_file_a, source_file_b, domain_a, dom
 FROM best
 """
 
+TRANSFORM_WITH_PREVIEWS = f"""
+WITH {matches_of()}, listed AS (
+    SELECT s.*, {stamp_of("source_file")}::DATE AS crawl_date, jaccard_similarity,
+        if(jaccard_similarity IS NULL, 'final', 'removed') AS listing
+    FROM survivors s LEFT JOIN best ON line_id = line_id_b
+)
+SELECT crawl_id, listing,
+    if(
+        listing = 'final',
+        row_number() OVER (own ORDER BY crawl_date NULLS FIRST, source_file NULLS FIRST, url, doc_id),
+        row_number() OVER (own ORDER BY jaccard_similarity DESC, url, doc_id)
+    )::INTEGER AS list_rank,
+    count(*) OVER own AS listing_docs, doc_id, crawl_date, source_file, domain, url, left(text_norm, 140) AS preview,
+    jaccard_similarity
+FROM listed WINDOW own AS (PARTITION BY crawl_id, listing) QUALIFY list_rank <= 20
+"""
+
 TRIAL_RUN_CAPPED = f"""
 WITH trial AS (
     SELECT * FROM crawl_docs WHERE source_file IS NOT NULL

@@ -53,6 +53,13 @@ def warehouse_cluster_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.content_by_cluster(_published_table(spark, data_dir).read())
 
 
+def warehouse_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mend the table's dates, domains and lengths and drop its doubled rows; gives what it then holds."""
+    table = _published_table(spark, data_dir)
+    load.repair(table)
+    return table.read()
+
+
 def warehouse_domain_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest documents of the busiest domain, read from the partitioned and clustered table."""
     return busiest_domain_docs(_published_table(spark, data_dir).read())

@@ -35,6 +35,13 @@ SELECT crawl_date, domain, crawl_id, count(*) AS row_count, min(doc_id) AS min_d
 FROM published_docs GROUP BY ALL
 """
 
+WAREHOUSE_REPAIR = f"""
+SELECT DISTINCT * REPLACE (
+    {stamp_of("source_file")}::DATE AS crawl_date, {stamp_of("source_file")} AS crawl_file_timestamp,
+    {domain_of("url")} AS domain, length(text) AS text_len
+) FROM published_docs
+"""
+
 WAREHOUSE_DOMAIN_DRILLDOWN = """
 WITH recent AS (
     SELECT * FROM published_docs WHERE crawl_date IS NOT NULL QUALIFY dense_rank() OVER (ORDER BY crawl_date DESC) <= 7

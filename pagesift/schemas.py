@@ -1,6 +1,9 @@
 """Declared schemas of the files and tables that the jobs exchange."""
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import (
     DataType,
     DateType,
@@ -26,6 +29,13 @@ def fitted(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.select(*schema.names)
 
 
+def empty_parquet_file(schema: StructType) -> bytes:
+    """A file with these columns and no rows, which tells a table without rows from one that was never written."""
+    content = pa.BufferOutputStream()
+    pq.write_table(to_arrow_schema(schema).empty_table(), content)
+    return content.getvalue().to_pybytes()
+
+
 def _schema(**columns: DataType) -> StructType:
     return StructType([StructField(name, kind) for name, kind in columns.items()])
 
@@ -74,3 +84,29 @@ DUPLICATE_AUDIT = _schema(
 )
 
 SKIPPED_FILES = _schema(crawl_id=StringType(), source_file=StringType(), damage=StringType())
+
+INVALID_LINES = _schema(crawl_id=StringType(), line_id=LongType(), file_name=StringType(), json_line=StringType())
+
+RUN_REPORT = _schema(
+    crawl_id=StringType(),
+    section=StringType(),
+    item_no=LongType(),
+    item=StringType(),
+    related=StringType(),
+    count=LongType(),
+    similarity=DoubleType(),
+)
+
+PREVIEWS = _schema(
+    crawl_id=StringType(),
+    listing=StringType(),
+    list_rank=IntegerType(),
+    listing_docs=LongType(),
+    doc_id=LongType(),
+    crawl_date=DateType(),
+    source_file=StringType(),
+    domain=StringType(),
+    url=StringType(),
+    preview=StringType(),
+    jaccard_similarity=DoubleType(),
+)

@@ -111,11 +111,15 @@ MINHASH_SIMILARITY = Similarity(minhash=MinHashTables())
 
 @dataclass(frozen=True)
 class TrialCaps:
-    """Size of the per-crawl sample on which a trial run tries out settings."""
+    """Limits of the per-crawl sample on which settings are tried out. Each applies on its own; None is no limit."""
 
-    max_files: int = 10
-    max_docs_per_file: int = 300
-    max_survivors: int = 2000
+    max_files: int | None = None
+    max_docs_per_file: int | None = None
+    max_survivors: int | None = None
 
     def __post_init__(self) -> None:
         _require_positive(self, "max_files", "max_docs_per_file", "max_survivors")
+
+
+NO_CAPS = TrialCaps()
+TRIAL_CAPS = TrialCaps(max_files=10, max_docs_per_file=300, max_survivors=2000)

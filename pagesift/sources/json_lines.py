@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 import re
 
 import pyarrow as pa
@@ -11,39 +12,76 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
+from pagesift.operators.cleaning import with_costly_column
+from pagesift.operators.numbering import number_rows
+from pagesift.operators.skew import lookup
 from pagesift.schemas import JSON_DOCS
+from pagesift.storage.scratch import store_by_column
 
 _PARSED = StructType([StructField("is_valid", BooleanType()), *JSON_DOCS])
 _FIELD_TYPES = {field.name: str if field.dataType == StringType() else int for field in JSON_DOCS}
 _LONE_SURROGATE = re.compile("[\ud800-\udfff]")
+_MAX_INTEGER_CHARS = 20
+# Spark's JSON parser refuses very long strings.
+_MAX_USUAL_LINE_BYTES = 10_000_000
+
+
+def _usual_line_pattern() -> str:
+    """Standard JSON in one of the two layouts, with the fields in their order and no lone surrogate."""
+    hexes = "[0-9a-fA-F]"
+    escape = rf'\\(?:["\\/bfnrt]|u(?![dD][89a-fA-F]){hexes}{{4}}|u[dD][89abAB]{hexes}{{2}}\\u[dD][c-fC-F]{hexes}{{2}})'
+    string, integer = rf'(?:null|"(?:[^"\\\x00-\x1f]++|{escape})*+")', r"(?:null|0|-?[1-9]\d{0,17})"
+    fields = f'(?:"source_file": ?{string}, ?)?"url": ?{string}, ?"text": ?{string}(?:, ?"text_len": ?{integer})?'
+    return rf"\A\{{{fields}\}}\r?\z"
 
 
 def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The raw lines under `path` as (`line_id`, `file_name`, `json_line`).
+    """The raw lines at any depth under `path` as (`line_id`, `file_name`, `json_line`).
 
-    The ids are unique and rise within each split of a file.
+    The ids rise with the lines, in the order of their files' paths, however Spark splits and packs the files.
     """
-    return spark.read.text(str(path), lineSep="\n").select(
-        F.monotonically_increasing_id().alias("line_id"),
-        F.col("_metadata.file_name").alias("file_name"),
+    split = ["file_path", "file_block_start"]
+    raw = spark.read.text(str(path), lineSep="\n", recursiveFileLookup=True).select(
+        *(f"_metadata.{name}" for name in [*split, "file_name"]),
+        F.monotonically_increasing_id().alias("local_id"),
         F.col("value").alias("json_line"),
     )
+    lines = store_by_column(raw.select(*(F.col(name).alias(name, metadata={}) for name in raw.columns))).frame
+    sizes = lines.groupBy(*split).agg(F.count("*").alias("count"), F.min("local_id").alias("first_id"))
+    splits = number_rows(sizes.withColumn("input", F.lit(0)), ["input"], split, "split_no")
+    numbered = lookup(lines, splits.select(*split, "split_no", "first_id"), split, "local_id", key_sizes=splits.frame)
+    line_id = F.shiftleft("split_no", 33) + F.col("local_id") - F.col("first_id")
+    return numbered.select(line_id.alias("line_id"), "file_name", "json_line")
+
+
+def write_json_lines(lines: DataFrame, path: str) -> None:
+    """Write the column `json_line` to a new folder, so that `read_json_lines` finds the order of `line_id` again.
+
+    A line feed within a value becomes a carriage return, which JSON treats alike.
+    """
+    lines.orderBy("line_id").select(F.replace("json_line", F.lit("\n"), F.lit("\r"))).write.text(str(path))
 
 
 def parse_json_docs(lines: DataFrame) -> DataFrame:
     """Add `is_valid` and the four document fields to the rows whose `json_line` is not blank.
 
     A line is valid if it is exactly one standard JSON object whose known fields have the declared types. Spark's
-    own parser is too forgiving to tell: it ignores what follows an object, and reads any value as a string.
+    own parser is too forgiving to tell: it ignores what follows an object, and reads any value as a string. So it
+    gets only the lines that a strict pattern shows to be of the usual form, and Python judges the few others.
     """
     arrow_type = to_arrow_type(_PARSED)
 
     @F.arrow_udf(_PARSED)
     def parse(texts: pa.Array) -> pa.Array:
-        return pa.array([_parse_line(text) for text in texts.to_pylist()], arrow_type)
+        return pa.array([text and _parse_line(text) for text in texts.to_pylist()], arrow_type)
 
-    filled = lines.where(F.col("json_line").rlike(r"[^ \t\r\n]"))
-    return filled.withColumn("_doc", parse("json_line")).select(*lines.columns, "_doc.*")
+    line = F.col("json_line")
+    usual = (F.octet_length(line) <= _MAX_USUAL_LINE_BYTES) & line.rlike(_usual_line_pattern())
+    sorted_out = with_costly_column(lines.where(line.rlike(r"[^ \t\r\n]")), "_usual", usual)
+    by_spark = F.when(F.col("_usual"), F.from_json(line, _PARSED))
+    parsed = with_costly_column(sorted_out, "_doc", F.coalesce(by_spark, parse(F.when(~F.col("_usual"), line))))
+    is_valid = (F.col("_usual") | F.col("_doc.is_valid")).alias("is_valid")
+    return parsed.select(*lines.columns, is_valid, *(f"_doc.{name}" for name in JSON_DOCS.names))
 
 
 def write_json_docs(docs: DataFrame, path: str) -> None:
@@ -55,7 +93,7 @@ def write_json_docs(docs: DataFrame, path: str) -> None:
 def _parse_line(line: str) -> dict:
     invalid = {"is_valid": False}
     try:
-        found = json.loads(line, parse_constant=_reject_constant)
+        found = json.loads(line, parse_constant=_reject_constant, parse_int=_bounded_integer)
     except (ValueError, RecursionError):
         return invalid
     if not isinstance(found, dict):
@@ -69,5 +107,10 @@ def _parse_line(line: str) -> dict:
     return doc | {"is_valid": True}
 
 
+def _bounded_integer(digits: str) -> int | float:
+    """Python refuses to convert very long integers, but in a field of no interest they are fine."""
+    return int(digits) if len(digits) <= _MAX_INTEGER_CHARS else math.inf
+
+
 def _reject_constant(name: str) -> None:
     raise ValueError(f"{name} is not standard JSON")

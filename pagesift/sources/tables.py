@@ -11,7 +11,6 @@ from pyspark.sql.types import StructType
 from pagesift.schemas import SchemaMismatch
 
 BATCH_BYTES = 256 << 30
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _NO_FILES = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
@@ -33,12 +32,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread_by: str | N
 
 
 def read_parquet_files(spark: SparkSession, path: str) -> DataFrame:
-    """All `*.parquet` files under `path`. Raises FileNotFoundError if there are none.
+    """All `*.parquet` files at any depth under `path`. Raises FileNotFoundError if there are none.
 
-    The schema is merged from every file, so that a file with other columns cannot pass unnoticed.
+    The schema is merged from every file, so that a file with other columns cannot pass unnoticed. Folder names add
+    no columns.
     """
     try:
-        return spark.read.options(pathGlobFilter="*.parquet", mergeSchema=True).parquet(str(path))
+        return spark.read.parquet(str(path), pathGlobFilter="*.parquet", mergeSchema=True, recursiveFileLookup=True)
     except AnalysisException as error:
         if error.getCondition() in _NO_FILES:
             raise FileNotFoundError(f"{path} holds no Parquet files") from None
@@ -52,11 +52,8 @@ def read_parquet_files(spark: SparkSession, path: str) -> DataFrame:
 def file_stream(spark: SparkSession, schema: StructType | str, batch_bytes: int) -> DataStreamReader:
     """A reader that takes in about `batch_bytes` of new files at a time.
 
-    Spark would ignore files dated over a week before the newest one, but crawl files can be later than that. It
-    would also look at each new file in a task of its own, so that number is lowered unless the session has set it.
+    Spark would ignore files dated over a week before the newest one, but crawl files can be later than that.
     """
-    if spark.conf.get(_LISTING_TASKS, None) is None:
-        spark.conf.set(_LISTING_TASKS, 4 * spark.sparkContext.defaultParallelism)
     return spark.readStream.schema(schema).options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
 
 

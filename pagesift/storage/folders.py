@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from datetime import UTC, datetime
 from urllib.parse import quote, unquote
 
 from py4j.java_gateway import JavaObject
@@ -41,9 +42,12 @@ class Folder:
     def create(self) -> None:
         self._fs.mkdirs(self._path)
 
+    def exists(self) -> bool:
+        return self._fs.exists(self._path)
+
     def names(self) -> list[str]:
         """Sorted names of the visible entries; none if the folder is missing."""
-        if not self._fs.exists(self._path):
+        if not self.exists():
             return []
         names = (status.getPath().getName() for status in self._fs.listStatus(self._path))
         return sorted(name for name in names if not name.startswith((".", "_")))
@@ -59,15 +63,49 @@ class Folder:
             stream.close()
 
     def publish_text(self, name: str, text: str) -> None:
+        self.publish_bytes(name, text.encode())
+
+    def publish_bytes(self, name: str, content: bytes) -> None:
         """Create a file that appears whole or not at all. Raises FileExistsError if the name is taken."""
         draft = self._child(f".{uuid.uuid4().hex}.draft")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.holds(name) or not self._fs.rename(draft, self._child(name)):
             raise FileExistsError(f"{self.uri}/{name}")
 
+    def move_to(self, target: Folder) -> None:
+        """Give this folder the place of `target`, which must not exist yet."""
+        self._fs.mkdirs(target._path.getParent())
+        if target.exists() or not self._fs.rename(self._path, target._path):
+            raise OSError(f"{self.uri} could not be moved to {target.uri}")
+
     def _child(self, name: str) -> JavaObject:
         return self._path.suffix(f"/{name}")
+
+
+class Attic:
+    """`<root>/attic/<kind>/<name>/<time>`, which keeps the folders that a later run has replaced.
+
+    They may be the only copy of their content, so they are never deleted here, and can be moved back.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, kind: str):
+        self._spark = spark
+        self._folder = Folder(spark, f"{root}/attic/{escape_name(kind)}")
+
+    def keep(self, folder: Folder, name: str) -> Folder | None:
+        """Take `folder` in, if it exists, and give its new place."""
+        if not folder.exists():
+            return None
+        version = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        place = Folder(self._spark, f"{self._folder.uri}/{escape_name(name)}/{version}")
+        folder.move_to(place)
+        return place
+
+    def versions(self, name: str) -> list[str]:
+        """The places of all that was kept under this name."""
+        folder = Folder(self._spark, f"{self._folder.uri}/{escape_name(name)}")
+        return [f"{folder.uri}/{version}" for version in folder.names()]

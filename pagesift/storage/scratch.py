@@ -7,6 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -20,6 +21,7 @@ BROADCAST_SETTING = "spark.pagesift.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 << 20
 _SLOT_BYTES = 8
 _ROW_GROUP_BYTES = 16 << 20
+_short_lived: ContextVar[list[str] | None] = ContextVar("short_lived", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -49,9 +51,9 @@ def session_folder(spark: SparkSession, label: str) -> str:
 
 
 @contextmanager
-def staging_folder(spark: SparkSession) -> Iterator[str]:
-    """A new work folder that is removed again when the block ends."""
-    folder = new_work_folder(spark, "staging")
+def staging_folder(spark: SparkSession, parent: str | None = None) -> Iterator[str]:
+    """A new folder in `parent`, by default in the shared folder, that is removed again when the block ends."""
+    folder = f"{parent}/{uuid.uuid4().hex}" if parent else new_work_folder(spark, "staging")
     files, path = hadoop_location(spark, folder)
     files.mkdirs(path)
     try:
@@ -60,6 +62,20 @@ def staging_folder(spark: SparkSession) -> Iterator[str]:
         files.delete(path, True)
 
 
+@contextmanager
+def short_lived_stores(spark: SparkSession) -> Iterator[None]:
+    """What this thread stores within the block is removed when it ends, so that a stream's batches leave nothing."""
+    made: list[str] = []
+    outer = _short_lived.set(made)
+    try:
+        yield
+    finally:
+        _short_lived.reset(outer)
+        for files, path in (hadoop_location(spark, folder) for folder in made):
+            files.delete(path, True)
+            files.cancelDeleteOnExit(path)
+
+
 @dataclass(frozen=True)
 class Stored:
     """Rows in the shared folder, with their measured size. After `where`, the measures are upper bounds."""
@@ -105,6 +121,8 @@ def store(frame: DataFrame, release_shuffles: bool = False) -> Stored:
 
     def save(rows: DataFrame) -> DataFrame:
         saved = rows.checkpoint()
+        if (made := _short_lived.get()) is not None:
+            made.append(saved._jdf.logicalPlan().rdd().getCheckpointFile().get())
         if release_shuffles:
             rows.rdd.cleanShuffleDependencies(blocking=True)
         return saved
@@ -119,11 +137,13 @@ def store_by_column(frame: DataFrame) -> Stored:
     This suits rows with texts: a later step reads only the columns that it needs, and a large partition is split.
     """
     spark = frame.sparkSession
-    folder = f"{session_folder(spark, 'stored')}/rows"
+    folder = session_folder(spark, "stored")
+    if (made := _short_lived.get()) is not None:
+        made.append(folder)
 
     def write(rows: DataFrame) -> DataFrame:
-        rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder)
-        return spark.read.schema(rows.schema).parquet(folder)
+        rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(f"{folder}/rows")
+        return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
 
     return _measured(frame, write)
 

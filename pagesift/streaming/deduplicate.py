@@ -1,7 +1,8 @@
 """Removal of copies from a stream of parsed documents.
 
 A copy must be recognised however late it comes, so the state has no time limit. It lives in the output table and
-not in Spark's state store, which would also send all copies of one text to a single task.
+not in Spark's state store, which would also send all copies of one text to a single task. Appends are merged
+into files that are sorted by crawl, so a batch reads only the keys of its own crawls, from a few files.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pagesift.operators.exact_copies import TEXT_IN_CRAWL, first_copies, unseen,
 from pagesift.operators.per_crawl import crawl_ids_in
 from pagesift.plans.incremental import KeptDocs
 from pagesift.settings import Cleaning
-from pagesift.sinks.warehouse import WarehouseTable, WriteMode
+from pagesift.sinks.warehouse import Batch, WarehouseTable, WriteMode
 from pagesift.storage.scratch import store
 from pagesift.streaming.running import in_batches, start
 
@@ -36,13 +37,17 @@ class FirstCopies:
     def read(self) -> DataFrame:
         return self.table.read(if_missing=self._schema).drop("digest")
 
-    def _append_new(self, clean: DataFrame, token: str) -> None:
+    def _append_new(self, clean: DataFrame, token: Batch) -> None:
+        if not self.table.has_loaded(token):
+            self.table.load(self._new_among(clean).select(*self._schema.names), WriteMode.APPEND, token=token)
+        self.table.compact(cluster_by=["crawl_id", "digest"])
+
+    def _new_among(self, clean: DataFrame) -> DataFrame:
         arrivals = store(first_copies(clean, carry=["text_norm"]))
-        new = arrivals.frame
-        if self.table.row_count():
-            seen = self.table.read().where(F.col("crawl_id").isin(crawl_ids_in(new)))
-            new = unseen(arrivals, seen, TEXT_IN_CRAWL)
-        self.table.load(new.select(*self._schema.names), WriteMode.APPEND, token=token)
+        if not self.table.row_count():
+            return arrivals.frame
+        seen = self.table.read().where(F.col("crawl_id").isin(crawl_ids_in(arrivals.frame)))
+        return unseen(arrivals, seen, TEXT_IN_CRAWL)
 
 
 def follow_kept_docs(docs: DataFrame, kept: KeptDocs, every: str | None = None) -> StreamingQuery:

@@ -11,12 +11,20 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from pagesift.sinks.warehouse import Batch
+from pagesift.storage.scratch import short_lived_stores
+
 
 def start(writer: DataStreamWriter, table_path: str, every: str | None) -> StreamingQuery:
     triggered = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return triggered.option("checkpointLocation", f"{table_path}/_checkpoint").start()
 
 
-def in_batches(stream: DataFrame, apply: Callable[[DataFrame, str], None]) -> DataStreamWriter:
+def in_batches(stream: DataFrame, apply: Callable[[DataFrame, Batch], None]) -> DataStreamWriter:
     """Call `apply` with each batch and a token, which is the same when the batch is repeated after a restart."""
-    return stream.writeStream.foreachBatch(lambda batch, number: apply(batch, f"batch-{number}"))
+
+    def apply_and_tidy(batch: DataFrame, number: int) -> None:
+        with short_lived_stores(batch.sparkSession):
+            apply(batch, Batch("stream", number))
+
+    return stream.writeStream.foreachBatch(apply_and_tidy)

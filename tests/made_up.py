@@ -67,6 +67,11 @@ VALID_JSON = {
     '{"text_len": "many", "text_len": 7, "url": "old", "url": "new"}': (None, "new", None, 7),
     '{"text": "half \\ud83c"}': (None, None, "half \N{REPLACEMENT CHARACTER}", None),
     "{}": (None, None, None, None),
+    '{"url": "u", "text": "t", "count": ' + "9" * 5000 + "}": (None, "u", "t", None),
+    '{"url": "u", "text": "\\udf3f\\ud83c"}': (None, "u", "\N{REPLACEMENT CHARACTER}" * 2, None),
+    '{"source_file":null,"url":"","text":"\\u0000\\/\\"\N{HERB}","text_len":-1}': (None, "", '\0/"\N{HERB}', -1),
+    '{"url": "http://long.test/",\n"text": "' + "line\\n" * 50 + '"}': (None, "http://long.test/", "line\n" * 50, None),
+    '{"url": "u", "text": "' + "ab\\n" * 50_000 + '"}': (None, "u", "ab\n" * 50_000, None),
 }
 INVALID_JSON = [
     '{"url": "cut sho',
@@ -84,6 +89,11 @@ INVALID_JSON = [
     '{"text_len": true}',
     '{"text_len": 9223372036854775808}',
     '{"other": NaN}',
+    '{"url": "u", "text": "t", "text_len": ' + "9" * 5000 + "}",
+    '{"url": "u", "text": "t", "text_len": 01}',
+    '{"url": "u", "text": "bad \\x escape"}',
+    '{"url": "u", "text": "raw\ttab"}',
+    '{"url": "u", "text": "t"}}',
     "null",
     "\N{NO-BREAK SPACE}",
 ]
@@ -253,7 +263,10 @@ def odd_archives():
 
 
 def manifest_of(files):
-    return [{"crawl_id": file["crawl_id"], "wet_path": f"segments/1/{file['source_file']}"} for file in files]
+    return [
+        {"crawl_id": file["crawl_id"], "wet_path": f"crawl-data/{file['crawl_id']}/{at % 3}/{file['source_file']}"}
+        for at, file in enumerate(files)
+    ]
 
 
 def odd_tables():

@@ -4,10 +4,12 @@ from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from pagesift.storage import scratch
 from tests.made_up import SCHEMAS
 
 
@@ -37,6 +39,19 @@ def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def plans_of_stored():
+    """Collects the physical plan of every frame that is stored within the block."""
+    plans, measured = [], scratch._measured
+
+    def record(frame, save):
+        plans.append(plan_of(frame))
+        return measured(frame, save)
+
+    with patch.object(scratch, "_measured", record):
+        yield plans
+
+
 def files_under(folder):
     """Each visible file's content and time of change, by its relative path."""
     files = (path for path in Path(folder).rglob("*") if path.is_file() and path.name[0] not in "._")

@@ -2,19 +2,24 @@
 
 import gzip
 import json
+import shutil
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import AnalysisException
 
 from pagesift import Cleaning
+from pagesift.operators.sampling import draw_files, fresh_seed
 from pagesift.plans import extract, ingest
+from pagesift.sinks import raw_folder
 from pagesift.sinks.raw_folder import RawFolder
 from pagesift.sources.json_lines import read_json_lines
 from pagesift.sources.manifests import read_manifests
 from pagesift.storage.folders import escape_name, unescape_name
+from pagesift.streaming.extract import ExtractedDocs
 from tests import brute_force, made_up
-from tests.support import assert_rows, files_under, frame_of
+from tests.support import assert_rows, files_under, frame_of, session_settings
 
 FILES = [made_up.archive(name, made_up.record(made_up.words(name))) for name in ("one", "two", "three")]
 NAMES = [file["source_file"] for file in FILES]
@@ -44,18 +49,45 @@ def test_a_second_ingest_gives_the_same_rows_and_files(spark, raw, tmp_path):
     assert names(raw.files()) == set(NAMES)
 
 
-def test_clearing_retires_earlier_files_unless_they_are_to_be_kept(spark, raw):
-    other_crawl = [FILES[0] | {"crawl_id": "summer"}]
+def test_clearing_empties_the_folder_into_the_attic_unless_files_are_to_be_kept(spark, tmp_path):
+    raw, other_crawl = RawFolder(spark, tmp_path / "lake"), [FILES[0] | {"crawl_id": "summer"}]
     ingest.ingest(*inputs(spark, FILES[:2] + other_crawl, FILES + other_crawl), raw)
+    (tmp_path / "lake/raw/spring/notes.txt").write_text("put here by hand")
     ingest.ingest(*inputs(spark, FILES[1:]), raw)
-    assert names(raw.archives(["spring"])) == set(NAMES[1:])
-    assert names(raw.listing().where("retired")) == {NAMES[0]}
+    assert set(contents(tmp_path / "lake/raw/spring")) == names(raw.archives(["spring"])) == set(NAMES[1:])
     assert names(raw.files(["summer"])) == {NAMES[0]}
+    (cleared,) = raw.attic.versions("spring")
+    assert set(contents(cleared.removeprefix("file:"))) == {*NAMES[:2], "notes.txt"}
+
+    copied = RawFolder(spark, shutil.copytree(tmp_path / "lake", tmp_path / "copy", copy_function=shutil.copyfile))
+    extracted = ExtractedDocs(spark, tmp_path / "docs")
+    extracted.follow(copied.stream_archives()).awaitTermination()
+    assert names(copied.files(["spring"])) == names(extracted.read().where("crawl_id = 'spring'")) == set(NAMES[1:])
 
     ingest.ingest(*inputs(spark, FILES[:1]), raw, keep_existing=True)
     assert names(raw.files(["spring"])) == set(NAMES)
 
 
+def test_a_passing_write_error_is_tried_again(tmp_path, monkeypatch):
+    monkeypatch.setattr(raw_folder, "write_whole", Mock(side_effect=[TimeoutError, (5, "checksum")]))
+    assert raw_folder.copy_patiently(FILES[0], f"file:{tmp_path}/a") == {"size_bytes": 5, "md5": "checksum"}
+
+
+def test_an_unseeded_draw_reports_a_seed_that_repeats_it(spark):
+    files = spark.range(200).selectExpr("'spring' as crawl_id", "string(id) as source_file")
+    one, other = (draw_files(files, 10, fresh_seed()) for _ in range(2))
+    assert names(other) != names(one) == names(draw_files(files, 10, one.first().seed))
+
+
+def test_lines_are_numbered_in_the_order_of_their_files(spark, tmp_path):
+    lines = [f"line {number:04}" for number in range(900)]
+    (tmp_path / "b").mkdir()
+    for name, part in {"a.jsonl": lines[:5], "b/inner.jsonl": lines[5:800], "c.jsonl": lines[800:]}.items():
+        (tmp_path / name).write_text("\n".join(part))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "0"}):
+        assert [row.json_line for row in read_json_lines(spark, tmp_path).orderBy("line_id").collect()] == lines
+
+
 @pytest.mark.parametrize("crawl_id", ["", "/"])
 def test_an_empty_prefix_is_not_cleared(raw, crawl_id):
     with pytest.raises(ValueError):

@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from fractions import Fraction
 from itertools import combinations
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -132,6 +133,16 @@ def test_chunk_borders_do_not_change_an_archive(content, chunk_bytes):
     assert sizes["dropped_bytes"] == len(content) - len(content.decode(errors="ignore").encode())
 
 
+@pytest.mark.parametrize(("held_bytes", "openings"), [(1000, 1), (999, 2)])
+def test_an_archive_is_fetched_once_if_it_fits_and_gives_nothing_if_damaged(held_bytes, openings):
+    packed = gzip.compress(b"x" * 1000)
+    open_archive = Mock(side_effect=lambda: io.BytesIO(packed))
+    assert b"".join(gunzip.verified(open_archive, held_bytes)) == b"x" * 1000
+    assert open_archive.call_count == openings
+    with pytest.raises(gunzip.DamagedArchive):
+        next(gunzip.verified(lambda: io.BytesIO(packed + packed[:-1]), held_bytes))
+
+
 def test_a_storage_failure_is_not_taken_for_damage():
     class Unreachable(io.RawIOBase):
         def read(self, size=-1):

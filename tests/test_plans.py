@@ -5,7 +5,7 @@ import re
 import pytest
 
 from pagesift.queries import cleaning, exact_copies, near_copies, published, warehouse
-from tests.support import plan_of, session_settings
+from tests.support import plan_of, plans_of_stored, session_settings
 
 
 @pytest.fixture(autouse=True)
@@ -54,4 +54,7 @@ def test_tokens_are_computed_once(spark, sample_dir):
     ],
 )
 def test_nothing_goes_through_one_task_or_a_cross_join(spark, sample_dir, as_if_large, query):
-    assert not re.search("SinglePartition|Cartesian|NestedLoop|BatchEvalPython", plan_of(query(spark, sample_dir)))
+    with plans_of_stored() as plans:
+        plans.append(plan_of(query(spark, sample_dir)))
+    assert not re.search("SinglePartition|Cartesian|NestedLoop|BatchEvalPython", "\n".join(plans))
+    assert "FileScan parquet" in plans[0]

@@ -101,6 +101,32 @@ def test_final_docs_from_archives(spark, data_dir):
     assert_rows(transform.wet_to_final_docs(spark, data_dir), expected)
 
 
+def test_final_docs_from_json_lines(spark, data_dir):
+    pages = [
+        doc | {"crawl_id": "given", "text_len": len(doc["text"] or "") if doc["text_len"] is None else doc["text_len"]}
+        for doc in rows_of(extract.read_jsonl_docs(spark, data_dir))
+    ]
+    final = transform.jsonl_to_final_docs(spark, data_dir, "given")
+    assert_rows(final.drop("minhash_signature_json"), brute_force.final_docs(pages))
+    assert final.count() and all(spark.read.parquet(file).columns == final.columns for file in final.inputFiles())
+
+
+def test_outcomes_of_an_archive_tree(spark, data_dir):
+    offered = {(file["crawl_id"], file["source_file"]): file for file in table_rows(data_dir, "wet_files")}
+    in_tree = {}
+    for line in table_rows(data_dir, "wet_manifest"):
+        parts = line["wet_path"].lstrip("/").split("/")
+        if len(parts) > 2 and parts[0] == "crawl-data" and (file := offered.get((line["crawl_id"], parts[-1]))):
+            in_tree[parts[1], parts[-1]] = file | {"crawl_id": parts[1]}
+    docs = brute_force.archive_docs(in_tree.values())
+    unmatched = {"outcome": "kept", "match_doc_id": None, "jaccard_similarity": None}
+    expected = [doc | unmatched for doc in brute_force.final_docs(docs)]
+    for row in brute_force.audit(docs):
+        own = {name: row[f"{name}_b"] for name in ("doc_id", "source_file", "url")}
+        expected.append(row | own | {"outcome": "near_copy", "match_doc_id": row["doc_id_a"]})
+    assert_rows(transform.archive_tree_to_warehouse(spark, data_dir), expected)
+
+
 def test_monthly_run_takes_only_listed_archives(spark, data_dir):
     listed = brute_force.listed(table_rows(data_dir, "wet_manifest"), table_rows(data_dir, "wet_files"))
     assert_rows(transform.monthly_crawl_run(spark, data_dir), brute_force.final_docs(brute_force.archive_docs(listed)))

@@ -3,6 +3,7 @@
 import os
 import random
 from collections import Counter
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -10,15 +11,18 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from pagesift import Similarity, schemas
+from pagesift.operators.cleaning import clean_docs
+from pagesift.operators.exact_copies import with_digest
 from pagesift.plans.incremental import KeptDocs
 from pagesift.settings import MINHASH_SIMILARITY
 from pagesift.sinks.raw_folder import RawFolder
 from pagesift.sources.tables import stream_parquet
+from pagesift.storage.scratch import shared_folder
 from pagesift.streaming.dashboard import LiveCounts
 from pagesift.streaming.deduplicate import FirstCopies, follow_kept_docs
 from pagesift.streaming.extract import ExtractedDocs
 from tests import brute_force, made_up
-from tests.support import assert_rows, frame_of
+from tests.support import assert_rows, frame_of, plan_of, session_settings
 
 
 def arrivals(inbox, table, rows, files):
@@ -85,6 +89,24 @@ def test_each_text_passes_once(spark, tmp_path):
     assert all(row.asDict().items() <= clean[row.line_id].items() for row in firsts.read().collect())
 
 
+def test_many_batches_leave_few_files_and_read_only_the_keys_of_their_crawls(spark, tmp_path):
+    firsts = FirstCopies(spark, tmp_path / "firsts")
+    pages = made_up.numbered([made_up.page(made_up.words(f"page{at % 150}")) for at in range(170)])
+    *_, (_, arrived) = arrivals(tmp_path / "inbox", "crawl_docs", pages, files=17)
+    scratch = Path(shared_folder(spark).removeprefix("file:"))
+    stored_before = set(scratch.rglob("rdd-*"))
+
+    firsts.follow(stream_parquet(spark, tmp_path / "inbox", schemas.PARSED_DOCS, batch_bytes=1)).awaitTermination()
+    assert_rows(firsts.read().select("crawl_id", "text_norm"), brute_force.survivors(arrived))
+    assert len(firsts.table.read().inputFiles()) <= 7
+    assert set(scratch.rglob("rdd-*")) <= stored_before
+
+    batch = with_digest(clean_docs(frame_of(spark, "crawl_docs", pages[:1])))
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = plan_of(firsts._new_among(batch))
+    assert "EqualTo(crawl_id,spring)" in plan and "ReadSchema: struct<crawl_id:string,digest:binary>" in plan
+
+
 def test_no_batch_is_counted_twice(spark, tmp_path):
     counts = LiveCounts(spark, tmp_path / "counts", compact_after=2)
 

@@ -2,12 +2,13 @@
 
 import gzip
 import json
+import re
 from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
-from pagesift import SearchLimits, TrialCaps, cli, schemas
+from pagesift import SearchLimits, Similarity, TrialCaps, cli, schemas
 from pagesift.plans import audit, monthly, quality
 from pagesift.plans.load import load_crawls
 from pagesift.plans.transform import Transform, transform_archives, transform_json_lines
@@ -16,7 +17,7 @@ from pagesift.sinks.crawl_outputs import CrawlOutputs
 from pagesift.sinks.raw_folder import RawFolder
 from pagesift.sinks.warehouse import WarehouseTable
 from tests import brute_force, made_up
-from tests.support import assert_rows, files_under, frame_of, rows_of
+from tests.support import assert_rows, files_under, frame_of, plans_of_stored
 
 FILES = made_up.odd_archives()
 SPRING = [file for file in FILES if file["crawl_id"] == "spring"]
@@ -25,7 +26,7 @@ SPRING = [file for file in FILES if file["crawl_id"] == "spring"]
 def test_the_outputs_agree_with_each_other_and_a_rerun_replaces_one_crawl(spark, tmp_path):
     raw, outputs = RawFolder(spark, tmp_path), CrawlOutputs(spark, tmp_path)
     raw.land(frame_of(spark, "wet_files", FILES))
-    report = {row.crawl_id: row for row in transform_archives(raw, outputs, raw.crawl_ids())}
+    report = {row.crawl_id: row for row in transform_archives(raw.archives(), outputs, raw.crawl_ids())}
 
     docs = brute_force.archive_docs(SPRING)
     survivors, final = len(brute_force.survivors(docs)), len(brute_force.final_docs(docs))
@@ -40,7 +41,7 @@ def test_the_outputs_agree_with_each_other_and_a_rerun_replaces_one_crawl(spark,
         assert (row.removed_but_kept, row.several_matches, row.match_unknown) == (0, 0, 0)
 
     before = files_under(tmp_path / "dedup_outputs/spring")
-    transform_archives(raw, outputs, [made_up.ODD_CRAWL])
+    transform_archives(raw.archives([made_up.ODD_CRAWL]), outputs, [made_up.ODD_CRAWL])
     assert files_under(tmp_path / "dedup_outputs/spring") == before
     expected = brute_force.final_docs(brute_force.archive_docs(FILES))
     assert_rows(outputs.final_docs().drop("minhash_signature_json"), expected)
@@ -56,17 +57,66 @@ def test_each_cap_of_a_trial_applies(spark):
     trial = Transform.trial(frame_of(spark, "crawl_docs", pages), TrialCaps(3, 7, 17))
     assert_rows(trial.final_docs().drop("minhash_signature_json"), expected)
     assert trial.duplicate_audit().count() == 17 - len(expected) > 0
+    assert trial.stage_counts().first()[-3:] == (24, 15, len(brute_force.survivors(sample)) - 17)
 
 
-def test_the_audit_of_a_crowded_family_does_not_depend_on_line_ids(spark):
+def test_one_cap_does_not_switch_on_the_others(spark, tmp_path, capsys):
+    def archive(name):
+        return made_up.archive(name, b"".join(made_up.record(made_up.words(f"{name}x{at}")) for at in range(1100)))
+
+    RawFolder(spark, tmp_path).land(frame_of(spark, "wet_files", map(archive, "abc")))
+    cli.main(["transform", "--root", str(tmp_path), "--crawl", "spring", "--max-files", "2"])
+    assert CrawlOutputs(spark, tmp_path).final_docs().count() == 2200
+    assert "'final_rows': 2200, 'files_over_max_files': 1}" in capsys.readouterr().out
+
+    def caps(*flags):
+        return cli._caps(cli._parser().parse_args(["transform", "--root", "r", "--crawl", "c", *flags]))
+
+    assert caps() == TrialCaps(None, None, None)
+    assert caps("--trial", "--max-files", "5") == TrialCaps(5, 300, 2000)
+
+
+@pytest.mark.parametrize(
+    ("similarity", "crawls"),
+    [(MINHASH_SIMILARITY, ["one"]), (MINHASH_SIMILARITY, ["one", "other"]), (Similarity(), ["one", "other"])],
+    ids=["alone", "beside another crawl", "no pair missed"],
+)
+def test_the_written_audit_of_a_crowded_family_names_the_best_matches(spark, tmp_path, similarity, crawls):
     pages = made_up.numbered([made_up.page(text) for text in made_up.variants("crowd", 120)])
-    similarity = replace(MINHASH_SIMILARITY, limits=SearchLimits(group_docs=16, tile_docs=32))
-    one, other = (
-        Transform(frame_of(spark, "crawl_docs", rows), similarity=similarity).duplicate_audit()
-        for rows in (pages, [page | {"line_id": -page["line_id"]} for page in pages])
-    )
-    assert_rows(one, rows_of(other))
-    assert one.count() == len(pages) - len(brute_force.final_docs(pages))
+    records = [made_up.record(page["text"], page["url"]) for page in pages]
+    files = [made_up.archive(f"{crawl}{at}", *records[at::3], crawl_id=crawl) for crawl in crawls for at in range(3)]
+    inputs = frame_of(spark, "wet_manifest", made_up.manifest_of(files)), frame_of(spark, "wet_files", files)
+    tiny_tasks = replace(similarity, limits=SearchLimits(group_docs=16, tile_docs=32))
+    monthly.run_monthly(*inputs, str(tmp_path), WarehouseTable(spark, tmp_path / "table"), similarity=tiny_tasks)
+    assert_rows(CrawlOutputs(spark, tmp_path).duplicate_audit(), brute_force.audit(brute_force.archive_docs(files)))
+
+
+def test_no_text_is_shuffled_before_the_survivors_are_known(spark, as_if_large):
+    with plans_of_stored() as plans:
+        assert Transform(frame_of(spark, "crawl_docs", made_up.odd_pages())).survivors.rows
+    numbering, *_, fetching = plans
+    assert "partial_min" in numbering and not re.search(r"min\(struct\([^)]*text", numbering)
+    assert fetching.index("regexp_replace") < fetching.index("SortMergeJoin")
+
+
+def test_nested_archives_are_transformed_in_place_and_loaded_from_a_prefix(spark, tmp_path):
+    for folder, file in zip(["segments/1/wet", "segments/2/wet", ""], [*SPRING[:2], SPRING[0]]):
+        (tmp_path / "tree" / folder).mkdir(parents=True, exist_ok=True)
+        (tmp_path / "tree" / folder / file["source_file"]).write_bytes(file["file_bytes"])
+    before, crawl = files_under(tmp_path / "tree"), ["--root", f"{tmp_path}/lake", "--crawl", "spring"]
+    with pytest.raises(SystemExit, match="There is no"):
+        cli.main(["transform", *crawl, "--input", f"{tmp_path}/elsewhere"])
+
+    cli.main(["transform", *crawl, "--input", f"{tmp_path}/tree", "--output-prefix", "clean/v2"])
+    final_docs = f"{tmp_path}/lake/clean/v2/spring/final_docs"
+    cli.main(["load", "--table", f"{tmp_path}/table", "--from", final_docs, f"{final_docs}/crawl_date=2025-03-20"])
+    loaded = WarehouseTable(spark, tmp_path / "table").read().drop("minhash_signature_json")
+    assert_rows(loaded, brute_force.final_docs(brute_force.archive_docs(SPRING[:2])))
+    assert files_under(tmp_path / "tree") == before
+
+    single = f"{tmp_path}/tree/segments/2/wet/{SPRING[1]['source_file']}"
+    cli.main(["extract", *crawl, "--input", single, "--docs-per-file", "3", "--output", f"{tmp_path}/sample"])
+    assert spark.read.json(f"{tmp_path}/sample").count() == 3
 
 
 def test_far_dates_and_narrow_integers_reach_the_warehouse(spark, tmp_path):
@@ -90,8 +140,8 @@ def test_json_lines_of_both_layouts_can_be_transformed(spark, tmp_path):
     outputs = CrawlOutputs(spark, tmp_path)
     transform_json_lines(f"{tmp_path}/docs.jsonl", outputs, "spring")
     assert sorted(outputs.final_docs().select("doc_id", "source_file", "domain", "text_len").collect()) == [
-        (0, made_up.FILE, "a.test", len(one)),
-        (1, "docs.jsonl", "c.test", len(other)),
+        (0, None, "b.test", len(one)),
+        (1, None, "c.test", len(other)),
     ]
     assert spark.read.parquet(outputs.path("spring", "invalid_lines")).first().json_line == "not json"
 
@@ -136,13 +186,15 @@ def test_the_command_line_from_a_mirror_to_the_dashboard(spark, tmp_path, capsys
     cli.main(["ingest", *crawl, *source, "--sample-size", "1"])
     cli.main(["resume", *crawl, *source])
     cli.main(["extract", *crawl, "--output", f"{tmp_path}/extracted"])
-    cli.main(["transform", *crawl, "--miss-no-pair"])
+    cli.main(["transform", *crawl, "--miss-no-pair", "--reports"])
+    cli.main(["report", *crawl])
     cli.main(["validate", *crawl])
     cli.main(["load", *crawl, *table])
     cli.main(["dashboard", *table, "--top", "1"])
     printed = capsys.readouterr().out
     assert f"holds {len(brute_force.final_docs(brute_force.archive_docs(SPRING[:2])))} rows" in printed
     assert "unique_domains" in printed and "2025-03-20" in printed
+    assert all(name in printed for name in ("closest_pairs", "kept_docs", "listing_docs"))
 
     with pytest.raises(SystemExit, match="bad_norm_length"):
         cli.main(["validate", *crawl, "--min-chars", "3000"])
