@@ -6,6 +6,7 @@ import hashlib
 import io
 import re
 import uuid
+from collections.abc import Iterable
 from typing import BinaryIO
 
 from pyarrow import fs
@@ -39,7 +40,12 @@ def open_content(file: dict) -> BinaryIO:
 
 
 def write_whole(files: fs.FileSystem, path: str, content: BinaryIO) -> tuple[int, str]:
-    """Copy `content` to `path` and return its size and MD5.
+    """Like `write_chunks`, for a stream."""
+    return write_chunks(files, path, iter(lambda: content.read(_COPY_BYTES), b""))
+
+
+def write_chunks(files: fs.FileSystem, path: str, chunks: Iterable[bytes]) -> tuple[int, str]:
+    """Write `chunks` to `path` and return their size and MD5.
 
     The file takes its name only when it is complete, so a lost, repeated or speculative task does no harm.
     """
@@ -50,7 +56,7 @@ def write_whole(files: fs.FileSystem, path: str, content: BinaryIO) -> tuple[int
     sink = files.open_output_stream(draft, compression=None)
     try:
         with sink:
-            while chunk := content.read(_COPY_BYTES):
+            for chunk in chunks:
                 sink.write(chunk)
                 checksum.update(chunk)
                 size += len(chunk)
