@@ -39,7 +39,7 @@ class GramCounts:
     def packed(self, shard_bits: int) -> Iterator[tuple[int, bytes]]:
         """One block per shard. Bytes of equal significance stand together, which is what makes it compress."""
         columns = [*self.words, *self.counts]
-        sizes = bytes([len(columns), *(column.itemsize for column in columns)])
+        sizes = bytes([len(self.words), len(columns), *(column.itemsize for column in columns)])
         planes = np.concatenate([column.view(np.uint8).reshape(-1, column.itemsize).T for column in columns])
         planes, codec = np.ascontiguousarray(planes), pa.Codec("zstd", 1)
         for shard, part in shard_slices(self.hashes, shard_bits):
@@ -65,9 +65,14 @@ class GramCounts:
         return add_up()
 
 
+def order_of(block: bytes) -> int:
+    """The number of words in a packed block's n-grams."""
+    return block[4]
+
+
 def _unpacked(block: bytes, width: int) -> list[np.ndarray]:
-    rows, sizes = int.from_bytes(block[:4]), list(block[5 : 5 + block[4]])
-    content = pa.decompress(block[5 + len(sizes) :], rows * sum(sizes), "zstd")
+    rows, sizes = int.from_bytes(block[:4]), list(block[6 : 6 + block[5]])
+    content = pa.decompress(block[6 + len(sizes) :], rows * sum(sizes), "zstd")
     planes = iter(np.frombuffer(content, np.uint8).reshape(-1, rows))
     columns = [np.column_stack([next(planes) for _ in range(size)]).view(f"u{size}").ravel() for size in sizes]
     return columns + [np.zeros(rows, np.uint8)] * (width - len(columns))

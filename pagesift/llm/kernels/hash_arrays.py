@@ -1,28 +1,27 @@
 """A read-only map from 64-bit hashes to rows of counts, as sorted hash arrays that workers map into memory.
 
-The leading bits of a hash choose its file (the shard) and then a slot of about six entries. Sorting implies those
-bits, so only the bits after them are stored. Each distinct row of counts is stored once. An entry thus takes about
-six bytes, and with 32 stored bits an absent hash is mistaken for a present one about once in a billion times.
+The leading bits of a hash choose its shard and then a slot of about six entries. Sorting implies those bits, so only
+the bits after them are stored. Each distinct row of counts is stored once per shard. An entry thus takes about six
+bytes, and with 32 stored bits an absent hash is mistaken for a present one about once in a billion times.
+
+A file holds the arrays of one or more consecutive shards, followed by one `_LAYOUT` record for each.
 """
 
 from __future__ import annotations
 
-import io
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
-from hashlib import sha256
-from pathlib import Path
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyarrow import fs
-from pyspark import SparkFiles
 
-from pagesift.llm.kernels.arrays import mix, run_starts
-from pagesift.storage.task_files import locate, write_whole
+from pagesift.llm.kernels.arrays import bounds_of, mix, run_starts
+from pagesift.storage.task_files import locate, write_chunks
 
-_MAX_MAPPED_SHARDS = 4096
+_SECTIONS = ("slot_starts", "tails", "codes", "rows")
+_LAYOUT = np.dtype([(name, "<i8") for name in (*_SECTIONS, "slot_bits", "code_bytes")])
+_MAX_UNMAPPED_BYTES = 256 << 20
 
 
 def narrowed(values: np.ndarray) -> np.ndarray:
@@ -38,89 +37,115 @@ def row_hashes(columns: Sequence[np.ndarray]) -> np.ndarray:
     return hashes
 
 
+def _leading_bits(hashes: np.ndarray, bits: int) -> np.ndarray:
+    return (hashes >> 1 >> (63 - bits)).view(np.int64)
+
+
 def shard_slices(sorted_hashes: np.ndarray, shard_bits: int) -> Iterator[tuple[int, slice]]:
     """Each shard that has some of the hashes, and where these lie."""
-    shards = sorted_hashes >> 1 >> (63 - shard_bits)
+    shards = _leading_bits(sorted_hashes, shard_bits)
     starts = run_starts(shards).tolist()
     return zip(shards[starts].tolist(), map(slice, starts, [*starts[1:], len(shards)]))
 
 
 @dataclass(frozen=True)
 class HashArrays:
-    """The files under `folder`, each entry with `width` counts. Every one of the 2 ** shard_bits must be written."""
+    """2 ** shard_bits shards in 2 ** file_bits files under `folder`. Each entry has `width` counts.
+
+    Files are mapped where they lie, so all workers of a machine share one copy in its page cache. That needs a
+    mounted folder. From any other store a table is read into memory, which is refused above 256 MB.
+    """
 
     folder: str
     shard_bits: int
+    file_bits: int
     width: int
     stored_bits: int = 32
-    _mapped: dict[int, list[np.ndarray]] = field(default_factory=dict, init=False, repr=False, compare=False)
+    _mapped: dict[int, np.ndarray] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def write(self, shard: int, hashes: np.ndarray, counts: Sequence[np.ndarray]) -> None:
-        """Store one shard's sorted, distinct hashes. A repeated task writes the same file, whole or not at all."""
+        """Store a shard's sorted, distinct hashes as a file. A repeated task writes the same, whole or not at all."""
         slot_bits = max(len(hashes).bit_length() - 3, 1)
         slots, tails = self._split(hashes, slot_bits)
         codes, distinct = pd.factorize(row_hashes(counts))
         examples = np.zeros(len(distinct), np.int64)
         examples[codes] = np.arange(len(codes))
-        arrays = {
-            "slot_starts": narrowed(np.searchsorted(slots, np.arange((1 << slot_bits) + 1))),
-            "tails": tails,
-            "codes": narrowed(codes),
-            "rows": np.column_stack([column[examples].astype(np.int64) for column in counts]).ravel(),
-        }
-        batch = pa.record_batch({name: pa.ListArray.from_arrays([0, len(flat)], flat) for name, flat in arrays.items()})
-        content = io.BytesIO()
-        with pa.ipc.new_file(content, batch.schema) as writer:
-            writer.write_batch(batch)
-        content.seek(0)
-        write_whole(*locate(self._uri(shard)), content)
-
-    def entry_numbers(self, shard: int, places: np.ndarray) -> np.ndarray:
-        """Small, distinct, positive numbers for the entries at these places of a shard."""
-        return (places << self.shard_bits) + shard + 1
+        rows = np.column_stack([column[examples].astype("<i8") for column in counts])
+        arrays = [np.searchsorted(slots, np.arange((1 << slot_bits) + 1)).astype("<u4"), tails, narrowed(codes), rows]
+
+        sections = [array.tobytes() + bytes(-array.nbytes % 8) for array in arrays]
+        layout = (*bounds_of([*map(len, sections)])[:-1], slot_bits, arrays[2].itemsize)
+        write_chunks(*self._locate(shard), [*sections, np.array([layout], _LAYOUT).tobytes()])
+
+    def gather(self, file: int, shards: HashArrays) -> None:
+        """Write one of this table's files from the same table with a file per shard, one shard at a time."""
+        per_file = 1 << (self.shard_bits - self.file_bits)
+
+        def chunks() -> Iterator[bytes]:
+            layouts, written = np.zeros(per_file, _LAYOUT), 0
+            for number in range(per_file):
+                content = shards._read(file * per_file + number)
+                layouts[number] = np.frombuffer(content[-_LAYOUT.itemsize :], _LAYOUT)[0]
+                for name in _SECTIONS:
+                    layouts[name][number] += written
+                written += len(content)
+                yield content
+            yield layouts.tobytes()
+
+        write_chunks(*self._locate(file), chunks())
+
+    def entry_numbers(self, shards: np.ndarray | int, places: np.ndarray) -> np.ndarray:
+        """Small, distinct, positive numbers for the entries at these places of their shards."""
+        return (places << self.shard_bits) + shards + 1
 
     def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The entry number and the row of counts of each of the sorted hashes; all 0 for an absent one."""
         numbers, counts = np.zeros(len(hashes), np.int64), np.zeros((len(hashes), self.width), np.int64)
-        for shard, part in shard_slices(hashes, self.shard_bits):
-            slot_starts, tails, codes, rows = self._arrays(shard)
-            if not len(tails):
-                continue
-            slots, sought = self._split(hashes[part], len(slot_starts).bit_length() - 1)
-            place, end = slot_starts[slots].astype(np.int64), slot_starts[slots + 1].astype(np.int64)
-            for bit in reversed(range(int((end - place).max()).bit_length())):
-                probe = place + (1 << bit)
-                place += ((probe < end) & (tails.take(probe, mode="clip") <= sought)) * (1 << bit)
-            found = np.flatnonzero((place < end) & (tails.take(place, mode="clip") == sought))
-            numbers[part][found] = self.entry_numbers(shard, place[found])
-            counts[part][found] = rows.reshape(-1, self.width).take(codes[place[found]], axis=0)
+        for file, part in shard_slices(hashes, self.file_bits):
+            found, *entries = self._search(self._content(file), hashes[part])
+            numbers[part][found], counts[part][found] = entries
         return numbers, counts
 
-    def _split(self, hashes: np.ndarray, slot_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    def _search(self, content: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Bisect the slots of all hashes at once. Gives the positions of those found, their numbers and counts."""
+        per_file, shards = 1 << (self.shard_bits - self.file_bits), _leading_bits(hashes, self.shard_bits)
+        layout = content[-per_file * _LAYOUT.itemsize :].view(_LAYOUT).take(shards & (per_file - 1))
+        words, tails = content.view("<u4"), content.view(f"<u{self.stored_bits // 8}")
+
+        slots, sought = self._split(hashes, layout["slot_bits"].astype(np.uint64))
+        slots, first = slots + (layout["slot_starts"] >> 2), layout["tails"] // tails.itemsize
+        place, end = first + words[slots], first + words[slots + 1]
+        for bit in reversed(range(int((end - place).max()).bit_length())):
+            probe = place + (1 << bit)
+            place += ((probe < end) & (tails.take(probe, mode="clip") <= sought)) * (1 << bit)
+        found = np.flatnonzero((place < end) & (tails[place] == sought))
+
+        places, layout = (place - first)[found], layout.take(found)
+        code_at = layout["codes"] + places * layout["code_bytes"]
+        codes = (words[code_at >> 2] >> 8 * (code_at & 3)) & ((1 << 8 * layout["code_bytes"]) - 1)
+        cells = ((layout["rows"] >> 3) + codes * self.width)[:, None] + np.arange(self.width)
+        return found, self.entry_numbers(shards[found], places), content.view("<i8").take(cells)
+
+    def _split(self, hashes: np.ndarray, slot_bits: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
         rest = hashes << self.shard_bits
         tails = (rest << slot_bits) >> (64 - self.stored_bits)
-        return (rest >> (64 - slot_bits)).view(np.int64), tails.astype(f"uint{self.stored_bits}")
-
-    def _uri(self, shard: int) -> str:
-        return f"{self.folder}/shard-{shard:06}.arrow"
-
-    def _arrays(self, shard: int) -> list[np.ndarray]:
-        if shard not in self._mapped:
-            if len(self._mapped) >= _MAX_MAPPED_SHARDS:
-                self._mapped.popitem()
-            with pa.memory_map(_mappable_path(self._uri(shard))) as mapped:
-                batch = pa.ipc.open_file(mapped).get_batch(0)
-            self._mapped[shard] = [column.values.to_numpy() for column in batch.columns]
-        return self._mapped[shard]
-
-
-def _mappable_path(uri: str) -> str:
-    """A mounted file is mapped where it lies. Others are fetched into Spark's own file cache, once per executor."""
-    files, path = locate(uri)
-    if isinstance(files, fs.LocalFileSystem):
-        return path
-    copy = Path(SparkFiles.getRootDirectory(), "hash-arrays", sha256(uri.encode()).hexdigest()).absolute()
-    if not copy.exists():
+        return (rest >> (64 - slot_bits)).view(np.int64), tails.astype(f"<u{self.stored_bits // 8}")
+
+    def _locate(self, file: int) -> tuple[fs.FileSystem, str]:
+        return locate(f"{self.folder}/{file:06}.hashes")
+
+    def _read(self, file: int) -> bytes:
+        files, path = self._locate(file)
         with files.open_input_stream(path, compression=None) as content:
-            write_whole(fs.LocalFileSystem(), str(copy), content)
-    return str(copy)
+            return content.read()
+
+    def _content(self, file: int) -> np.ndarray:
+        if file not in self._mapped:
+            files, path = self._locate(file)
+            if isinstance(files, fs.LocalFileSystem):
+                self._mapped[file] = np.asarray(np.memmap(path, np.uint8, "r"))
+            elif files.get_file_info(path).size << self.file_bits <= _MAX_UNMAPPED_BYTES:
+                self._mapped[file] = np.frombuffer(self._read(file), np.uint8)
+            else:
+                raise OSError(f"{self.folder} is too large for a worker's memory; put it in a mounted folder")
+        return self._mapped[file]

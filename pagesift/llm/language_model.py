@@ -13,8 +13,9 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Iterator
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -25,12 +26,12 @@ from pyspark.sql import functions as F
 
 from pagesift.llm.frames import Carried, by_chunks, chunk_slices
 from pagesift.llm.kernels.arrays import as_struct, ranges, reduce_rows
-from pagesift.llm.kernels.gram_counts import GramCounts
+from pagesift.llm.kernels.gram_counts import GramCounts, order_of
 from pagesift.llm.kernels.hash_arrays import HashArrays, narrowed, row_hashes
 from pagesift.llm.kernels.words import LOWER_CASE, split_words
 from pagesift.settings import InvalidSetting
 from pagesift.storage.folders import Folder
-from pagesift.storage.scratch import session_folder, store
+from pagesift.storage.scratch import session_folder, staging_folder, store
 
 BASE_SMOOTHING = 0.1
 FALLBACK_DISCOUNTS = [0.5, 1.0, 1.5]
@@ -41,6 +42,8 @@ _BLOCKS = pa.schema({"shard": pa.int32(), "block": pa.binary(), "tally": pa.list
 _BLOCKS_DDL = "shard int, block binary, tally array<long>"
 # A tally holds how many entries have a count of 1, 2, 3, 4 and more, and then the sum of all counts.
 _TALLY_LENGTH = 6
+# The plain count and the five corrections that the next higher order hands down.
+_CORRECTED_COUNTS = 6
 
 
 @dataclass(frozen=True)
@@ -53,6 +56,7 @@ class KneserNeyModel:
 
     folder: str
     shard_bits: list[int]
+    fan_out_bits: int
     discounts: list[list[float]]
     unigram_tally: list[int]
     vocabulary_size: int
@@ -74,7 +78,7 @@ class KneserNeyModel:
         A null or empty text is the end token alone. Every row is scored on its own, so repeated rows stay. Other
         columns pass through, unless an output has their name.
         """
-        vocabulary, *tables = _tables(self.folder, self.shard_bits)
+        vocabulary, *tables = _tables(self.folder, self.shard_bits, self.fan_out_bits)
         compute = partial(self._score_chunk, vocabulary, tables)
         measures = "n_tokens long, n_known long, base_score double, score double"
         carried = Carried(docs, text=text_column)
@@ -115,18 +119,25 @@ class KneserNeyModel:
 
 
 def train_kneser_ney(
-    docs: DataFrame, order: int = 3, text_column: str = "text", folder: str | None = None, shard_grams: int = 1 << 20
+    docs: DataFrame,
+    order: int = 3,
+    text_column: str = "text",
+    folder: str | None = None,
+    shard_grams: int = 1 << 20,
+    fan_out_bits: int = 8,
 ) -> KneserNeyModel:
     """Count all n-grams of all texts, which are split at ASCII white space with A-Z in lower case.
 
-    folder: an empty or missing place that all executors share. By default the model lasts as long as the session.
-    shard_grams: about the most n-grams that one task merges and one file holds.
+    folder: an empty or missing place that all executors mount. By default the model lasts as long as the session.
+    shard_grams: about the most n-grams that one task merges.
+    fan_out_bits: a task cuts its counts into at most 2 ** fan_out_bits blocks, and a table has no more files than
+        that, so work stays in large batches at any size. More shards are reached by shuffling again.
 
     A null text is empty, and repeated rows count as often as they occur. An order whose counts are too few to
     estimate discounts gets FALLBACK_DISCOUNTS. Without any row, every token is unknown and has probability 1.
     """
-    if order < 1:
-        raise InvalidSetting(f"order must be at least 1, got {order}")
+    if min(order, shard_grams, fan_out_bits) < 1:
+        raise InvalidSetting("order, shard_grams and fan_out_bits must be at least 1")
     spark = docs.sparkSession
     place = Folder(spark, folder or session_folder(spark, "language-model"))
     if place.names():
@@ -136,21 +147,21 @@ def train_kneser_ney(
     # Distinct words are far fewer than the rows for which the session's shuffle width is chosen.
     tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")) // 4)
     word_bits = (tasks - 1).bit_length()
-    vocabulary = _tables(place.uri, [word_bits])[0]
-    unigrams, word_tally = _reduce(_count(texts, _count_words, word_bits), word_bits, partial(_store_words, vocabulary))
+    vocabulary = _tables(place.uri, [word_bits], fan_out_bits)[0]
+    word_blocks = _count(texts, _count_words, vocabulary)
+    unigrams, word_tally = _build(vocabulary, word_blocks, partial(_store_words, vocabulary.file_bits))
     train_tokens = word_tally[-1]
 
     shard_bits = [word_bits] + [max(word_bits, (train_tokens // shard_grams).bit_length())] * (order - 1)
-    tables, corrections, tallies = _tables(place.uri, shard_bits), None, []
+    tables, corrections, tallies = _tables(place.uri, shard_bits, fan_out_bits), None, []
     for length in range(order, 0, -1):
-        bits = tables[length].shard_bits
-        blocks = unigrams if length == 1 else _count(texts, partial(_count_grams, vocabulary, length), bits)
+        blocks = unigrams if length == 1 else _count(texts, partial(_count_grams, vocabulary, length), tables[length])
         blocks = blocks if corrections is None else blocks.union(corrections)
-        corrections, tally = _reduce(blocks, bits, partial(_store_grams, tables, length))
+        corrections, tally = _build(tables[length], blocks, partial(_store_grams, tables, length))
         tallies.insert(0, tally)
 
-    discounts = [_discounts(*tally[:4]) for tally in tallies]
-    model = KneserNeyModel(place.uri, shard_bits, discounts, tallies[0], sum(word_tally[:-1]), train_tokens)
+    discounts, known_words = [_discounts(*tally[:4]) for tally in tallies], sum(word_tally[:-1])
+    model = KneserNeyModel(place.uri, shard_bits, fan_out_bits, discounts, tallies[0], known_words, train_tokens)
     place.publish_text(_DESCRIPTION, json.dumps(asdict(model)))
     return model
 
@@ -164,44 +175,67 @@ def _discounts(*times_seen: int) -> list[float]:
     return found if min(found) > 0 else FALLBACK_DISCOUNTS
 
 
-def _tables(folder: str, shard_bits: list[int]) -> list[HashArrays]:
+def _tables(folder: str, shard_bits: list[int], fan_out_bits: int) -> list[HashArrays]:
     """The vocabulary, with whole hashes and plain counts, and then one table per order.
 
     An n-gram's row holds its Kneser-Ney count. Below the highest order, it goes on to describe the n-gram as a
     context: the sum of its followers' counts, and how many of these are 1, 2 and more.
     """
-    grams = (
-        HashArrays(f"{folder}/order-{order}", bits, 1 if order == len(shard_bits) else 5)
+    grams = [
+        HashArrays(f"{folder}/order-{order}", bits, min(bits, fan_out_bits), 1 if order == len(shard_bits) else 5)
         for order, bits in enumerate(shard_bits, 1)
-    )
-    return [HashArrays(f"{folder}/words", shard_bits[0], 1, stored_bits=64), *grams]
+    ]
+    return [replace(grams[0], folder=f"{folder}/words", width=1, stored_bits=64), *grams]
 
 
-def _count(texts: DataFrame, count: Callable[[pa.Array], GramCounts], shard_bits: int) -> DataFrame:
-    """Count each chunk of texts, and pack the counts into one block per shard."""
+def _count(texts: DataFrame, count: Callable[[pa.Array], GramCounts], table: HashArrays) -> DataFrame:
+    """Count each chunk of texts, and pack the counts into one block per file of `table`."""
 
     def count_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in chunk_slices(batch["text"], _CHUNK_BYTES):
-                yield _as_blocks(count(batch["text"][rows]), shard_bits)
+                yield _as_blocks(count(batch["text"][rows]), table.file_bits)
 
     return texts.mapInArrow(count_chunks, _BLOCKS_DDL)
 
 
-def _reduce(
-    blocks: DataFrame, shard_bits: int, finish: Callable[[int, Iterator[bytes]], Iterator[pa.RecordBatch]]
-) -> tuple[DataFrame, list[int]]:
-    """`finish` each shard in a task of its own. Gives the blocks that these hand on, and the sum of their tallies."""
+def _build(table: HashArrays, blocks: DataFrame, finish: Callable) -> tuple[DataFrame, list[int]]:
+    """Let `finish` write each shard in a task of its own. Gives the blocks that these hand on, and their tally."""
+    spark, tasks = blocks.sparkSession, 1 << table.shard_bits
+    if table.file_bits == table.shard_bits:
+        return _reduce(blocks.repartitionById(tasks, "shard"), partial(finish, table))
 
+    for bits in range(table.file_bits, table.shard_bits, table.file_bits):
+        task = F.col("shard") * (tasks >> bits) + F.pmod(F.hash("block"), F.lit(tasks >> bits))
+        finer = partial(_cut_finer, min(bits + table.file_bits, table.shard_bits))
+        blocks = blocks.repartitionById(tasks, task).mapInArrow(finer, _BLOCKS_DDL)
+    with staging_folder(spark, table.folder) as staging:
+        shards = replace(table, folder=staging, file_bits=table.shard_bits)
+        results = _reduce(blocks.repartitionById(tasks, "shard"), partial(finish, shards))
+        files = spark.range(0, 1 << table.file_bits, numPartitions=1 << table.file_bits)
+        files.foreach(lambda file: table.gather(file.id, shards))
+    return results
+
+
+def _cut_finer(bits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    blocks = _blocks_of(batches)
+    if first := next(blocks, None):
+        yield _as_blocks(GramCounts.merged(chain([first], blocks), order_of(first), _CORRECTED_COUNTS), bits)
+
+
+def _reduce(by_shard: DataFrame, finish: Callable) -> tuple[DataFrame, list[int]]:
     def finish_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return finish(TaskContext.get().partitionId(), (block.as_py() for batch in batches for block in batch["block"]))
+        return finish(TaskContext.get().partitionId(), _blocks_of(batches))
 
-    by_shard = blocks.repartitionById(1 << shard_bits, "shard")
     results = store(by_shard.mapInArrow(finish_shard, _BLOCKS_DDL), release_shuffles=True).frame
     tally = results.agg(*(F.sum(F.get("tally", position)) for position in range(_TALLY_LENGTH))).first()
     return results.where(F.isnull("tally")), [count or 0 for count in tally]
 
 
+def _blocks_of(batches: Iterator[pa.RecordBatch]) -> Iterator[bytes]:
+    return (block.as_py() for batch in batches for block in batch["block"])
+
+
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The word hashes of each text between a begin and an end mark, and the bounds of the texts."""
     words = split_words(texts, LOWER_CASE)
@@ -232,29 +266,33 @@ def _count_grams(vocabulary: HashArrays, order: int, texts: pa.Array) -> GramCou
     return GramCounts.summed(_grams(_numbered(tokens, vocabulary)[0], bounds, order)[1])
 
 
-def _store_words(vocabulary: HashArrays, shard: int, blocks: Iterator[bytes]) -> Iterator[pa.RecordBatch]:
+def _store_words(
+    unigram_file_bits: int, vocabulary: HashArrays, shard: int, blocks: Iterator[bytes]
+) -> Iterator[pa.RecordBatch]:
     """Write a shard of the vocabulary, and hand its counts on to the unigram table under the words' numbers."""
     words = GramCounts.merged(blocks, order=1, width=1)
     vocabulary.write(shard, words.hashes, words.counts)
     numbers = vocabulary.entry_numbers(shard, np.arange(len(words.hashes)))
-    yield _as_blocks(GramCounts.summed([numbers], words.counts), vocabulary.shard_bits)
+    yield _as_blocks(GramCounts.summed([numbers], words.counts), unigram_file_bits)
     yield _as_tally(words.counts[0][words.words[0] != _BEGIN])
 
 
-def _store_grams(tables: list[HashArrays], order: int, shard: int, blocks: Iterator[bytes]) -> Iterator[pa.RecordBatch]:
+def _store_grams(
+    tables: list[HashArrays], order: int, target: HashArrays, shard: int, blocks: Iterator[bytes]
+) -> Iterator[pa.RecordBatch]:
     """Write a shard of one order from its plain counts and the corrections of `_corrections`."""
     highest = order == len(tables) - 1
-    grams = GramCounts.merged(blocks, order, width=1 if highest else 6)
+    grams = GramCounts.merged(blocks, order, width=1 if highest else _CORRECTED_COUNTS)
     plain = grams.counts[0]
     if highest:
         rows = [plain]
     else:
         repeats, follower_repeats, not_single, doubles, higher = grams.counts[1:]
         rows = [plain - repeats, plain - follower_repeats, plain - not_single, doubles, higher]
-    tables[order].write(shard, grams.hashes, rows)
+    target.write(shard, grams.hashes, rows)
 
     if order > 1:
-        yield _as_blocks(_corrections(grams.words, plain, rows[0]), tables[order - 1].shard_bits)
+        yield _as_blocks(_corrections(grams.words, plain, rows[0]), tables[order - 1].file_bits)
         yield _as_tally(rows[0])
     else:
         begin = _numbered(np.array([_BEGIN], np.uint64), tables[0])[0]

@@ -85,10 +85,12 @@ def test_the_textbook_model_is_a_distribution():
         assert sum(model.probability(context, word) for word in [*model.words, "unknown"]) == pytest.approx(1)
 
 
-@pytest.mark.parametrize(("order", "texts"), [(1, TRAINING), (3, TRAINING), (5, TRAINING), (3, [])])
-def test_scores_equal_the_textbook(spark, tmp_path, order, texts):
+@pytest.mark.parametrize(
+    ("order", "fan_out_bits", "texts"), [(1, 8, TRAINING), (3, 2, TRAINING), (5, 8, TRAINING), (3, 8, [])]
+)
+def test_scores_equal_the_textbook(spark, tmp_path, order, fan_out_bits, texts):
     training = corpus.frame(spark, corpus.numbered(texts))
-    trained = train_kneser_ney(training, order, folder=str(tmp_path), shard_grams=1000)
+    trained = train_kneser_ney(training, order, folder=str(tmp_path), shard_grams=500, fan_out_bits=fan_out_bits)
     textbook = Textbook(texts, order)
     assert (trained.train_tokens, trained.vocabulary_size) == (textbook.words.total(), len(textbook.words))
     assert np.allclose(trained.discounts, textbook.discounts)
@@ -109,7 +111,7 @@ def test_hash_arrays_find_exactly_what_was_written(tmp_path, entries):
     chance = np.random.default_rng(entries)
     hashes = np.unique(chance.integers(0, 2**64, 2 * entries + 10, np.uint64))
     counts = chance.integers(1, 300, len(hashes)) * (chance.permutation(len(hashes)) < entries)
-    table = hash_arrays.HashArrays(f"file:{tmp_path}", shard_bits=2, width=1)
+    table = hash_arrays.HashArrays(f"file:{tmp_path}", shard_bits=2, file_bits=2, width=1)
     for shard in range(4):
         chosen = (counts > 0) & (hashes >> 62 == shard)
         table.write(shard, hashes[chosen], [counts[chosen]])
@@ -118,12 +120,17 @@ def test_hash_arrays_find_exactly_what_was_written(tmp_path, entries):
     assert len(set(numbers) - {0}) == entries
     assert sum(file.stat().st_size for file in tmp_path.iterdir()) < 7 * entries + 20_000
 
+    gathered = hash_arrays.HashArrays(f"file:{tmp_path}/gathered", shard_bits=2, file_bits=0, width=1)
+    gathered.gather(0, table)
+    assert all(np.array_equal(*both) for both in zip(gathered.find(hashes), (numbers, found)))
 
-def test_shards_in_a_bucket_are_fetched_before_they_are_mapped(tmp_path, monkeypatch):
+
+def test_a_table_that_cannot_be_mapped_is_read_only_if_it_is_small(tmp_path, monkeypatch):
     bucket = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())
     monkeypatch.setattr(hash_arrays, "locate", lambda uri: (bucket, uri.removeprefix("s3://")))
-    monkeypatch.setattr(hash_arrays.SparkFiles, "getRootDirectory", lambda: str(tmp_path / "cache"))
-    table, hashes = hash_arrays.HashArrays("s3://models", shard_bits=0, width=1), np.array([1 << 60], np.uint64)
+    table, hashes = hash_arrays.HashArrays("s3://models", 0, 0, width=1), np.array([1 << 60], np.uint64)
     table.write(0, hashes, [np.array([7])])
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="mounted folder"):
+        patch.setattr(hash_arrays, "_MAX_UNMAPPED_BYTES", 10)
+        table.find(hashes)
     assert table.find(hashes)[1].tolist() == [[7]]
-    assert len(list(tmp_path.glob("cache/*/*"))) == 1
