@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagesift.llm.frames import by_chunks
+from pagesift.llm.frames import bounded_sample, by_chunks
 from pagesift.llm.kernels.arrays import as_lists
 from pagesift.llm.kernels.text_features import Lexicon, TextProfile
 from pagesift.storage.scratch import store, store_by_column
@@ -50,14 +50,13 @@ class DocumentClassifier:
         names = [f"label_{number}" for number in range(len(targets))]
         texts = docs.select(id_column, text_column).toDF("doc_id", "text")
         verdicts = labels.select(id_column, *(F.col(name).cast("double") for name in targets)).toDF("doc_id", *names)
-        drawn = store(
+        labelled = (
             verdicts.dropna(how="all", subset=names)
             .groupBy("doc_id")
             .agg(*(F.avg(name).alias(name) for name in names))
             .join(texts.select("doc_id"), "doc_id", "left_semi")
-            .orderBy(F.xxhash64("doc_id"), "doc_id")
-            .limit(max_training_docs)
         )
+        drawn = bounded_sample(store(labelled).frame, max_training_docs, "doc_id")
         with_texts = texts.join(drawn.for_join(), "doc_id").groupBy("doc_id", *names).agg(F.min("text").alias("text"))
         sample = store_by_column(with_texts).frame
         lexicon = _count_words(sample, names, max_words)

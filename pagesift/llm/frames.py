@@ -10,9 +10,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType
+from pyspark.sql.types import NumericType
 
 from pagesift.llm.kernels.arrays import bounds_of, run_starts
+from pagesift.storage.scratch import Stored, store
 
 CHUNK_BYTES = 1 << 20
 
@@ -25,12 +26,14 @@ class Carried:
 
     def __init__(self, rows: DataFrame, **inputs: Column | str):
         self._names = {f"_carried_{position}": name for position, name in enumerate(rows.columns)}
+        self._inputs = set(inputs)
         self.frame = rows.select("*", *inputs.values()).toDF(*self._names, *inputs)
 
     @property
-    def hashable_columns(self) -> list[str]:
-        """The plain columns of `frame`. Their hash spreads the rows of a hot key, the same way in every attempt."""
-        return [field.name for field in self.frame.schema if isinstance(field.dataType, (NumericType, StringType))]
+    def spread(self) -> Column:
+        """A hash of the inputs and all numeric columns. It splits a hot key's rows, the same way in every attempt."""
+        numeric = {field.name for field in self.frame.schema if isinstance(field.dataType, NumericType)}
+        return F.xxhash64(*sorted(self._inputs | numeric))
 
     def restore(self, frame: DataFrame, outputs: dict[str, Column | str]) -> DataFrame:
         """The caller's columns, then `outputs`. An output takes the place of a column of the same name."""
@@ -42,6 +45,13 @@ class Carried:
         return frame.select(*kept, *added.values())
 
 
+def bounded_sample(rows: DataFrame, size: int, *keys: str) -> Stored:
+    """The `size` rows with the least hashes of `keys`. Only a few times as many ever reach the task that ranks them."""
+    lot = F.shiftrightunsigned(F.xxhash64(*keys), 11) / 2**53
+    likely = rows.where(lot < (2 * size + 100) / max(rows.agg(F.approx_count_distinct(lot)).first()[0], 1))
+    return store(likely.orderBy(lot, *keys).limit(size))
+
+
 def chunk_slices(values: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
     """Cut texts or lists into runs of whole rows with about `chunk_bytes` bytes or items each."""
     lengths = values.value_lengths() if pa.types.is_list(values.type) else pc.binary_length(values)

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagesift.kernels.batches import whole_groups
-from pagesift.llm.frames import by_chunks
+from pagesift.llm.frames import bounded_sample, by_chunks
 from pagesift.llm.kernels.arrays import as_lists, run_starts
 from pagesift.llm.kernels.cross_polytope import CrossPolytopes, nearest
 from pagesift.operators.skew import first_per_group, lookup
@@ -116,7 +116,7 @@ def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
 
 
 def _sample(rows: DataFrame, size: int) -> pa.Table:
-    return store(rows.orderBy(F.xxhash64("id", "vector")).limit(size)).frame.toArrow()
+    return bounded_sample(rows, size, "id").frame.toArrow()
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -67,7 +67,7 @@ def score_with_sites(
             "path_key": F.xxhash64(F.isnull("host"), "host", F.isnull("path"), "path"),
             "has_host": F.isnotnull("host"),
             "has_path": F.isnotnull("host") & F.isnotnull("path"),
-            "spread": F.xxhash64(*carried.hashable_columns),
+            "spread": carried.spread,
             "log_odds": classifier.log_odds("text"),
         }
     )

@@ -1,7 +1,8 @@
 """Block and allow lists that change over time, applied to each capture as they stood when it was fetched.
 
-Dated entries become validity intervals under a key. A capture yields the few keys that could name it, so the as-of
-join is an equi-join on the key with a test of the interval, and no url is ever compared with a whole list.
+Dated entries become validity intervals under a key. A capture yields the few keys that could name it, so no url is
+ever compared with a whole list. The as-of join is an equi-join on the key and a period of time that is about as long
+as the interval, so a capture meets only a few of an entry's intervals, however often that entry has changed.
 """
 
 from __future__ import annotations
@@ -19,6 +20,9 @@ SCOPES = ["domain", "host", "url"]
 VERDICTS = ["allow", "block"]
 _ENTRY = ["list_name", "verdict", "scope", "pattern", "labels", "depth"]
 _REPORTED = ["list_name", "scope", "pattern", "valid_from", "valid_to"]
+# Periods last 2 ** scale microseconds, where the scale is a multiple of this. The last scale is all of time.
+_SCALE_STEP = 6
+_ALL_TIME = 63
 
 
 def validity_intervals(entries: DataFrame) -> DataFrame:
@@ -57,19 +61,16 @@ def filter_captures(
     carried = Carried(captures, url=url_column, fetched_at=F.col(time_column).try_cast("timestamp"))
     instant = F.coalesce(F.unix_micros("fetched_at").cast("string"), F.lit(""))
     identity = F.unhex(F.md5(F.concat_ws(" ", instant, "url")))
-    rows = carried.frame.withColumns({"capture": identity, "spread": F.xxhash64(*carried.hashable_columns)})
+    rows = carried.frame.withColumns({"capture": identity, "spread": carried.spread})
     parts = url_host("url").alias("host"), url_segments("url").alias("segments"), url_query("url").alias("query")
     distinct = store(rows.groupBy("capture", "fetched_at", *parts).count()).frame
 
     keys = distinct.where(F.isnotnull("host")).select(
         "capture", "fetched_at", F.explode(_keys_of_capture(labels or 1, depth or 0)).alias("key")
     )
-    started = F.coalesce(F.col("valid_from") <= F.col("fetched_at"), F.lit(True))
-    not_ended = F.isnull("valid_to") | (F.col("fetched_at") < F.col("valid_to"))
     precedence = F.struct("labels", "depth", F.array_position(F.lit(SCOPES), F.col("scope")), "verdict", *_REPORTED)
     decided = store(
-        lookup(keys, intervals, ["key"], "capture")
-        .where(started & not_ended)
+        _join_as_of(keys, intervals.frame)
         .groupBy("capture")
         .agg(F.count("*").alias("n_entries"), F.max(precedence).alias("entry"))
         .select("capture", "n_entries", "entry.verdict", *(f"entry.{name}" for name in _REPORTED))
@@ -84,6 +85,24 @@ def filter_captures(
     )
 
 
+def _join_as_of(keys: DataFrame, intervals: DataFrame) -> DataFrame:
+    """Each key of a capture with those of its intervals that hold the fetch time."""
+
+    def period(time: str) -> Column:
+        return F.expr(f"if(scale = {_ALL_TIME}, 0, shiftright(unix_micros({time}), scale))")
+
+    steps = F.ceil(F.log2(F.unix_micros("valid_to") - F.unix_micros("valid_from")) / _SCALE_STEP)
+    scaled = intervals.withColumn("scale", F.least(steps * _SCALE_STEP, F.lit(_ALL_TIME)).cast("int"))
+    scales = store(scaled.groupBy("key").agg(F.collect_set("scale").alias("scales")))
+    periods = store(scaled.withColumn("period", F.explode(F.sequence(period("valid_from"), period("valid_to")))))
+
+    probes = lookup(keys, scales, ["key"], "capture").withColumn("scale", F.explode("scales")).drop("scales")
+    started = F.coalesce(F.col("valid_from") <= F.col("fetched_at"), F.lit(True))
+    not_ended = F.isnull("valid_to") | (F.col("fetched_at") < F.col("valid_to"))
+    timed = store(probes.withColumn("period", period("fetched_at")).where(F.isnotnull("period"))).frame
+    return lookup(timed, periods, ["key", "scale", "period"], "capture").where(started & not_ended)
+
+
 def _intervals(entries: DataFrame) -> DataFrame:
     host, segments = url_host("pattern"), url_segments("pattern")
     query = F.when(F.col("scope") == "url", url_query("pattern")).otherwise("")
@@ -101,12 +120,21 @@ def _intervals(entries: DataFrame) -> DataFrame:
         )
         .agg(F.max(F.col("listed").cast("boolean")).alias("listed"))
     )
-    # A feed may confirm an entry without end. Its repeats are dropped day by day first, to keep each window small.
-    for keys in ([*_ENTRY, F.to_date("valid_from")], _ENTRY):
-        before = F.lag("listed").over(Window.partitionBy(*keys).orderBy("valid_from"))
-        changes = changes.withColumn("before", before).where("not (listed <=> before)").drop("before")
-    ends = F.lead("valid_from").over(Window.partitionBy(*_ENTRY).orderBy("valid_from"))
-    return changes.withColumn("valid_to", ends).where("listed").drop("listed")
+    turns = store(_with_neighbour(changes, "listed", "before", -1).where("not (listed <=> before)").drop("before"))
+    return _with_neighbour(turns.frame, "valid_from", "valid_to", 1).where("listed").drop("listed")
+
+
+def _with_neighbour(changes: DataFrame, column: str, name: str, step: int) -> DataFrame:
+    """Add the `column` of the entry's next (1) or previous (-1) change.
+
+    Changes are sorted day by day. Only each day's first and last meet in the entry's own window, which stays small.
+    """
+    daily = Window.partitionBy(*_ENTRY, F.to_date("valid_from")).orderBy("valid_from")
+    at_edge = F.isnull(F.lag("listed").over(daily)) | F.isnull(F.lead("listed").over(daily))
+    marked = changes.withColumns({"edge": at_edge, name: F.lead(F.struct(column), step).over(daily)})
+    across_days = F.lead(F.struct(column), step).over(Window.partitionBy(*_ENTRY).orderBy("valid_from"))
+    edges = marked.where("edge").withColumn(name, F.coalesce(name, across_days))
+    return marked.where("not edge").union(edges).withColumn(name, F.col(name)[column]).drop("edge")
 
 
 def _keys_of_capture(max_labels: int, max_depth: int) -> Column:

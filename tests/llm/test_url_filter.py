@@ -6,6 +6,7 @@ from urllib.parse import urlsplit
 
 import pyarrow as pa
 
+from pagesift.llm import url_filter
 from pagesift.llm.url_filter import SCOPES, filter_captures, validity_intervals
 from tests.llm import corpus
 from tests.support import assert_rows
@@ -80,6 +81,16 @@ def test_changes_become_intervals(spark):
     assert_rows(validity_intervals(lists(spark, history * 2)).drop("list_name", "verdict", "scope"), expected)
 
 
+def test_an_entry_that_changes_all_the_time_is_not_joined_as_a_whole(spark, monkeypatch):
+    history = [("flaky", "block", "host", "a.example", hour(at), at % 2 == 0) for at in range(4000)]
+    rows = [{"url": "https://a.example/", "fetched_at": hour(at + 0.5)} for at in range(4000)]
+    joins, lookup = [], url_filter.lookup
+    monkeypatch.setattr(url_filter, "lookup", lambda *args: joins.append(lookup(*args)) or joins[-1])
+    result = filter_captures(captures(spark, rows), lists(spark, history)).select("fetched_at", "blocked")
+    assert_rows(result, [row | {"blocked": at % 2 == 0} for at, row in enumerate(rows)])
+    assert max(joined.count() for joined in joins) < 20 * len(rows)
+
+
 def test_empty_tables(spark):
     one = captures(spark, [{"url": "https://a.example/", "fetched_at": hour(0)}])
     assert filter_captures(one, lists(spark, [])).select("blocked", "n_entries").collect() == [(False, 0)]
