@@ -7,7 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -131,6 +131,13 @@ def store(frame: DataFrame, release_shuffles: bool = False) -> Stored:
     return _measured(frame, save)
 
 
+def store_result_only(spark: SparkSession, compute: Callable[[], DataFrame], release_shuffles: bool = False) -> Stored:
+    """`store` what `compute` gives, and then remove all that it has stored on the way."""
+    outside = copy_context()
+    with short_lived_stores(spark):
+        return outside.run(store, compute(), release_shuffles)
+
+
 def store_by_column(frame: DataFrame) -> Stored:
     """Like `store`, but as Parquet in a new work folder, which is removed when the application ends.
 

@@ -5,7 +5,14 @@ from unittest.mock import Mock
 
 import pytest
 
-from pagesift.storage.scratch import CHECKPOINT_SETTING, shared_folder, staging_folder, store, store_by_column
+from pagesift.storage.scratch import (
+    CHECKPOINT_SETTING,
+    shared_folder,
+    staging_folder,
+    store,
+    store_by_column,
+    store_result_only,
+)
 
 
 def session_like(master, settings):
@@ -33,6 +40,16 @@ def test_stored_rows_are_measured_and_no_longer_computed(spark, save, rows):
     assert stored.frame.count() == rows
 
 
+def test_only_the_result_outlasts_its_steps(spark):
+    def files():
+        return set(Path(shared_folder(spark).removeprefix("file:")).rglob("part-*"))
+
+    before = files()
+    result = store_result_only(spark, lambda: store(store_by_column(spark.range(0, 9, 1, 1)).frame).frame)
+    assert result.frame.count() == 9
+    assert len(files() - before) == 1
+
+
 def test_a_staging_folder_is_removed_after_use(spark):
     with staging_folder(spark) as folder:
         spark.range(1).write.parquet(f"{folder}/rows")
