@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from pagesift.llm.frames import bounded_sample, by_chunks
 from pagesift.llm.kernels.arrays import as_lists
 from pagesift.llm.kernels.text_features import Lexicon, TextProfile
-from pagesift.storage.scratch import store, store_by_column
+from pagesift.storage.scratch import short_lived_stores, store, store_by_column
 
 _RIDGE = 1.0
 _NEWTON_STEPS = 50
@@ -56,17 +57,13 @@ class DocumentClassifier:
             .agg(*(F.avg(name).alias(name) for name in names))
             .join(texts.select("doc_id"), "doc_id", "left_semi")
         )
-        drawn = bounded_sample(store(labelled).frame, max_training_docs, "doc_id")
-        with_texts = texts.join(drawn.for_join(), "doc_id").groupBy("doc_id", *names).agg(F.min("text").alias("text"))
-        sample = store_by_column(with_texts).frame
-        lexicon = _count_words(sample, names, max_words)
+        with short_lived_stores(docs.sparkSession):
+            drawn = texts.join(bounded_sample(store(labelled).frame, max_training_docs, "doc_id").for_join(), "doc_id")
+            sample = store_by_column(drawn.groupBy("doc_id", *names).agg(F.min("text").alias("text"))).frame
+            lexicon = _count_words(sample, names, max_words)
+            features = by_chunks(partial(_training_features, lexicon), "array<double>", "text", F.array(*names))
+            examples = sample.select("doc_id", *names, features).toArrow().sort_by("doc_id")
 
-        def features(chunk: pa.Array, own: pa.Array) -> pa.Array:
-            own_labels = own.flatten().to_numpy(zero_copy_only=False).reshape(len(chunk), -1)
-            return _as_rows(lexicon.features(chunk, own_labels))
-
-        described = sample.select("doc_id", *names, by_chunks(features, "array<double>", "text", F.array(*names)))
-        examples = described.toArrow().sort_by("doc_id")
         width = lexicon.features(pa.array([""])).shape[1]
         matrix = examples.columns[-1].combine_chunks().flatten().to_numpy().reshape(-1, width)
         weights = [_logistic_regression(matrix, examples[name].to_numpy()) for name in names]
@@ -86,6 +83,10 @@ def _as_rows(matrix: np.ndarray) -> pa.Array:
     return as_lists(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
 
 
+def _training_features(lexicon: Lexicon, texts: pa.Array, labels: pa.Array) -> pa.Array:
+    return _as_rows(lexicon.features(texts, labels.flatten().to_numpy(zero_copy_only=False).reshape(len(texts), -1)))
+
+
 def _count_words(sample: DataFrame, names: list[str], max_words: int) -> Lexicon:
     def distinct_words(texts: pa.Array) -> pa.Array:
         profile = TextProfile.of(texts)

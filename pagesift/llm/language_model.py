@@ -31,7 +31,7 @@ from pagesift.llm.kernels.hash_arrays import HashArrays, narrowed, row_hashes
 from pagesift.llm.kernels.words import LOWER_CASE, split_words
 from pagesift.settings import InvalidSetting
 from pagesift.storage.folders import Folder
-from pagesift.storage.scratch import session_folder, staging_folder, store
+from pagesift.storage.scratch import session_folder, short_lived_stores, staging_folder, store
 
 BASE_SMOOTHING = 0.1
 FALLBACK_DISCOUNTS = [0.5, 1.0, 1.5]
@@ -142,18 +142,24 @@ def train_kneser_ney(
     place = Folder(spark, folder or session_folder(spark, "language-model"))
     if place.names():
         raise FileExistsError(f"{place.uri} is not empty")
-    texts = docs.select(F.col(text_column).alias("text"))
+    with short_lived_stores(spark):
+        model = _train(docs.select(F.col(text_column).alias("text")), order, place.uri, shard_grams, fan_out_bits)
+    place.publish_text(_DESCRIPTION, json.dumps(asdict(model)))
+    return model
+
 
+def _train(texts: DataFrame, order: int, folder: str, shard_grams: int, fan_out_bits: int) -> KneserNeyModel:
+    spark = texts.sparkSession
     # Distinct words are far fewer than the rows for which the session's shuffle width is chosen.
     tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")) // 4)
     word_bits = (tasks - 1).bit_length()
-    vocabulary = _tables(place.uri, [word_bits], fan_out_bits)[0]
+    vocabulary = _tables(folder, [word_bits], fan_out_bits)[0]
     word_blocks = _count(texts, _count_words, vocabulary)
     unigrams, word_tally = _build(vocabulary, word_blocks, partial(_store_words, vocabulary.file_bits))
     train_tokens = word_tally[-1]
 
     shard_bits = [word_bits] + [max(word_bits, (train_tokens // shard_grams).bit_length())] * (order - 1)
-    tables, corrections, tallies = _tables(place.uri, shard_bits, fan_out_bits), None, []
+    tables, corrections, tallies = _tables(folder, shard_bits, fan_out_bits), None, []
     for length in range(order, 0, -1):
         blocks = unigrams if length == 1 else _count(texts, partial(_count_grams, vocabulary, length), tables[length])
         blocks = blocks if corrections is None else blocks.union(corrections)
@@ -161,9 +167,7 @@ def train_kneser_ney(
         tallies.insert(0, tally)
 
     discounts, known_words = [_discounts(*tally[:4]) for tally in tallies], sum(word_tally[:-1])
-    model = KneserNeyModel(place.uri, shard_bits, fan_out_bits, discounts, tallies[0], known_words, train_tokens)
-    place.publish_text(_DESCRIPTION, json.dumps(asdict(model)))
-    return model
+    return KneserNeyModel(folder, shard_bits, fan_out_bits, discounts, tallies[0], known_words, train_tokens)
 
 
 def _discounts(*times_seen: int) -> list[float]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import string
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from pagesift.llm.frames import Carried
 from pagesift.llm.kernels.words import WHITESPACE
 from pagesift.operators.skew import lookup
-from pagesift.storage.scratch import store, store_by_column
+from pagesift.storage.scratch import store, store_by_column, store_result_only
 
 _ROW = ["doc_id", "text_hash"]
 _LINE = ["hash_high", "hash_low"]
@@ -35,19 +36,7 @@ def drop_repeated_lines(
     carried = Carried(docs, doc_id=id_column, text=text_column)
     lines = F.split(F.coalesce("text", F.lit("")), "\n")
     rows = carried.frame.withColumn("text_hash", F.xxhash64("text"))
-
-    occurrences = store_by_column(_hashed_lines(rows, lines, min_chars)).frame
-    repeated = store(
-        occurrences.groupBy(*_LINE)
-        .agg(F.count_distinct("doc_id").alias("docs"), F.max("doc_id").alias("keeper"), F.count("*").alias("count"))
-        .where(F.col("docs") >= min_docs)
-    )
-    dropped = store(
-        lookup(occurrences, repeated.select(*_LINE, "keeper"), _LINE, "doc_id", key_sizes=repeated.frame)
-        .where("doc_id != keeper")
-        .groupBy(*_ROW)
-        .agg(F.collect_set("position").alias("dropped"))
-    )
+    dropped = store_result_only(docs.sparkSession, partial(_dropped, _hashed_lines(rows, lines, min_chars), min_docs))
 
     joined = rows.join(dropped.for_join(), _ROW, "left").withColumn("lines", lines)
     kept_positions = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
@@ -62,6 +51,22 @@ def drop_repeated_lines(
     )
 
 
+def _dropped(lines: DataFrame, min_docs: int) -> DataFrame:
+    """For each row that loses lines, their positions."""
+    occurrences = store_by_column(lines).frame
+    repeated = store(
+        occurrences.groupBy(*_LINE)
+        .agg(F.count_distinct("doc_id").alias("docs"), F.max("doc_id").alias("keeper"), F.count("*").alias("count"))
+        .where(F.col("docs") >= min_docs)
+    )
+    return (
+        lookup(occurrences, repeated.select(*_LINE, "keeper"), _LINE, "doc_id", key_sizes=repeated.frame)
+        .where("doc_id != keeper")
+        .groupBy(*_ROW)
+        .agg(F.collect_set("position").alias("dropped"))
+    )
+
+
 def _hashed_lines(rows: DataFrame, lines: Column, min_chars: int) -> DataFrame:
     return (
         rows.where(F.isnotnull("doc_id"))

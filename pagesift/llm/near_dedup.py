@@ -29,7 +29,7 @@ from pagesift.llm.kernels.minhash import BOTH_SIDES, PosteriorTest, band_keys, m
 from pagesift.operators.graph import connected_components
 from pagesift.operators.skew import lookup
 from pagesift.settings import InvalidSetting
-from pagesift.storage.scratch import Stored, store, store_by_column
+from pagesift.storage.scratch import Stored, store, store_by_column, store_result_only
 
 _SKETCH = {"n_shingles": "long", "digest": "binary", "bands": "array<long>"}
 _EVIDENCE = {"bands": "array<long>", "signature": "binary", "shingles": "array<long>"}
@@ -91,7 +91,8 @@ def group_near_duplicates(
     output has their name.
     """
     carried = Carried(docs, doc_id=F.col(id_column).cast("long"), text=text_column)
-    components = _components(carried.frame.where(F.isnotnull("doc_id")).select("doc_id", "text"), rule)
+    identified = carried.frame.where(F.isnotnull("doc_id")).select("doc_id", "text")
+    components = store_result_only(docs.sparkSession, lambda: _components(identified, rule).frame)
 
     def set_sizes(texts: pa.Array) -> pa.Array:
         return pa.array(np.diff(shingle_sets(texts, rule.shingle_words)[1]))

@@ -31,7 +31,7 @@ from pagesift.llm.kernels.words import VERBATIM, split_words
 from pagesift.operators.skew import lookup
 from pagesift.operators.totals import stacked
 from pagesift.settings import InvalidSetting
-from pagesift.storage.scratch import shuffled, store, store_by_column
+from pagesift.storage.scratch import shuffled, store, store_by_column, store_result_only
 
 _ROW = ["doc_id", "text_hash"]
 _STRETCH = [*_ROW, "offset"]
@@ -65,18 +65,9 @@ def remove_repeated_passages(
     rows = carried.frame.withColumn("text_hash", F.xxhash64("text"))
 
     stretches = rows.where(F.isnotnull("doc_id")).select(*_ROW, F.lit(0).cast("long").alias("offset"), "text")
-    spans, prefix_words = [], min(prefix_words, window)
-    while True:
-        suffixes = _shared_suffixes(stretches, prefix_words, window)
-        spans.append(suffixes.where("repeated").selectExpr(*_ROW, "offset + first as first", "offset + end as end"))
-        leaves, any_crowded = _leaves(suffixes.where("not repeated"), stretches, group_leaves)
-        groups = leaves.where("not crowded").repartition("prefix").sortWithinPartitions("prefix")
-        spans.append(groups.mapInArrow(partial(_search_subtrees, window), _SPANS))
-        if not any_crowded:
-            break
-        stretches, prefix_words = leaves.where("crowded").select(*_STRETCH, "text"), min(2 * prefix_words, window)
+    search = partial(_removals, stretches, window, min(prefix_words, window), group_leaves)
+    removals = store_result_only(docs.sparkSession, search, release_shuffles=True)
 
-    removals = store(_merged_per_row(stacked(spans)), release_shuffles=True)
     joined = rows.join(removals.for_join(), _ROW, "left")
     cut = by_chunks(_cut_out, "text string, n_words long, n_removed long", "text", "spans")
     return carried.restore(
@@ -90,6 +81,20 @@ def remove_repeated_passages(
     )
 
 
+def _removals(stretches: DataFrame, window: int, prefix_words: int, group_leaves: int) -> DataFrame:
+    """For each row that loses words, their `spans`."""
+    spans = []
+    while True:
+        suffixes = _shared_suffixes(stretches, prefix_words, window)
+        spans.append(suffixes.where("repeated").selectExpr(*_ROW, "offset + first as first", "offset + end as end"))
+        leaves, any_crowded = _leaves(suffixes.where("not repeated"), stretches, group_leaves)
+        groups = leaves.where("not crowded").repartition("prefix").sortWithinPartitions("prefix")
+        spans.append(groups.mapInArrow(partial(_search_subtrees, window), _SPANS))
+        if not any_crowded:
+            return _merged_per_row(stacked(spans))
+        stretches, prefix_words = leaves.where("crowded").select(*_STRETCH, "text"), min(2 * prefix_words, window)
+
+
 def _shared_suffixes(stretches: DataFrame, prefix_words: int, window: int) -> DataFrame:
     """The suffixes whose prefix several documents hold; `repeated` if a smaller document has the same leaf."""
 
