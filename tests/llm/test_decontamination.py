@@ -1,6 +1,5 @@
 """Greedy string tiling against its definition, applied to every document and item."""
 
-import random
 import re
 import string
 

@@ -33,7 +33,8 @@ def model(rows, min_docs=3, min_chars=20):
     for row in corpus.passed_through(rows):
         lines = (row["text"] or "").split("\n")
         kept = [line for line in lines if row["doc_id"] in (None, keepers.get(key(line), row["doc_id"]))]
-        yield row | {"text": row["text"] and "\n".join(kept), "n_lines": len(lines), "n_dropped": len(lines) - len(kept)}
+        counts = {"n_lines": len(lines), "n_dropped": len(lines) - len(kept)}
+        yield row | counts | {"text": row["text"] and "\n".join(kept)}
 
 
 def test_odd_rows_on_the_paths_of_large_data(spark, as_if_large):

@@ -15,6 +15,7 @@ from tests.support import rows_of
 CHANCE = random.Random(4)
 UNCLEAR = "Could be either."
 SITE = {"host": "string", "path": "string"}
+ODD_LABELS = [(-100, 1, None), (-100, 1, 0), (None, 0, 1), (-93, None, None), (5000, 0, 1)]
 
 
 def good():
@@ -77,7 +78,7 @@ def test_sites_that_differ_only_by_chance_are_shrunk_completely(spark, classifie
     assert scored.agg(F.stddev("quality_of_path")).first()[0] < 1e-4
 
 
-@pytest.mark.parametrize("verdicts", [[], [(-100, 1, None), (-100, 1, 0), (None, 0, 1), (-93, None, None), (5000, 0, 1)]])
+@pytest.mark.parametrize("verdicts", [[], ODD_LABELS])
 def test_odd_rows_with_no_or_odd_labels_are_all_kept(spark, verdicts):
     rows = corpus.with_odd_ids(corpus.numbered(corpus.ODD_TEXTS), "stray")
     docs = corpus.frame(spark, rows, **SITE, kept="string")

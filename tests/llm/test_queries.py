@@ -58,8 +58,8 @@ def test_near_duplicate_groups(spark, sample_dir, docs):
 
 def test_substring_dedup(spark, sample_dir, docs):
     expected = [
-        {"doc_id": doc_id, "n_words": len(kept) + len(cut), "n_removed": len(cut), "kept_sha256": sha256(" ".join(kept))}
-        for doc_id, kept, cut in kept_words(docs)
+        {"doc_id": doc, "n_words": len(kept) + len(cut), "n_removed": len(cut), "kept_sha256": sha256(" ".join(kept))}
+        for doc, kept, cut in kept_words(docs)
     ]
     assert_rows(queries.substring_dedup(spark, sample_dir), expected)
 
@@ -89,7 +89,8 @@ def test_tokens(spark, sample_dir, docs, library):
 
 def test_embedding_neighbours(spark, sample_dir):
     rows = [(row["vec_id"], row["embedding"]) for row in table_rows(sample_dir, "embeddings")]
-    assert_good_search(queries.embedding_neighbours(spark, sample_dir), rows, [row for row in rows if row[0] % 100 == 0])
+    asking = [row for row in rows if row[0] % 100 == 0]
+    assert_good_search(queries.embedding_neighbours(spark, sample_dir), rows, asking)
 
 
 def test_benchmark_contamination(spark, sample_dir, docs):

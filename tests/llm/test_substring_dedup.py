@@ -35,7 +35,8 @@ def kept_words(rows, window=50):
     for row in rows:
         starts = [start for start, key in enumerate(windows(row)) if first[key] < row["doc_id"]]
         removed = {at for start in starts for at in range(start, start + window)}
-        yield row["doc_id"], [word for at, word in enumerate(corpus.words_of(row["text"])) if at not in removed], removed
+        kept = [word for at, word in enumerate(corpus.words_of(row["text"])) if at not in removed]
+        yield row["doc_id"], kept, removed
 
 
 def assert_removals(result, rows, window=50):

@@ -18,7 +18,8 @@ def attributed(library, text, sections, rule=BoundaryRule.LARGEST_OVERLAP):
     for index, part in enumerate(part or {} for part in sections or []):
         start = reached + max(part.get("gap") or 0, 0)
         reached = start + max(part.get("length") or 0, 0)
-        rows.append(dict(zip(COLUMNS, [index, part.get("name"), min(start, len(text)), min(reached, len(text)), 0, 0, 0])))
+        span = min(start, len(text)), min(reached, len(text))
+        rows.append(dict(zip(COLUMNS, [index, part.get("name"), *span, 0, 0, 0])))
 
     offsets, unattributed = library.encode(text, add_special_tokens=False).offsets, 0
     for start, end in offsets:
