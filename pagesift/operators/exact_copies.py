@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +16,7 @@ from pagesift.storage.scratch import Stored, shuffled
 # What "earlier" means within a crawl. Strings compare by code point, and nulls come first.
 DOC_ORDER = ("source_file", "url", "line_id")
 TEXT_IN_CRAWL = ("digest", "crawl_id")
+_MAX_LISTED_KEYS = 100
 
 
 def with_digest(docs: DataFrame) -> DataFrame:
@@ -46,6 +49,17 @@ def join_to_survivors(
     return lookup(docs, survivors, keys, spread_by, how, key_sizes=sizes)
 
 
+def narrowed_to(table: DataFrame, wanted: Stored, key: str) -> DataFrame:
+    """`table`, or only its rows with a `key` of `wanted` if those are very few.
+
+    The keys then reach the scan as plain equalities, by which files that are sorted on `key` skip almost all pages.
+    """
+    if wanted.rows > _MAX_LISTED_KEYS:
+        return table
+    listed = (F.col(key) == F.lit(value) for (value,) in wanted.frame.select(key).collect())
+    return table.where(reduce(or_, listed, F.lit(False)))
+
+
 def unseen(arrivals: Stored, known: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The `arrivals`, one per key, whose key is not in `known`.
 
@@ -56,5 +70,5 @@ def unseen(arrivals: Stored, known: DataFrame, keys: Sequence[str]) -> DataFrame
     known, wanted = known.select(*keys), arrivals.select(*keys)
     if not wanted.is_small:
         return arrivals.frame.join(shuffled(known.distinct()), keys, "left_anti")
-    seen = known.join(wanted.for_join(), keys, "left_semi").distinct()
+    seen = narrowed_to(known, wanted, keys[0]).join(wanted.for_join(), keys, "left_semi").distinct()
     return arrivals.frame.join(F.broadcast(seen), keys, "left_anti")

@@ -183,10 +183,10 @@ class NearCopySearch:
     def _members(self) -> DataFrame:
         """The `group_members`, by MinHash keys or else by rare pairs."""
         docs, limits = self.docs, self.similarity.limits
-        share = min(_MAX_SAMPLE_SHARE, limits.sample_docs / max(docs.rows, 1))
         if self.similarity.minhash:
             buckets = self._minhash_keys
         else:
+            share = min(_MAX_SAMPLE_SHARE, limits.sample_docs / max(docs.rows, 1))
             buckets = rare_pair_buckets(self._shingles, self._sample(docs, share), self.similarity)
 
         conditions = {PROBE: self.probes, TARGET: self.targets, FRESH: self.fresh}
@@ -198,7 +198,7 @@ class NearCopySearch:
 
         hot = None
         if docs.rows > limits.hot_bucket_docs:
-            sample = self._sample(docs, min(share, _HOT_BUCKET_HITS / limits.hot_bucket_docs))
+            sample = self._sample(docs, min(_MAX_SAMPLE_SHARE, _HOT_BUCKET_HITS / limits.hot_bucket_docs))
             hot = hot_buckets(entries(sample), _HOT_BUCKET_HITS // 2)
         return group_members(entries(docs.frame), hot)
 

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from pagesift.operators.buckets import with_minhashes
 from pagesift.operators.cleaning import clean_docs
-from pagesift.operators.exact_copies import DOC_ORDER, TEXT_IN_CRAWL, first_copies, with_digest
+from pagesift.operators.exact_copies import DOC_ORDER, TEXT_IN_CRAWL, first_copies, narrowed_to, with_digest
 from pagesift.operators.near_copies import NearCopySearch
 from pagesift.operators.per_crawl import crawl_ids_in
 from pagesift.operators.skew import lookup
@@ -111,7 +111,8 @@ class KeptDocs:
         bucket = F.explode("buckets").alias("bucket")
         new_buckets = store(entering.select(bucket).distinct())
         touched = lookup(stored.select("line_id", bucket), new_buckets, ["bucket"], "line_id", "left_semi")
-        return stored.join(store(touched.select("line_id").distinct()).for_join(), "line_id", "left_semi")
+        lines = store(touched.select("line_id").distinct())
+        return narrowed_to(stored, lines, "line_id").join(lines.for_join(), "line_id", "left_semi")
 
     @staticmethod
     def _removed(search: NearCopySearch) -> DataFrame:

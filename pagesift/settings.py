@@ -64,7 +64,7 @@ class MinHashTables:
 class SearchLimits:
     """How the near-copy search divides its work. These bound the size of tasks; they never lose a match.
 
-    sample_docs: most documents sampled to learn which shingles and buckets are common.
+    sample_docs: most documents sampled to learn which shingles are common.
     hot_bucket_docs: a bucket with about this many documents is not gathered in one task.
     group_docs: a group with more documents than this is cut into tiles.
     tile_docs: most documents, on average, along one side of a tile.

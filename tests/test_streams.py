@@ -104,7 +104,8 @@ def test_many_batches_leave_few_files_and_read_only_the_keys_of_their_crawls(spa
     batch = with_digest(clean_docs(frame_of(spark, "crawl_docs", pages[:1])))
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = plan_of(firsts._new_among(batch))
-    assert "EqualTo(crawl_id,spring)" in plan and "ReadSchema: struct<crawl_id:string,digest:binary>" in plan
+    assert "EqualTo(crawl_id,spring)" in plan and "EqualTo(digest," in plan
+    assert "ReadSchema: struct<crawl_id:string,digest:binary>" in plan
 
 
 def test_no_batch_is_counted_twice(spark, tmp_path):
