@@ -49,9 +49,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add `token_ids`, `n_tokens`, and `decodes_to_text`: whether decoding the ids gives the text again."""
-    codec = production_codec()
     carried = Carried(docs, text="text")
-    decoded = bpe.decode(bpe.encode(carried.frame, codec), codec)
+    decoded = bpe.encode(carried.frame, production_codec(), decode_again=True)
     intact = F.col("decoded_text") == F.coalesce("text", F.lit(""))
     return carried.restore(decoded, {"token_ids": "token_ids", "n_tokens": "n_tokens", "decodes_to_text": intact})
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 from dataclasses import dataclass
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagesift.llm.frames import Carried, by_chunks
-from pagesift.llm.kernels.arrays import as_binary, as_lists, bounds_of, from_binary, from_lists
+from pagesift.llm.kernels.arrays import as_binary, as_lists, as_struct, bounds_of, from_binary, from_lists
 from pagesift.llm.kernels.merge_trees import GONE, MergeRules
 from pagesift.llm.kernels.pieces import PieceCutter
 from pagesift.settings import InvalidSetting
@@ -88,23 +89,32 @@ class BytePairCodec:
         return [data[start:end].decode(errors="replace") for start, end in zip(cuts, cuts[1:])]
 
 
-def encode(docs: DataFrame, codec: BytePairCodec, text_column: str = "text", packed: bool = False) -> DataFrame:
+def encode(
+    docs: DataFrame, codec: BytePairCodec, text_column: str = "text", packed: bool = False, decode_again: bool = False
+) -> DataFrame:
     """Add each whole text's `token_ids` and their number `n_tokens`. No special token is added.
 
-    The ids are an array or, if `packed`, little-endian unsigned 32-bit integers in one binary value, as data
-    loaders read them. A null or empty text has no ids, and bytes that are not UTF-8 are read as U+FFFD. Every row
-    is encoded on its own, so repeated rows stay. Other columns pass through, unless an output has their name.
+    packed: give the ids as little-endian unsigned 32-bit integers in one binary value, as data loaders read them.
+    decode_again: also add what `decode` makes of the ids. This spares the second Python worker that each task would
+        need for a `decode` of its own.
+
+    A null or empty text has no ids, and bytes that are not UTF-8 are read as U+FFFD. Every row is encoded on its
+    own, so repeated rows stay. Other columns pass through, unless an output has their name.
     """
 
     def encode_chunk(texts: pa.Array) -> pa.Array:
         ids, bounds = codec.encode(*from_binary(texts))
-        return as_binary(ids.astype("<u4"), 4 * bounds).cast(pa.binary()) if packed else as_lists(ids, bounds)
-
+        lists = as_binary(ids.astype("<u4"), 4 * bounds).cast(pa.binary()) if packed else as_lists(ids, bounds)
+        decoded = {"decoded_text": _decode_chunk(codec, lists)} if decode_again else {}
+        return as_struct(token_ids=lists, n_tokens=np.diff(bounds), **decoded)
+
+    kinds = {"token_ids": "binary" if packed else "array<int>", "n_tokens": "long"}
+    if decode_again:
+        kinds["decoded_text"] = "string"
+    schema = ", ".join(f"{name} {kind}" for name, kind in kinds.items())
     carried = Carried(docs, text=text_column)
-    kind = "binary" if packed else "array<int>"
-    ids = by_chunks(encode_chunk, kind, F.make_valid_utf8("text"), chunk_bytes=ENCODE_CHUNK_BYTES)
-    count = F.octet_length("ids") / 4 if packed else F.size("ids")
-    return carried.restore(carried.frame.withColumn("ids", ids), {"token_ids": "ids", "n_tokens": count.cast("long")})
+    found = by_chunks(encode_chunk, schema, F.make_valid_utf8("text"), chunk_bytes=ENCODE_CHUNK_BYTES)
+    return carried.restore(carried.frame.withColumn("found", found), {name: f"found.{name}" for name in kinds})
 
 
 def decode(rows: DataFrame, codec: BytePairCodec, ids_column: str = "token_ids") -> DataFrame:
@@ -113,18 +123,18 @@ def decode(rows: DataFrame, codec: BytePairCodec, ids_column: str = "token_ids")
     A null or empty list gives the empty text, null and unknown ids are skipped, and ids that end within a
     character give U+FFFD. Other columns pass through, unless the output has their name.
     """
+    carried = Carried(rows, ids=ids_column)
+    return carried.restore(carried.frame, {"decoded_text": by_chunks(partial(_decode_chunk, codec), "string", "ids")})
 
-    def decode_chunk(lists: pa.Array) -> pa.Array:
-        if pa.types.is_list(lists.type):
-            ids, bounds = from_lists(lists)
-            return pa.array(codec.decode(ids.fill_null(GONE).to_numpy(), bounds), pa.string())
-        data, bounds = from_binary(lists)
-        if (bounds % 4).any():
-            raise ValueError("Packed token ids must have four bytes each")
-        return pa.array(codec.decode(np.frombuffer(data, "<u4"), bounds // 4), pa.string())
 
-    carried = Carried(rows, ids=ids_column)
-    return carried.restore(carried.frame, {"decoded_text": by_chunks(decode_chunk, "string", "ids")})
+def _decode_chunk(codec: BytePairCodec, lists: pa.Array) -> pa.Array:
+    if pa.types.is_list(lists.type):
+        ids, bounds = from_lists(lists)
+        return pa.array(codec.decode(ids.fill_null(GONE).to_numpy(), bounds), pa.string())
+    data, bounds = from_binary(lists)
+    if (bounds % 4).any():
+        raise ValueError("Packed token ids must have four bytes each")
+    return pa.array(codec.decode(np.frombuffer(data, "<u4"), bounds // 4), pa.string())
 
 
 def _require_plain_byte_level(config: dict) -> None:

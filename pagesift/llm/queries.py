@@ -70,7 +70,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Per document, its number of BPE tokens, and digests of their ids and of the text that they decode to."""
     codec = production_codec(tokenizer_dir)
-    decoded = bpe.decode(bpe.encode(_documents(spark, data_dir), codec, packed=True), codec)
+    decoded = bpe.encode(_documents(spark, data_dir), codec, packed=True, decode_again=True)
     return decoded.select(
         "doc_id",
         "n_tokens",

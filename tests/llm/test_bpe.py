@@ -14,6 +14,7 @@ from tests.llm import corpus
 from tests.support import assert_rows, plan_of
 
 repeatable = settings(max_examples=200, deadline=None, derandomize=True, database=None)
+PIECES = st.lists(st.integers(0, 1), min_size=1, max_size=40)
 FRAGMENTS = [*"ast1é漢!'\n\t \x1c\x85\xa0　\N{HERB}", "'s", "'re", "'ll", "'T", "  ", "the", "<|endoftext|>", "<|end"]
 
 
@@ -30,7 +31,7 @@ def test_ids_equal_the_library(codec, library, texts):
 
 
 @repeatable
-@given(st.lists(st.lists(st.integers(0, 1), min_size=1, max_size=40), min_size=1), st.sampled_from([1, 16]), st.randoms())
+@given(st.lists(PIECES, min_size=1), st.sampled_from([1, 16]), st.randoms())
 def test_the_leftmost_lowest_rank_merges_first(pieces, copies, chance):
     pairs = chance.sample([(left, right) for left in range(4) for right in range(4)], 10)
     rules = [(*pair, chance.randrange(4)) for pair in pairs]
@@ -57,6 +58,9 @@ def test_odd_rows_are_encoded_and_decoded_without_a_shuffle(spark, codec, librar
     result = bpe.decode(bpe.encode(docs, codec, packed=packed), codec)
     assert plan_of(result).count("Exchange") == plan_of(docs).count("Exchange")
     assert_rows(result, expected)
+    in_one_step = bpe.encode(docs, codec, packed=packed, decode_again=True)
+    assert plan_of(in_one_step).count("ArrowEvalPython") == 1
+    assert_rows(in_one_step, expected)
     assert bpe.decode(bpe.encode(corpus.frame(spark, []), codec, packed=packed), codec).collect() == []
 
 
