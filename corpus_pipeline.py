@@ -2,6 +2,9 @@
 
 Each stage takes (spark, docs, sf_dir), where `sf_dir` holds the `labels` and `benchmark` tables, and works on all
 that the stage before it kept. All but the last give the columns that they were given.
+
+Spark hands texts to Python in batches of up to 64 MB, and holds several copies of each outside its heap. The stages
+lower that size to the recommended one, unless the session has chosen its own.
 """
 
 from __future__ import annotations
@@ -16,12 +19,14 @@ from pagesift.llm.line_dedup import drop_repeated_lines
 from pagesift.llm.near_dedup import group_near_duplicates
 from pagesift.llm.quality import judge_quality
 from pagesift.llm.queries import production_codec
+from pagesift.session import ARROW_BATCH_SETTING, RECOMMENDED_SETTINGS
 from pagesift.sources.tables import read_table
 from pagesift.storage.scratch import session_folder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the classifier rejects, with their source as host and their language as path."""
+    _prefer_small_batches(spark)
     carried = Carried(docs, doc_id="doc_id", text="text", source="source", lang="lang")
     judged = judge_quality(carried.frame, read_table(spark, sf_dir, "labels"), host="source", path="lang")
     return carried.restore(judged.where("kept"), {})
@@ -36,12 +41,14 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def keep_one_per_near_duplicate_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates."""
+    _prefer_small_batches(spark)
     carried = Carried(docs, doc_id="doc_id", text="text")
     return carried.restore(group_near_duplicates(carried.frame).where("kept"), {})
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark item."""
+    _prefer_small_batches(spark)
     carried = Carried(docs, doc_id="doc_id", text="text")
     flagged = flag_contaminated(carried.frame, read_table(spark, sf_dir, "benchmark"))
     return carried.restore(flagged.where("not contaminated"), {})
@@ -49,12 +56,18 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add `token_ids`, `n_tokens`, and `decodes_to_text`: whether decoding the ids gives the text again."""
+    _prefer_small_batches(spark)
     carried = Carried(docs, text="text")
     decoded = bpe.encode(carried.frame, production_codec(), decode_again=True)
     intact = F.col("decoded_text") == F.coalesce("text", F.lit(""))
     return carried.restore(decoded, {"token_ids": "token_ids", "n_tokens": "n_tokens", "decodes_to_text": intact})
 
 
+def _prefer_small_batches(spark: SparkSession) -> None:
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, RECOMMENDED_SETTINGS[ARROW_BATCH_SETTING])
+
+
 STAGES = [
     ("quality_classifier", keep_good_documents),
     ("line_dedup", remove_repeated_lines),
