@@ -95,18 +95,32 @@ class PosteriorTest:
 def spanning_links(tiles: pa.Table, test: PosteriorTest, threshold: Fraction) -> Iterator[tuple[int, int]]:
     """Exactly verified links between components, enough to connect all that the tiles' candidate pairs connect.
 
-    Rows have `tile`, `side`, `reach`, `component`, `bands`, `signature` and `shingles`. Two rows of a tile are
-    candidates if they share a band key, lie at most `reach` apart in that bucket, and are not confined to the same
-    side. Neighbours are tried first, and a bucket is closed once it is connected, so near copies cost linear work.
+    Rows have `tile`, `side`, `reach`, `is_hub`, `component`, `bands`, `signature` and `shingles`. Two rows of a tile
+    that share a band key are candidates if one is its hub, or if they lie at most `reach` apart in that bucket and
+    are not confined to the same side. Hubs and neighbours are tried first, and a bucket is closed once it is
+    connected, so near copies cost linear work.
     """
-    side, reach = tiles["side"].to_numpy(), tiles["reach"].to_numpy()
+    tile, side, reach, is_hub = (tiles[name].to_numpy() for name in ("tile", "side", "reach", "is_hub"))
     bands = tiles["bands"].chunk(0).flatten().to_numpy().reshape(len(tiles), -1)
     signatures = np.frombuffer(from_binary(tiles["signature"].chunk(0))[0], np.uint8).reshape(len(tiles), -1)
     shingles, bounds = from_lists(tiles["shingles"].chunk(0))
     sets = np.split(shingles.to_numpy().view(np.uint64), bounds[1:-1])
     component = tiles["component"].to_numpy().copy()
 
-    keys = (bands + tiles["tile"].to_numpy()[:, None]).ravel()
+    def verified(one: np.ndarray, other: np.ndarray) -> Iterator[tuple[int, int]]:
+        for a, b in zip(*(ends.tolist() for ends in test.survivors(signatures, one, other))):
+            if component[a] != component[b] and _reaches(sets[a], sets[b], threshold):
+                lower, higher = sorted((int(component[a]), int(component[b])))
+                component[component == higher] = lower
+                yield higher, lower
+
+    hubs = np.flatnonzero(is_hub)
+    first, end = (np.searchsorted(tile, tile[hubs], edge) for edge in ("left", "right"))
+    hub, member = np.repeat(hubs, end - first), ranges(first, end - first)
+    banded = (bands[hub] == bands[member]).any(axis=1)
+    yield from verified(hub[banded], member[banded])
+
+    keys = (bands + tile[:, None]).ravel()
     entries = np.argsort(keys, kind="stable")
     for distance in count(1):
         buckets = np.append(run_starts(keys[entries]), len(entries))
@@ -124,11 +138,7 @@ def spanning_links(tiles: pa.Table, test: PosteriorTest, threshold: Fraction) ->
             one, other = one[first_shared], other[first_shared]
         else:
             one, other = np.divmod(np.unique(one * len(tiles) + other), len(tiles))
-
-        for a, b in zip(*(ends.tolist() for ends in test.survivors(signatures, one, other))):
-            if component[a] != component[b] and _reaches(sets[a], sets[b], threshold):
-                yield int(component[a]), int(component[b])
-                component[component == component[b]] = component[a]
+        yield from verified(one, other)
 
 
 def _reaches(one: np.ndarray, other: np.ndarray, threshold: Fraction) -> bool:

@@ -5,8 +5,9 @@
    *group*, so a document's set travels to a few groups instead of to dozens of buckets or to every pair.
 3. A task compares the signatures of a group's candidates batch by batch, prunes by the posterior of their
    similarity, and verifies the survivors on their full sets. It emits only links that connect something new.
-4. A *crowded* group is first cut into blocks, in which only neighbours are compared. That connects a family of near
-   copies in linear time. What is still apart then meets in tiles, except where counts prove that no link can exist.
+4. A *crowded* group is first cut into strips. There a member is compared only with its neighbours and with the group's
+   *hub*, the member that shares most buckets with others. That connects a family of near copies in linear time.
+5. What is still apart then meets in tiles, except where counts prove that no link can exist.
 """
 
 from __future__ import annotations
@@ -37,6 +38,8 @@ _SKETCH_CHUNK_BYTES = 512 << 10
 _PIECE_ROWS = 1024
 # A document with more shingles than this takes the room of several in a block.
 _SEAT_SHINGLES = 2048
+# Comparing neighbours copies no row, so strips can be small, which evens out the tasks.
+_STRIPS_PER_BLOCK = 8
 _UNLIMITED_REACH = 2**31 - 1
 # The kind of a crowded group's member is the sum of these: in its largest component, and able to be a link's core.
 _MAIN, _CORE = 1, 2
@@ -114,15 +117,7 @@ def _components(docs: DataFrame, rule: NearDuplicateRule) -> Stored:
 
     seats = _seats(sketches.where("first is null or doc_id = first"), rule)
     members = store_by_column(_described(docs.join(seats.for_join(), "doc_id"), rule, _EVIDENCE)).frame
-    blocks = members.select("doc_id", *_EVIDENCE, F.inline("groups")).withColumns(
-        {
-            "tile": F.xxhash64("group", F.pmod(F.xxhash64("group", "doc_id"), "blocks")),
-            "side": F.lit(BOTH_SIDES),
-            "reach": F.when(F.col("blocks") > 1, 1).otherwise(_UNLIMITED_REACH),
-            "component": F.col("doc_id"),
-        }
-    )
-    components = connected_components(copies.union(_links(blocks, rule).frame), "one", "other")
+    components = connected_components(copies.union(_links(_strips(members), rule).frame), "one", "other")
 
     tiles = _open_tiles(members, components, rule)
     if tiles is None or not (further := _links(tiles, rule)).rows:
@@ -151,18 +146,45 @@ def _describe(rule: NearDuplicateRule, fields: list[str], texts: pa.Array) -> pa
 
 
 def _seats(sketches: DataFrame, rule: NearDuplicateRule) -> Stored:
-    """For each document that shares a bucket, its `groups` and into how many `blocks` each of these is cut."""
+    """For each document that shares a bucket, its `groups`, each with its number of `blocks` and its `hub`."""
     room = F.ceil(F.col("n_shingles") / _SEAT_SHINGLES).alias("room")
     entries = sketches.select("doc_id", room, F.explode("bands").alias("bucket"))
     sizes = entries.groupBy("bucket").agg(F.min("doc_id").alias("group"), F.count("*").alias("count"))
     buckets = store(sizes.where("count > 1"), release_shuffles=True)
 
-    grouped = lookup(entries, buckets.select("bucket", "group"), ["bucket"], "doc_id", key_sizes=buckets.frame)
-    seats = store(grouped.select("group", "doc_id", "room").distinct(), release_shuffles=True).frame
-    blocks = F.ceil(F.sum("room") / rule.block_docs).alias("blocks")
-    groups = store(seats.groupBy("group").agg(blocks, F.count("*").alias("count")))
-    sized = lookup(seats, groups.select("group", "blocks"), ["group"], "doc_id", key_sizes=groups.frame)
-    return store(sized.groupBy("doc_id").agg(F.collect_set(F.struct("group", "blocks")).alias("groups")))
+    grouped = lookup(entries, buckets, ["bucket"], "doc_id", key_sizes=buckets.frame).groupBy("doc_id", "room")
+    per_doc = grouped.agg(F.collect_set("group").alias("group"), F.sum("count").alias("mates"))
+    seats = store(per_doc, release_shuffles=True).frame.withColumn("group", F.explode("group"))
+    groups = store(
+        seats.groupBy("group").agg(
+            F.count("*").alias("count"),
+            F.ceil(F.sum("room") / rule.block_docs).alias("blocks"),
+            F.max(F.struct("mates", "doc_id")).getField("doc_id").alias("hub"),
+        )
+    )
+    sized = lookup(seats, groups.select("group", "blocks", "hub"), ["group"], "doc_id", key_sizes=groups.frame)
+    return store(sized.groupBy("doc_id").agg(F.collect_set(F.struct("group", "blocks", "hub")).alias("groups")))
+
+
+def _strips(members: DataFrame) -> DataFrame:
+    """Seats in which a small group is one tile, and a crowded one is cut into strips that each hold its hub."""
+    crowded = F.col("blocks") > 1
+    strips = F.when(crowded, F.col("blocks") * _STRIPS_PER_BLOCK).otherwise(1)
+    is_hub = crowded & (F.col("doc_id") == F.col("hub"))
+    own = F.array(F.pmod(F.xxhash64("group", "doc_id"), strips))
+    return (
+        members.select("doc_id", *_EVIDENCE, F.inline("groups"))
+        .withColumn("strip", F.explode(F.when(is_hub, F.sequence(F.lit(0), strips - 1)).otherwise(own)))
+        .withColumns(
+            {
+                "tile": F.xxhash64("group", "strip"),
+                "side": F.lit(BOTH_SIDES),
+                "reach": F.when(crowded, 1).otherwise(_UNLIMITED_REACH),
+                "is_hub": is_hub,
+                "component": F.col("doc_id"),
+            }
+        )
+    )
 
 
 def _links(seats: DataFrame, rule: NearDuplicateRule) -> Stored:
@@ -176,8 +198,8 @@ def _links(seats: DataFrame, rule: NearDuplicateRule) -> Stored:
 
     # Each tile has an order of its own, so that a family's members get other neighbours in each of their groups.
     tiles = seats.repartition("tile").sortWithinPartitions("tile", F.xxhash64("tile", "doc_id"))
-    links = tiles.select("tile", "side", "reach", "component", *_EVIDENCE).mapInArrow(search, "one long, other long")
-    return store(links, release_shuffles=True)
+    needed = tiles.select("tile", "side", "reach", "is_hub", "component", *_EVIDENCE)
+    return store(needed.mapInArrow(search, "one long, other long"), release_shuffles=True)
 
 
 def _with_component(rows: DataFrame, components: Stored) -> DataFrame:
@@ -205,11 +227,14 @@ def _open_tiles(members: DataFrame, components: Stored, rule: NearDuplicateRule)
 
     hopeful = crowd.join(_linkable(crowd, rule.exact_threshold).for_join(), "doc_id")
     seats = hopeful.withColumn("group", F.explode("groups"))
-    seats = lookup(seats, divided.select("group", "main"), ["group"], "doc_id", key_sizes=divided.frame)
-    seats = seats.withColumn("kind", F.expr(f"if(component = main, {_MAIN}, 0) + if(core, {_CORE}, 0)"))
+    least = store(seats.groupBy("group").agg(F.min("private").alias("least")).join(divided.for_join(), "group"))
+    seats = lookup(seats, least.select("group", "main", "least"), ["group"], "doc_id", key_sizes=divided.frame)
+    is_main, is_core = F.col("component") == F.col("main"), _could_link(F.col("private"), rule.exact_threshold)
+    kind = is_main.cast("int") * _MAIN + is_core.cast("int") * _CORE
+    seats = seats.where(_could_link(F.col("least"), rule.exact_threshold)).withColumn("kind", kind)
 
-    def blocks_of(kind: int) -> Column:
-        return F.ceil(F.sum(F.when(F.col("kind") == kind, F.col("room")).otherwise(0)) / rule.block_docs)
+    def blocks_of(number: int) -> Column:
+        return F.ceil(F.sum(F.when(F.col("kind") == number, F.col("room")).otherwise(0)) / rule.block_docs)
 
     layouts = store(seats.groupBy("group").agg(F.array(*map(blocks_of, range(_KINDS))).alias("blocks")))
     seats = lookup(seats, layouts, ["group"], "doc_id", key_sizes=divided.frame)
@@ -223,17 +248,16 @@ def _open_tiles(members: DataFrame, components: Stored, rule: NearDuplicateRule)
                 "tile": F.xxhash64("group", F.least("own", "other"), F.greatest("own", "other")),
                 "side": F.signum(F.col("own") - F.col("other")).cast("int"),
                 "reach": F.lit(_UNLIMITED_REACH),
+                "is_hub": F.lit(False),
             }
         )
     )
 
 
 def _linkable(crowd: DataFrame, threshold: Fraction) -> Stored:
-    """The documents that can have a link to another component, with their `room` and whether they are a `core`.
+    """The documents that can have a link to another component, with their `shared` and `private` shingle counts.
 
-    A shingle is private if no other component holds it. Across components, the similarity of two documents is at
-    most shared / (shared + both private counts), for the shared count of either. So each must reach the threshold
-    with its own private count, and the one that has fewer, the core, even with twice its own.
+    A shingle is private if no other component holds it.
     """
     sized = crowd.withColumn("size", F.size("shingles"))
     shingles = sized.select("doc_id", "component", "size", F.explode("shingles").alias("key"))
@@ -244,10 +268,13 @@ def _linkable(crowd: DataFrame, threshold: Fraction) -> Stored:
         .groupBy("doc_id")
         .agg(F.count("*").alias("shared"), F.min("size").alias("size"))
     )
+    derived = {"private": F.col("size") - F.col("shared"), "room": F.ceil(F.col("size") / _SEAT_SHINGLES)}
+    return store(counts.withColumns(derived).where(_could_link(F.lit(0), threshold)), release_shuffles=True)
+
 
-    def reaches(private_counts: int) -> Column:
-        union = F.col("shared") + private_counts * (F.col("size") - F.col("shared"))
-        return F.col("shared") * threshold.denominator >= union * threshold.numerator
+def _could_link(partner_private: Column, threshold: Fraction) -> Column:
+    """Whether a document can reach the threshold with one of another component that has so many private shingles.
 
-    room = F.ceil(F.col("size") / _SEAT_SHINGLES).alias("room")
-    return store(counts.where(reaches(1)).select("doc_id", room, reaches(2).alias("core")), release_shuffles=True)
+    Of two linked documents, the one with fewer passes this test even with its own number. It is the link's *core*.
+    """
+    return F.col("shared") * threshold.denominator >= (F.col("size") + partner_private) * threshold.numerator

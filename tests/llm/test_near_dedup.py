@@ -56,13 +56,26 @@ def test_crowded_groups_lose_no_link(spark, as_if_large):
     assert_rows(group_near_duplicates(corpus.frame(spark, rows), NearDuplicateRule(block_docs=12)), list(model(rows)))
 
 
-def test_a_template_site_with_true_copies_needs_no_grid_of_tiles(spark, monkeypatch):
-    own_parts = [corpus.prose(f"own{at}", 20) for at in range(600)] + [corpus.prose(f"own{at}", 19) for at in range(50)]
-    rows = corpus.numbered([f"{corpus.prose('menu', 80)} {own}" for own in own_parts])
+CROWDS = {
+    "template site with true copies": [
+        f"{corpus.prose('menu', 80)} {corpus.prose(f'own{at % 600}', 20 - at // 600)}" for at in range(650)
+    ],
+    "copies that match only their original": [
+        corpus.edited(CHANCE, corpus.prose("original", 200), min(at, 1) * 5) for at in range(600)
+    ],
+    "a passage with more or less text after it": [
+        f"{corpus.prose('passage', 94)} {corpus.prose(f'own{at}', 8 + at % 25)}" for at in range(600)
+    ],
+}
+
+
+@pytest.mark.parametrize("texts", CROWDS.values(), ids=CROWDS)
+def test_typical_crowds_need_no_grid_of_tiles(spark, monkeypatch, texts):
+    rows = corpus.numbered(texts)
     seats, links = [], near_dedup._links
     monkeypatch.setattr(near_dedup, "_links", lambda rows, rule: seats.append(rows.count()) or links(rows, rule))
     assert_rows(group_near_duplicates(corpus.frame(spark, rows), NearDuplicateRule(block_docs=16)), list(model(rows)))
-    assert seats[1] < seats[0]
+    assert sum(seats[1:]) < seats[0]
 
 
 def test_no_rows(spark):
