@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -28,6 +28,7 @@ from pagesift.settings import InvalidSetting
 from pagesift.storage.scratch import store
 
 _FOUND = "query_id long, vec_id long, score double"
+_LEAST_TILE_ROWS = 128
 _PROBE_CHUNK_VALUES = 1 << 14
 
 
@@ -40,7 +41,8 @@ class SearchPlan:
     bucket_rows: tables get more buckets as the data grows, so that these hold at most about so many vectors.
     target_recall: the share of the sampled queries' true neighbours that the probes must reach.
     sample_queries, sample_vectors: bounds of the samples on which the probes and the centre are fitted.
-    tile_rows: about the most vectors, and the most queries, of one bucket that meet in one task.
+    tile_rows: about the most vectors, and the most queries, of one bucket that meet in one task. Tiles are made
+        smaller still where that is more than a shuffle partition's share of the index.
     """
 
     neighbours: int = 10
@@ -96,6 +98,8 @@ def find_neighbours(
     hashing = CrossPolytopes.draw(centre, plan.tables, math.ceil(count / plan.bucket_rows), plan.seed)
     contenders = _without_surplus_copies(vectors, plan.neighbours + 1)
     index = store(contenders.withColumn("buckets", _buckets(hashing, 1))).frame
+    fair_share = count * plan.tables // int(spark.conf.get("spark.sql.shuffle.partitions"))
+    plan = replace(plan, tile_rows=min(plan.tile_rows, max(fair_share, _LEAST_TILE_ROWS)))
     probes, recall = _calibrate(index, sampled, hashing, plan)
 
     probing = store(queries.withColumn("buckets", _buckets(hashing, probes))).frame
