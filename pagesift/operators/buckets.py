@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,11 @@ _MAX_COMMON_SHINGLES = 500_000
 _SLICE_ROWS = 512
 
 
+def compared_shingles(similarity: Similarity) -> Column:
+    """The set on which the similarity of a `text_norm` is measured."""
+    return folded(shingle_hashes("text_norm", similarity.ngram_size), similarity.num_features)
+
+
 def minhash_buckets(shingles: Column | str, layout: MinHashTables) -> Column:
     """One key per MinHash table. They depend on the document alone, so they can be stored and reused."""
     return _keys("minhash_keys", shingles, lambda sets: kernel.minhash_keys(sets, layout))
@@ -45,16 +52,15 @@ def with_minhashes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     return hashed.withColumns({"signature": minhash_signature("_shingles"), "buckets": buckets}).drop("_shingles")
 
 
-def rare_pair_buckets(shingles: Column, sample: DataFrame, similarity: Similarity) -> Column:
-    """Keys made of two rare shingles, which every pair of near copies is certain to share.
-
-    The `sample` shows which shingles are common, such as those of menus and footers, so that they stay out of the
-    keys. At most `_MAX_COMMON_SHINGLES` of them are fetched, and broadcast as a table of at most 8 MB.
-    """
+def shingle_commonness(shingles: Column, sample: DataFrame) -> np.ndarray:
+    """Which shingles of the `sample` are common, such as those of menus and footers, as a table of at most 8 MB."""
     counts = sample.select(F.explode(shingles).alias("shingle")).groupBy("shingle").count()
     common = counts.where("count > 1").orderBy(F.desc("count"), "shingle").limit(_MAX_COMMON_SHINGLES).toArrow()
-    table = kernel.commonness_table(common["shingle"].to_numpy(), common["count"].to_numpy())
-    commonness = sample.sparkSession.sparkContext.broadcast(table)
+    return kernel.commonness_table(common["shingle"].to_numpy(), common["count"].to_numpy())
+
+
+def rare_pair_buckets(shingles: Column, commonness: Broadcast, similarity: Similarity) -> Column:
+    """Keys made of two rare shingles. Under one `shingle_commonness`, every pair of near copies shares a key."""
     threshold = similarity.threshold
     return _keys("rare_pair_keys", shingles, lambda sets: kernel.rare_pair_keys(sets, threshold, commonness.value))
 

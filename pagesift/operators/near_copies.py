@@ -12,11 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, IntegerType, LongType, StructField, StructType
 
-from pagesift.functions.shingles import folded, shingle_hashes
 from pagesift.kernels import summaries
 from pagesift.kernels.batches import whole_groups
 from pagesift.kernels.overlap import find_matches
-from pagesift.operators.buckets import minhash_buckets, rare_pair_buckets
+from pagesift.operators.buckets import compared_shingles, minhash_buckets, rare_pair_buckets, shingle_commonness
 from pagesift.operators.candidate_groups import FRESH, PROBE, TARGET, CandidateGroups, group_members, hot_buckets
 from pagesift.operators.crowds import Crowd
 from pagesift.operators.exact_copies import DOC_ORDER
@@ -120,7 +119,7 @@ class NearCopySearch:
 
     @cached_property
     def _shingles(self) -> Column:
-        return folded(shingle_hashes("text_norm", self.similarity.ngram_size), self.similarity.num_features)
+        return compared_shingles(self.similarity)
 
     @property
     def _doc(self) -> Column:
@@ -187,7 +186,9 @@ class NearCopySearch:
             buckets = self._minhash_keys
         else:
             share = min(_MAX_SAMPLE_SHARE, limits.sample_docs / max(docs.rows, 1))
-            buckets = rare_pair_buckets(self._shingles, self._sample(docs, share), self.similarity)
+            commonness = shingle_commonness(self._shingles, self._sample(docs, share))
+            shared = docs.frame.sparkSession.sparkContext.broadcast(commonness)
+            buckets = rare_pair_buckets(self._shingles, shared, self.similarity)
 
         conditions = {PROBE: self.probes, TARGET: self.targets, FRESH: self.fresh}
         role = sum(F.lit(bit) if test is None else F.when(test, bit).otherwise(0) for bit, test in conditions.items())

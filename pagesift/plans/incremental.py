@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +18,7 @@ from pagesift.operators.per_crawl import crawl_ids_in
 from pagesift.operators.skew import lookup
 from pagesift.operators.totals import stacked
 from pagesift.settings import Cleaning, Similarity
+from pagesift.sinks.key_index import KeyIndex
 from pagesift.sinks.warehouse import Token, WarehouseTable, WriteMode
 from pagesift.storage.folders import Folder
 from pagesift.storage.scratch import Stored, shuffled, store
@@ -27,6 +28,8 @@ _ENTRY_COLUMNS = (
     "withdrawal boolean, crawl_id string, line_id long, source_file string, url string, "
     "digest binary, text_norm string, buckets array<long>"
 )
+_CHANGED = ["line_id", "crawl_id", "url"]
+_CHANGE_COLUMNS = "line_id long, crawl_id string, url string, change_kind string"
 
 
 class KeptDocs:
@@ -36,12 +39,15 @@ class KeptDocs:
     that row is withdrawn: because an earlier copy of the text has come, or an earlier near copy. Arrivals can only
     add earlier matches and never take one away, so a withdrawal is final. Withdrawn rows stay, as they still remove
     their own later matches. A table keeps the `cleaning` and `similarity` of its first documents.
+
+    Arrivals are compared only with the stored rows that the `index` names for them. A missing index is built again.
     """
 
     def __init__(
         self, spark: SparkSession, path: str, cleaning: Cleaning = Cleaning(), similarity: Similarity = Similarity()
     ):
         self.table = WarehouseTable(spark, path, partition_by=None, cluster_by=())
+        self.index = KeyIndex(spark, f"{self.table.path}/index", similarity)
         self._cleaning = cleaning
         self._similarity = similarity
         self._schema = StructType.fromDDL(_ENTRY_COLUMNS)
@@ -52,20 +58,32 @@ class KeptDocs:
         kept = survivors.join(shuffled(withdrawn.select("line_id")), "line_id", "left_anti")
         return kept.select("line_id", "crawl_id", "source_file", "url", "text_norm")
 
-    def add(self, docs: DataFrame, token: Token | None = None) -> None:
-        """Take in parsed documents, in one step that happens completely or not at all. Known rows change nothing."""
+    def add(self, docs: DataFrame, token: Token | None = None) -> DataFrame:
+        """Take in parsed documents, in one step that happens completely or not at all. Known rows change nothing.
+
+        Gives the `line_id`, `crawl_id` and `url` of the documents that this has 'added' or 'withdrawn' (`change_kind`).
+        """
         if self.table.has_loaded(token):
-            return
+            return self.table.spark.createDataFrame([], _CHANGE_COLUMNS)
         self._check_settings()
         arrivals = store(self._survivors_of(docs))
         if self.table.row_count():
-            entering, leaving = self._changes(arrivals)
+            entering, keys, removed = self._changes(arrivals)
         else:
-            entering, leaving = arrivals.frame, self._removed(NearCopySearch(arrivals, self._similarity))
-        entries = [entering.withColumn("withdrawal", F.lit(False)), leaving.withColumn("withdrawal", F.lit(True))]
-        self.table.load(stacked(entries).select(*self._schema.names), WriteMode.APPEND, token=token)
+            entering, keys = arrivals.frame, self.index.keys_of(arrivals)
+            removed = self._removed(NearCopySearch(arrivals, self._similarity))
+        leaving = store(removed).frame.withColumn("withdrawal", F.lit(True))
+        entries = stacked([entering.withColumn("withdrawal", F.lit(False)), leaving])
+
+        # The keys go first: a stop between the two loads must not leave a stored row that no arrival can find.
+        self.index.add(keys)
+        self.table.load(entries.select(*self._schema.names), WriteMode.APPEND, token=token)
         self.table.compact(cluster_by=["crawl_id", "withdrawal", "line_id"])
 
+        net = entries.groupBy(*_CHANGED).agg(F.sum(F.when(F.col("withdrawal"), -1).otherwise(1)).alias("change"))
+        kind = F.when(F.col("change") > 0, "added").otherwise("withdrawn")
+        return net.where("change != 0").select(*_CHANGED, kind.alias("change_kind"))
+
     def _check_settings(self) -> None:
         folder = Folder(self.table.spark, self.table.path)
         rules = asdict(self._cleaning) | asdict(self._similarity)
@@ -85,38 +103,39 @@ class KeptDocs:
             return firsts.withColumn("buckets", F.lit(None).cast("array<long>"))
         return with_minhashes(firsts, self._similarity).drop("signature")
 
-    def _changes(self, arrivals: Stored) -> tuple[DataFrame, DataFrame]:
-        """The arrivals that become survivors, and the lines, stored or arriving, that have to be withdrawn."""
-        in_these_crawls = F.col("crawl_id").isin(crawl_ids_in(arrivals.frame))
-        stored, withdrawn = (entries.where(in_these_crawls) for entries in self._entries())
-        withdrawn = shuffled(withdrawn.select("line_id", "withdrawal"))
+    def _changes(self, arrivals: Stored) -> tuple[DataFrame, Stored, DataFrame]:
+        """The arrivals that become survivors, their keys, and the lines, stored or arriving, to be withdrawn."""
+        if not self.index.table.exists():
+            self.index.add(self.index.keys_of(store(self._entries()[0])))
+        crawl_ids = crawl_ids_in(arrivals.frame)
+        stored, withdrawn = (entries.where(F.col("crawl_id").isin(crawl_ids)) for entries in self._entries())
 
         renamed = {f"new_{name}": name for name in DOC_ORDER}
         same_text = stored.join(arrivals.select(*TEXT_IN_CRAWL, **renamed).for_join(), list(TEXT_IN_CRAWL))
         displaced = F.struct(*(F.col(new).alias(name) for new, name in renamed.items())) < F.struct(*DOC_ORDER)
-        rivals = store(same_text.select("crawl_id", "line_id", "new_line_id", displaced.alias("displaced")))
+        rivals = store(same_text.select(*_CHANGED, "new_line_id", displaced.alias("displaced")))
         beaten = rivals.where("not displaced").select(line_id="new_line_id")
         entering = arrivals.frame.join(beaten.for_join(), "line_id", "left_anti")
 
-        neighbours = self._within_reach(stored, entering).join(withdrawn, "line_id", "left")
+        keys = self.index.keys_of(replace(arrivals, frame=entering))
+        reached, replaced = self.index.lines_sharing(keys, crawl_ids), rivals.where("displaced").select(*_CHANGED)
+        concerned = store(reached.frame.union(replaced.frame.select("line_id")))
+        gone = store(_lines(withdrawn, concerned).select("line_id", "withdrawal")).for_join()
+
+        neighbours = _lines(stored, reached).join(gone, "line_id", "left")
         pool = store(stacked([entering.withColumn("fresh", F.lit(True)), neighbours]))
         search = NearCopySearch(pool, self._similarity, probes=F.isnull("withdrawal"), fresh=F.col("fresh"))
-        replaced = rivals.frame.where("displaced").join(withdrawn, "line_id", "left_anti")
-        return entering, stacked([self._removed(search), replaced.select("crawl_id", "line_id")]).distinct()
-
-    def _within_reach(self, stored: DataFrame, entering: DataFrame) -> DataFrame:
-        """The stored rows that the search needs: with stored buckets, only those that share one with an arrival."""
-        if self._similarity.minhash is None:
-            return stored
-        bucket = F.explode("buckets").alias("bucket")
-        new_buckets = store(entering.select(bucket).distinct())
-        touched = lookup(stored.select("line_id", bucket), new_buckets, ["bucket"], "line_id", "left_semi")
-        lines = store(touched.select("line_id").distinct())
-        return narrowed_to(stored, lines, "line_id").join(lines.for_join(), "line_id", "left_semi")
+        leaving = stacked([self._removed(search), replaced.frame.join(gone, "line_id", "left_anti")])
+        return entering, keys, leaving.distinct()
 
     @staticmethod
     def _removed(search: NearCopySearch) -> DataFrame:
-        return search.sufficient_matches().selectExpr("crawl_id", "line_id_b as line_id")
+        return search.sufficient_matches().selectExpr("line_id_b as line_id", "crawl_id", "url_b as url")
+
+
+def _lines(entries: DataFrame, wanted: Stored) -> DataFrame:
+    """The `entries` whose `line_id` is `wanted`. They are not shuffled if the wanted ones are few."""
+    return narrowed_to(entries, wanted, "line_id").join(wanted.for_join(), "line_id", "left_semi")
 
 
 def split_by_lateness(docs: DataFrame, window: timedelta = timedelta(hours=504)) -> tuple[DataFrame, DataFrame]:
@@ -125,13 +144,3 @@ def split_by_lateness(docs: DataFrame, window: timedelta = timedelta(hours=504))
     timed = lookup(docs, starts, ["crawl_id"], "line_id")
     late = F.unix_micros("parsed_at") - F.unix_micros("started_at") > window // timedelta(microseconds=1)
     return timed.where(~late).select(*docs.columns), timed.where(late).select(*docs.columns)
-
-
-def add_late_docs(kept: KeptDocs, docs: DataFrame) -> DataFrame:
-    """Add `docs` to the table, and give the documents that this has 'added' or 'withdrawn' as `change_kind`."""
-    before = kept.read().withColumn("change", F.lit(-1))
-    kept.add(docs)
-    after = kept.read().withColumn("change", F.lit(1))
-    changes = stacked([before, after]).groupBy("line_id", "crawl_id", "url").agg(F.sum("change").alias("change"))
-    kind = F.when(F.col("change") > 0, "added").otherwise("withdrawn")
-    return changes.where("change != 0").select("line_id", "crawl_id", "url", kind.alias("change_kind"))

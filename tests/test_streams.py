@@ -4,6 +4,8 @@ import os
 import random
 from collections import Counter
 from pathlib import Path
+from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -13,16 +15,20 @@ from pyspark.errors import StreamingQueryException
 from pagesift import Similarity, schemas
 from pagesift.operators.cleaning import clean_docs
 from pagesift.operators.exact_copies import with_digest
+from pagesift.plans import incremental
 from pagesift.plans.incremental import KeptDocs
 from pagesift.settings import MINHASH_SIMILARITY
+from pagesift.sinks.key_index import KeyIndex
 from pagesift.sinks.raw_folder import RawFolder
 from pagesift.sources.tables import stream_parquet
-from pagesift.storage.scratch import shared_folder
+from pagesift.storage.scratch import shared_folder, store
 from pagesift.streaming.dashboard import LiveCounts
 from pagesift.streaming.deduplicate import FirstCopies, follow_kept_docs
 from pagesift.streaming.extract import ExtractedDocs
 from tests import brute_force, made_up
-from tests.support import assert_rows, frame_of, plan_of, session_settings
+from tests.support import assert_rows, frame_of, plan_of, plans_of_stored, session_settings
+
+both_searches = pytest.mark.parametrize("similarity", [Similarity(), MINHASH_SIMILARITY], ids=["rare pairs", "minhash"])
 
 
 def arrivals(inbox, table, rows, files):
@@ -48,7 +54,7 @@ def crash_after_writing(table, start):
         start().awaitTermination()
 
 
-@pytest.mark.parametrize("similarity", [Similarity(), MINHASH_SIMILARITY], ids=["rare pairs", "minhash"])
+@both_searches
 def test_kept_documents_are_right_after_every_batch(spark, tmp_path, similarity):
     kept = KeptDocs(spark, tmp_path / "kept", similarity=similarity)
 
@@ -67,6 +73,63 @@ def test_kept_documents_are_right_after_every_batch(spark, tmp_path, similarity)
     assert kept.table.row_count() == entries
 
 
+def pages_after_a_near_copy(count):
+    """A near copy of the first of `count` unrelated pages, and then those pages. The copy is the earliest of all."""
+    texts = [made_up.words(f"page{at}x") for at in range(count)]
+    in_order = enumerate([f"{texts[0]} changed", *texts])
+    return [made_up.page(text, line_id=at, url=f"https://site.example/{at:04}") for at, text in in_order]
+
+
+@both_searches
+def test_an_arrival_meets_only_the_stored_rows_that_share_a_key(spark, tmp_path, similarity, monkeypatch):
+    copy, *pages = pages_after_a_near_copy(200)
+    KeptDocs(spark, tmp_path, similarity=similarity).add(frame_of(spark, "crawl_docs", pages))
+
+    search = Mock(wraps=incremental.NearCopySearch)
+    monkeypatch.setattr(incremental, "NearCopySearch", search)
+    kept = KeptDocs(spark, tmp_path, similarity=similarity)
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "10000"}), plans_of_stored() as plans:
+        changes = kept.add(frame_of(spark, "crawl_docs", [copy]), token="late")
+
+    assert dict(changes.select("url", "change_kind").collect()) == {copy["url"]: "added", pages[0]["url"]: "withdrawn"}
+    assert search.call_args.args[0].rows == 2
+    scans = [line for plan in plans for line in plan.splitlines() if "FileScan" in line]
+    assert all("EqualTo(crawl_id,spring)" in scan for scan in scans)
+    assert ["EqualTo(bucket," in scan for scan in scans if "bucket:bigint" in scan] == [True]
+    assert ["EqualTo(line_id," in scan for scan in scans if "text_norm:string" in scan] == [True]
+    assert kept.add(frame_of(spark, "crawl_docs", [copy]), token="late").collect() == []
+
+
+def test_no_match_is_lost_with_the_index_or_by_a_stop_after_its_load(spark, tmp_path, as_if_large):
+    copy, *pages = pages_after_a_near_copy(5)
+    KeptDocs(spark, tmp_path).add(frame_of(spark, "crawl_docs", pages))
+    (tmp_path / "index").rename(tmp_path / "mislaid")
+
+    kept = KeptDocs(spark, tmp_path)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(kept.table, "load", Mock(side_effect=ConnectionError))
+        kept.add(frame_of(spark, "crawl_docs", [copy]))
+    assert_rows(kept.read(), brute_force.final_docs(pages))
+    kept.add(frame_of(spark, "crawl_docs", [copy]))
+    assert_rows(kept.read(), brute_force.final_docs([copy, *pages]))
+
+
+def test_many_batches_leave_the_key_index_in_a_few_sorted_files(spark, tmp_path):
+    index = KeyIndex(spark, tmp_path, MINHASH_SIMILARITY)
+
+    def keys(start, end):
+        columns = "if(id % 2 = 0, 'spring', 'autumn') as crawl_id", "id as line_id", "array(id % 5, -id - 1) as buckets"
+        return index.keys_of(store(spark.range(start, end, numPartitions=1).selectExpr(*columns)))
+
+    for batch in range(17):
+        index.add(keys(10 * batch, 10 * batch + 10))
+    files = [pq.ParquetFile(urlparse(uri).path).read() for uri in index.table.read().inputFiles()]
+    assert len(files) == 2
+    assert all(rows.equals(rows.sort_by([("crawl_id", "ascending"), ("bucket", "ascending")])) for rows in files)
+    assert_rows(index.lines_sharing(keys(200, 201), ["spring"]).frame, [{"line_id": at} for at in range(0, 170, 10)])
+    assert index.lines_sharing(keys(0, 0), []).rows == 0
+
+
 def test_a_table_of_kept_documents_refuses_other_settings(spark, tmp_path):
     pages = frame_of(spark, "crawl_docs", made_up.numbered([made_up.page(made_up.words("one"))]))
     KeptDocs(spark, tmp_path).add(pages)
