@@ -9,11 +9,12 @@ A file holds the arrays of one or more consecutive shards, followed by one `_LAY
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyarrow import fs
 
 from pagesift.llm.kernels.arrays import bounds_of, mix, run_starts
@@ -53,7 +54,8 @@ class HashArrays:
     """2 ** shard_bits shards in 2 ** file_bits files under `folder`. Each entry has `width` counts.
 
     Files are mapped where they lie, so all workers of a machine share one copy in its page cache. That needs a
-    mounted folder. From any other store a table is read into memory, which is refused above 256 MB.
+    mounted folder. From any other store `find` reads a table into memory, which is refused above 256 MB.
+    `open_shard` works on every store and at every size.
     """
 
     folder: str
@@ -79,7 +81,7 @@ class HashArrays:
 
     def gather(self, file: int, shards: HashArrays) -> None:
         """Write one of this table's files from the same table with a file per shard, one shard at a time."""
-        per_file = 1 << (self.shard_bits - self.file_bits)
+        per_file = self._shards_per_file
 
         def chunks() -> Iterator[bytes]:
             layouts, written = np.zeros(per_file, _LAYOUT), 0
@@ -102,20 +104,46 @@ class HashArrays:
         """The entry number and the row of counts of each of the sorted hashes; all 0 for an absent one."""
         numbers, counts = np.zeros(len(hashes), np.int64), np.zeros((len(hashes), self.width), np.int64)
         for file, part in shard_slices(hashes, self.file_bits):
-            found, *entries = self._search(self._content(file), hashes[part])
+            found, *entries = self._search(self._content(file), self._shards_per_file, hashes[part])
             numbers[part][found], counts[part][found] = entries
         return numbers, counts
 
-    def _search(self, content: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def shards_of(self, hashes: np.ndarray) -> np.ndarray:
+        return _leading_bits(hashes, self.shard_bits)
+
+    def open_shard(self, shard: int) -> Callable[[np.ndarray], np.ndarray]:
+        """Map or read one shard alone. The function gives the rows of counts of its hashes, in any order."""
+        file, number = divmod(shard, self._shards_per_file)
+        files, path = self._locate(file)
+        with pa.memory_map(path) if isinstance(files, fs.LocalFileSystem) else files.open_input_file(path) as source:
+            footer = source.seek(source.size() - self._shards_per_file * _LAYOUT.itemsize)
+            starts = np.frombuffer(source.read(), _LAYOUT)[_SECTIONS[0]].tolist()
+            edges = [*starts, footer if len(starts) > 1 else source.size()]
+            source.seek(edges[number])
+            content = np.frombuffer(source.read_buffer(edges[number + 1] - edges[number]), np.uint8)
+
+        def counts_of(hashes: np.ndarray) -> np.ndarray:
+            counts = np.zeros((len(hashes), self.width), np.int64)
+            found, _, rows = self._search(content, 1, hashes)
+            counts[found] = rows
+            return counts
+
+        return counts_of
+
+    @property
+    def _shards_per_file(self) -> int:
+        return 1 << (self.shard_bits - self.file_bits)
+
+    def _search(self, content: np.ndarray, per_file: int, hashes: np.ndarray) -> tuple[np.ndarray, ...]:
         """Bisect the slots of all hashes at once. Gives the positions of those found, their numbers and counts."""
-        per_file, shards = 1 << (self.shard_bits - self.file_bits), _leading_bits(hashes, self.shard_bits)
+        shards = self.shards_of(hashes)
         layout = content[-per_file * _LAYOUT.itemsize :].view(_LAYOUT).take(shards & (per_file - 1))
         words, tails = content.view("<u4"), content.view(f"<u{self.stored_bits // 8}")
 
         slots, sought = self._split(hashes, layout["slot_bits"].astype(np.uint64))
         slots, first = slots + (layout["slot_starts"] >> 2), layout["tails"] // tails.itemsize
         place, end = first + words[slots], first + words[slots + 1]
-        for bit in reversed(range(int((end - place).max()).bit_length())):
+        for bit in reversed(range(int((end - place).max(initial=0)).bit_length())):
             probe = place + (1 << bit)
             place += ((probe < end) & (tails.take(probe, mode="clip") <= sought)) * (1 << bit)
         found = np.flatnonzero((place < end) & (tails[place] == sought))

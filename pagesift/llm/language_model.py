@@ -7,12 +7,16 @@ reducer writes one shard of sorted hash arrays to the shared folder, where scori
 Kneser-Ney also needs to know how many distinct words precede an n-gram, and how its followers are distributed. If
 all longer n-grams occurred once, both would follow from the n-gram's own count. So only the *repeated* longer
 n-grams hand corrections down to the next order, and the many singletons are never shuffled twice.
+
+A *routed* model is for a folder that cannot be mapped, or for more text than one machine can cache the counts of.
+Its words keep their hashes instead of being numbered, and scoring sends the n-grams to the shards. No task then
+needs more than one shard, at the price of larger shuffles. The scores are the same.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import partial
 from itertools import chain
@@ -25,10 +29,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagesift.llm.frames import Carried, by_chunks, chunk_slices
-from pagesift.llm.kernels.arrays import as_struct, ranges, reduce_rows
+from pagesift.llm.kernels.arrays import as_struct, ranges, reduce_rows, run_starts
 from pagesift.llm.kernels.gram_counts import GramCounts, order_of
 from pagesift.llm.kernels.hash_arrays import HashArrays, narrowed, row_hashes
 from pagesift.llm.kernels.words import LOWER_CASE, split_words
+from pagesift.llm.routed_lookup import Fetched, with_routed_lookups
 from pagesift.settings import InvalidSetting
 from pagesift.storage.folders import Folder
 from pagesift.storage.scratch import session_folder, short_lived_stores, staging_folder, store
@@ -61,6 +66,7 @@ class KneserNeyModel:
     unigram_tally: list[int]
     vocabulary_size: int
     train_tokens: int
+    routed: bool = False
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> KneserNeyModel:
@@ -69,7 +75,7 @@ class KneserNeyModel:
         return cls(**json.loads(place.read_text(_DESCRIPTION)) | {"folder": place.uri})
 
     def score(self, docs: DataFrame, text_column: str = "text") -> DataFrame:
-        """Score each whole text, without a shuffle. Adds:
+        """Score each whole text, without a shuffle unless the model is routed. Adds:
 
         n_tokens, n_known: its words and one end, and how many of these occur in the training texts.
         score, perplexity: its log10 probability, and 10 ** (-score / n_tokens).
@@ -78,15 +84,40 @@ class KneserNeyModel:
         A null or empty text is the end token alone. Every row is scored on its own, so repeated rows stay. Other
         columns pass through, unless an output has their name.
         """
-        vocabulary, *tables = _tables(self.folder, self.shard_bits, self.fan_out_bits)
-        compute = partial(self._score_chunk, vocabulary, tables)
-        measures = "n_tokens long, n_known long, base_score double, score double"
+        tables = _tables(self.folder, self.shard_bits, self.fan_out_bits)
+        scorer = _Scorer(self.discounts, self.unigram_tally, self.vocabulary_size, self.train_tokens, self.routed)
+        measures = "struct<n_tokens long, n_known long, base_score double, score double>"
         carried = Carried(docs, text=text_column)
-        scored = carried.frame.withColumn("found", by_chunks(compute, measures, "text", chunk_bytes=_CHUNK_BYTES))
+        if self.routed:
+            scored = with_routed_lookups(
+                carried.frame, carried.spread, tables, scorer.sought, scorer.score_chunk, measures, _CHUNK_BYTES
+            )
+        else:
+            compute = partial(scorer.score_chunk, tables)
+            scored = carried.frame.withColumn("found", by_chunks(compute, measures, "text", chunk_bytes=_CHUNK_BYTES))
         outputs = {name: F.col("found")[name] for name in scored.schema["found"].dataType.names}
         return carried.restore(scored, outputs | {"perplexity": 10 ** (-outputs["score"] / outputs["n_tokens"])})
 
-    def _score_chunk(self, vocabulary: HashArrays, tables: list[HashArrays], texts: pa.Array) -> pa.Array:
+
+@dataclass(frozen=True)
+class _Scorer:
+    """The part of a model that travels to the scoring tasks."""
+
+    discounts: list[list[float]]
+    unigram_tally: list[int]
+    vocabulary_size: int
+    train_tokens: int
+    routed: bool
+
+    def sought(self, texts: pa.Array) -> list[np.ndarray]:
+        """The hashes that scoring looks up in each table of a routed model, whose words hash like its unigrams."""
+        tokens, bounds = _tokens(texts)
+        orders = range(1, len(self.discounts) + 1)
+        grams = [np.sort(row_hashes(_grams(tokens, bounds, order)[1])) for order in orders]
+        return [hashes[run_starts(hashes)] for hashes in (grams[0], *grams)]
+
+    def score_chunk(self, all_tables: Sequence[HashArrays | Fetched], texts: pa.Array) -> pa.Array:
+        vocabulary, *tables = all_tables
         tokens, bounds = _tokens(texts)
         numbers, seen = _numbered(tokens, vocabulary)
         singles, doubles, *higher, total = self.unigram_tally
@@ -94,7 +125,7 @@ class KneserNeyModel:
         contexts, context_at = np.array([[total, singles, doubles, sum(higher)]]), np.zeros(len(tokens), np.int64)
 
         for order, (table, discounts) in enumerate(zip(tables, self.discounts), 1):
-            starts, words = _grams(numbers, bounds, order)
+            starts, words = _grams(tokens if self.routed else numbers, bounds, order)
             hashes, gram = np.unique(row_hashes(words), return_inverse=True)
             rows = table.find(hashes)[1]
             kept_mass = rows[:, 0] - np.array([0, *discounts])[np.minimum(rows[:, 0], 3)]
@@ -125,13 +156,15 @@ def train_kneser_ney(
     folder: str | None = None,
     shard_grams: int = 1 << 20,
     fan_out_bits: int = 8,
+    routed: bool | None = None,
 ) -> KneserNeyModel:
     """Count all n-grams of all texts, which are split at ASCII white space with A-Z in lower case.
 
-    folder: an empty or missing place that all executors mount. By default the model lasts as long as the session.
+    folder: an empty or missing place that all executors share. By default the model lasts as long as the session.
     shard_grams: about the most n-grams that one task merges.
     fan_out_bits: a task cuts its counts into at most 2 ** fan_out_bits blocks, and a table has no more files than
         that, so work stays in large batches at any size. More shards are reached by shuffling again.
+    routed: whether to make a routed model. By default it is one if the folder is not mounted, as on HDFS or S3.
 
     A null text is empty, and repeated rows count as often as they occur. An order whose counts are too few to
     estimate discounts gets FALLBACK_DISCOUNTS. Without any row, every token is unknown and has probability 1.
@@ -142,32 +175,37 @@ def train_kneser_ney(
     place = Folder(spark, folder or session_folder(spark, "language-model"))
     if place.names():
         raise FileExistsError(f"{place.uri} is not empty")
+    if routed is None:
+        routed = not place.uri.startswith("file:")
+    texts = docs.select(F.col(text_column).alias("text"))
     with short_lived_stores(spark):
-        model = _train(docs.select(F.col(text_column).alias("text")), order, place.uri, shard_grams, fan_out_bits)
+        model = _train(texts, order, place.uri, shard_grams, fan_out_bits, routed)
     place.publish_text(_DESCRIPTION, json.dumps(asdict(model)))
     return model
 
 
-def _train(texts: DataFrame, order: int, folder: str, shard_grams: int, fan_out_bits: int) -> KneserNeyModel:
+def _train(
+    texts: DataFrame, order: int, folder: str, shard_grams: int, fan_out_bits: int, routed: bool
+) -> KneserNeyModel:
     spark = texts.sparkSession
     # Distinct words are far fewer than the rows for which the session's shuffle width is chosen.
     tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")) // 4)
     word_bits = (tasks - 1).bit_length()
     vocabulary = _tables(folder, [word_bits], fan_out_bits)[0]
     word_blocks = _count(texts, _count_words, vocabulary)
-    unigrams, word_tally = _build(vocabulary, word_blocks, partial(_store_words, vocabulary.file_bits))
-    train_tokens = word_tally[-1]
+    unigrams, word_tally = _build(vocabulary, word_blocks, partial(_store_words, vocabulary.file_bits, routed))
+    train_tokens, numbering = word_tally[-1], None if routed else vocabulary
 
     shard_bits = [word_bits] + [max(word_bits, (train_tokens // shard_grams).bit_length())] * (order - 1)
     tables, corrections, tallies = _tables(folder, shard_bits, fan_out_bits), None, []
     for length in range(order, 0, -1):
-        blocks = unigrams if length == 1 else _count(texts, partial(_count_grams, vocabulary, length), tables[length])
+        blocks = unigrams if length == 1 else _count(texts, partial(_count_grams, numbering, length), tables[length])
         blocks = blocks if corrections is None else blocks.union(corrections)
-        corrections, tally = _build(tables[length], blocks, partial(_store_grams, tables, length))
+        corrections, tally = _build(tables[length], blocks, partial(_store_grams, tables, numbering, length))
         tallies.insert(0, tally)
 
     discounts, known_words = [_discounts(*tally[:4]) for tally in tallies], sum(word_tally[:-1])
-    return KneserNeyModel(folder, shard_bits, fan_out_bits, discounts, tallies[0], known_words, train_tokens)
+    return KneserNeyModel(folder, shard_bits, fan_out_bits, discounts, tallies[0], known_words, train_tokens, routed)
 
 
 def _discounts(*times_seen: int) -> list[float]:
@@ -255,6 +293,11 @@ def _numbered(tokens: np.ndarray, vocabulary: HashArrays) -> tuple[np.ndarray, n
     return narrowed(numbers)[which], rows.ravel()[which]
 
 
+def _word_ids(tokens: np.ndarray, numbering: HashArrays | None) -> np.ndarray:
+    """What stands for each token in an n-gram: its number or, without a numbering, its hash."""
+    return tokens if numbering is None else _numbered(tokens, numbering)[0]
+
+
 def _grams(numbers: np.ndarray, bounds: np.ndarray, order: int) -> tuple[np.ndarray, list[np.ndarray]]:
     starts = ranges(bounds[:-1], np.maximum(np.diff(bounds) - order + 1, 0))
     return starts, [numbers[offset:][starts] for offset in range(order)]
@@ -265,24 +308,29 @@ def _count_words(texts: pa.Array) -> GramCounts:
     return GramCounts.summed([tokens], [counts])
 
 
-def _count_grams(vocabulary: HashArrays, order: int, texts: pa.Array) -> GramCounts:
+def _count_grams(numbering: HashArrays | None, order: int, texts: pa.Array) -> GramCounts:
     tokens, bounds = _tokens(texts)
-    return GramCounts.summed(_grams(_numbered(tokens, vocabulary)[0], bounds, order)[1])
+    return GramCounts.summed(_grams(_word_ids(tokens, numbering), bounds, order)[1])
 
 
 def _store_words(
-    unigram_file_bits: int, vocabulary: HashArrays, shard: int, blocks: Iterator[bytes]
+    unigram_file_bits: int, routed: bool, vocabulary: HashArrays, shard: int, blocks: Iterator[bytes]
 ) -> Iterator[pa.RecordBatch]:
-    """Write a shard of the vocabulary, and hand its counts on to the unigram table under the words' numbers."""
+    """Write a shard of the vocabulary, and hand its counts on to the unigram table under the words' ids."""
     words = GramCounts.merged(blocks, order=1, width=1)
     vocabulary.write(shard, words.hashes, words.counts)
-    numbers = vocabulary.entry_numbers(shard, np.arange(len(words.hashes)))
-    yield _as_blocks(GramCounts.summed([numbers], words.counts), unigram_file_bits)
+    ids = words.words[0] if routed else vocabulary.entry_numbers(shard, np.arange(len(words.hashes)))
+    yield _as_blocks(GramCounts.summed([ids], words.counts), unigram_file_bits)
     yield _as_tally(words.counts[0][words.words[0] != _BEGIN])
 
 
 def _store_grams(
-    tables: list[HashArrays], order: int, target: HashArrays, shard: int, blocks: Iterator[bytes]
+    tables: list[HashArrays],
+    numbering: HashArrays | None,
+    order: int,
+    target: HashArrays,
+    shard: int,
+    blocks: Iterator[bytes],
 ) -> Iterator[pa.RecordBatch]:
     """Write a shard of one order from its plain counts and the corrections of `_corrections`."""
     highest = order == len(tables) - 1
@@ -299,7 +347,7 @@ def _store_grams(
         yield _as_blocks(_corrections(grams.words, plain, rows[0]), tables[order - 1].file_bits)
         yield _as_tally(rows[0])
     else:
-        begin = _numbered(np.array([_BEGIN], np.uint64), tables[0])[0]
+        begin = _word_ids(np.array([_BEGIN], np.uint64), numbering)
         yield _as_tally(rows[0][grams.words[0] != begin])
 
 

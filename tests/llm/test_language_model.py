@@ -3,11 +3,13 @@
 import math
 import random
 from collections import Counter, defaultdict
+from itertools import product
 
 import numpy as np
 import pytest
 from pyarrow import fs
 
+from pagesift.llm import language_model
 from pagesift.llm.kernels import hash_arrays
 from pagesift.llm.language_model import FALLBACK_DISCOUNTS, KneserNeyModel, train_kneser_ney
 from tests.llm import corpus
@@ -79,6 +81,16 @@ class Textbook:
         }
 
 
+def assert_scores(spark, model, textbook):
+    rows = corpus.with_odd_ids(corpus.numbered(TRAINING + UNSEEN), "w0 w1")
+    scored = rows_of(model.score(corpus.frame(spark, rows)))
+    assert Counter((row["doc_id"], row["text"]) for row in scored) == Counter(tuple(row.values()) for row in rows)
+    for row in scored:
+        expected = textbook.measures(row["text"])
+        assert {name: row[name] for name in expected} == pytest.approx(expected)
+        assert all(row[name] == name for name in corpus.CLASHING)
+
+
 def test_the_textbook_model_is_a_distribution():
     model = Textbook(TRAINING, 3)
     for context in [(BEGIN,), (BEGIN, "w0"), ("w0", "w1"), ("never", "w0"), ("never", "seen")]:
@@ -94,18 +106,25 @@ def test_scores_equal_the_textbook(spark, tmp_path, order, fan_out_bits, texts):
     textbook = Textbook(texts, order)
     assert (trained.train_tokens, trained.vocabulary_size) == (textbook.words.total(), len(textbook.words))
     assert np.allclose(trained.discounts, textbook.discounts)
-
-    rows = corpus.with_odd_ids(corpus.numbered(TRAINING + UNSEEN), "w0 w1")
-    scored = rows_of(KneserNeyModel.load(spark, str(tmp_path)).score(corpus.frame(spark, rows)))
-    assert Counter((row["doc_id"], row["text"]) for row in scored) == Counter(tuple(row.values()) for row in rows)
-    for row in scored:
-        expected = textbook.measures(row["text"])
-        assert {name: row[name] for name in expected} == pytest.approx(expected)
-        assert all(row[name] == name for name in corpus.CLASHING)
+    assert_scores(spark, KneserNeyModel.load(spark, str(tmp_path)), textbook)
     with pytest.raises(FileExistsError):
         train_kneser_ney(training, folder=str(tmp_path))
 
 
+@pytest.mark.parametrize("texts", [TRAINING, []], ids=["texts", "no texts"])
+def test_a_routed_model_needs_no_whole_table(spark, tmp_path, monkeypatch, as_if_large, texts):
+    unmappable = fs.SubTreeFileSystem("/", fs.LocalFileSystem())
+    monkeypatch.setattr(hash_arrays, "locate", lambda uri: (unmappable, uri.removeprefix("file:/")))
+    monkeypatch.setattr(hash_arrays, "_MAX_UNMAPPED_BYTES", 0)
+    training = corpus.frame(spark, corpus.numbered(texts))
+    train_kneser_ney(training, folder=str(tmp_path), shard_grams=500, fan_out_bits=3, routed=True)
+
+    monkeypatch.setattr(language_model, "_CHUNK_BYTES", 20_000)
+    model = KneserNeyModel.load(spark, str(tmp_path))
+    assert_scores(spark, model, Textbook(texts, 3))
+    assert model.score(corpus.frame(spark, [])).collect() == []
+
+
 @pytest.mark.parametrize("entries", [0, 1, 5, 100_000])
 def test_hash_arrays_find_exactly_what_was_written(tmp_path, entries):
     chance = np.random.default_rng(entries)
@@ -123,6 +142,9 @@ def test_hash_arrays_find_exactly_what_was_written(tmp_path, entries):
     gathered = hash_arrays.HashArrays(f"file:{tmp_path}/gathered", shard_bits=2, file_bits=0, width=1)
     gathered.gather(0, table)
     assert all(np.array_equal(*both) for both in zip(gathered.find(hashes), (numbers, found)))
+    for arrays, shard in product([table, gathered], range(4)):
+        asked = chance.permutation(np.flatnonzero(arrays.shards_of(hashes) == shard))
+        assert np.array_equal(arrays.open_shard(shard)(hashes[asked]), found[asked])
 
 
 def test_a_table_that_cannot_be_mapped_is_read_only_if_it_is_small(tmp_path, monkeypatch):
