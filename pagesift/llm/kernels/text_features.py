@@ -26,6 +26,9 @@ _CLASS_OF_BYTE = bytes(
 _WORD_BITS = 40
 # A word's rate starts from the overall rate, with the weight of this many documents.
 _PRIOR_DOCS = 8
+# Few words are expected to be markers, of whose documents nearly all lie in a target's rarer class.
+_MARKER_ODDS = 0.005
+_MARKER_PURITY = 0.9
 
 
 @dataclass(frozen=True)
@@ -77,7 +80,7 @@ class Lexicon:
     rates: np.ndarray
 
     def features(self, texts: pa.Array, own_labels: np.ndarray | None = None) -> np.ndarray:
-        """One row per text: its form, and for each target the mean and the extremes of its words' rates.
+        """One row per text: its form, and for each target its markers and the mean and extremes of its words' rates.
 
         Training texts give their `own_labels` (NaN for none), which are taken out of the counts again. They are
         then described as unseen texts will be.
@@ -87,13 +90,29 @@ class Lexicon:
         known = np.flatnonzero(places >= 0)
         places, bounds = places[known], np.searchsorted(known, profile.bounds)
 
-        columns = [profile.form]
+        columns, sizes = [profile.form], np.diff(profile.bounds) + _PRIOR_DOCS
         for target, rate in enumerate(self.rates):
             labelled, positive = self.labelled[target][places], self.positive[target][places]
             if own_labels is not None:
                 own = np.repeat(own_labels[:, target], np.diff(bounds))
                 labelled, positive = labelled - np.isfinite(own), positive - np.nan_to_num(own)
             shift = (positive - rate * labelled) / (labelled + _PRIOR_DOCS)
-            columns.append(reduce_rows(np.add, shift, bounds) / (np.diff(profile.bounds) + _PRIOR_DOCS))
+            columns.append(reduce_rows(np.add, shift, bounds) / sizes)
             columns += [reduce_rows(extreme, shift, bounds) for extreme in (np.maximum, np.minimum)]
+            marker = _marker_chances(labelled, positive, rate)
+            columns += [
+                reduce_rows(np.maximum, marker, bounds),
+                np.log1p(reduce_rows(np.add, marker**2, bounds)),
+                np.sqrt(reduce_rows(np.add, marker, bounds) / sizes),
+            ]
         return np.column_stack(columns)
+
+
+def _marker_chances(labelled: np.ndarray, positive: np.ndarray, rate: float) -> np.ndarray:
+    """Each word's posterior chance of being a marker, against that of having the overall `rate`.
+
+    Unlike a mean, a sum of these tells several telling words in a long text from one that is there by accident.
+    """
+    rarer, share = (positive, rate) if rate < 0.5 else (labelled - positive, 1 - rate)
+    evidence = rarer * np.log(_MARKER_PURITY / share) + (labelled - rarer) * np.log((1 - _MARKER_PURITY) / (1 - share))
+    return (1 + np.tanh((evidence + np.log(_MARKER_ODDS)) / 2)) / 2

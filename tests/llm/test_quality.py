@@ -48,7 +48,8 @@ def test_held_out_accuracy(spark, sample_dir):
         "avg(if(quality = 1 and toxic = 0, int(kept), null))",
         "avg(if(quality = 0 or toxic = 1, int(not kept), null))",
     )
-    assert min(accuracy.first()) > 0.95
+    right_quality, clean_kept, unwanted_rejected = accuracy.first()
+    assert right_quality > 0.95 and clean_kept > 0.995 and unwanted_rejected > 0.95
 
 
 def test_sites_shift_the_prior_and_sparse_ones_are_shrunk(spark, classifier, as_if_large):
