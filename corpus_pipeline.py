@@ -9,6 +9,8 @@ lower that size to the recommended one, unless the session has chosen its own.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +23,8 @@ from pagesift.llm.quality import judge_quality
 from pagesift.llm.queries import production_codec
 from pagesift.session import ARROW_BATCH_SETTING, RECOMMENDED_SETTINGS
 from pagesift.sources.tables import read_table
-from pagesift.storage.scratch import session_folder
+from pagesift.storage.folders import Folder
+from pagesift.storage.scratch import session_folder, short_lived_stores
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -77,11 +80,23 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is written as Parquet to the shared folder and read again."""
-    docs = read_table(spark, sf_dir, "documents", spread_by="doc_id")
-    folder = session_folder(spark, "corpus-pipeline")
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply the stages to `documents`. Each result is written as Parquet and read again.
+
+    By default the results lie in the shared folder until the application ends. In a `folder` of your own they stay,
+    and a stopped run goes on after its last finished stage. Take a new folder when the tables or the stages change.
+
+    Every attempt writes to a new place that names the attempt it has read. Nothing is thus overwritten, and a stage
+    that runs again is followed by all later ones. A stage's intermediate tables are freed once it is written.
+    """
+    docs, attempt = read_table(spark, sf_dir, "documents", spread_by="doc_id"), "documents"
+    folder = folder or session_folder(spark, "corpus-pipeline")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        attempts = Folder(spark, f"{folder}/{name}/from-{attempt}")
+        attempt = min((found for found in attempts.names() if attempts.holds(f"{found}/_SUCCESS")), default=None)
+        if attempt is None:
+            attempt = uuid.uuid4().hex
+            with short_lived_stores(spark):
+                stage(spark, docs, sf_dir).write.parquet(f"{attempts.uri}/{attempt}")
+        docs = spark.read.parquet(f"{attempts.uri}/{attempt}")
     return docs
