@@ -50,6 +50,21 @@ def test_the_farthest_match_still_shares_a_rare_pair(shared, split, percent, see
     assert keys[1] == []
 
 
+@repeatable
+@given(st.integers(1, 900), st.floats(0, 1), st.integers(50, 99), st.integers(0, 2**32))
+def test_the_farthest_match_still_shares_a_rare_triple(shared, split, percent, seed):
+    threshold, chance = Fraction(percent, 100), np.random.default_rng(seed)
+    differing = -(-shared * 100 // percent) - 1 - shared
+    common, own = hashes(chance, shared), hashes(chance, differing)
+    one, other = (np.concatenate([common, part]) for part in np.split(own, [int(differing * split)]))
+    assert brute_force.jaccard(set(one), set(other)) > threshold
+
+    worst = commonness_table(common, np.full(shared, 1000))
+    keys = rare_pair_keys(sets_of([one, [], other]), threshold, worst, triples=True).to_arrow().to_pylist()
+    assert set(keys[0]) & set(keys[2])
+    assert keys[1] == []
+
+
 def test_common_shingles_stay_out_of_rare_pairs():
     chance = np.random.default_rng(0)
     footer = hashes(chance, 40)

@@ -1,14 +1,16 @@
 """The search gives the same answers when a family is far larger than a task may hold."""
 
+import random
 from collections import Counter
 from fractions import Fraction
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
 from pagesift import MinHashTables, SearchLimits, Similarity
 from pagesift.functions.shingles import shingle_hashes
-from pagesift.operators.buckets import minhash_buckets
+from pagesift.operators.buckets import compared_shingles, minhash_buckets
 from pagesift.operators.near_copies import NearCopySearch
 from pagesift.plans import near_reports
 from pagesift.plans.deduplication import Deduplication
@@ -154,6 +156,31 @@ def test_a_minhash_search_finds_just_the_matches_that_share_a_key(spark):
         assert_rows(ids_and_similarity(found), pair_rows(expected))
 
 
+@pytest.mark.parametrize("minhash", [None, MinHashTables(4, 1)], ids=["no tables", "single hashes"])
+def test_unrelated_pages_seldom_meet_by_their_hashed_features(spark, minhash):
+    chance = random.Random(0)
+    texts = [" ".join(f"word{chance.randrange(5000)}" for _ in range(100)) for _ in range(600)]
+    pages = frame_of(spark, "crawl_docs", made_up.numbered([made_up.page(text) for text in texts]))
+    groups = Deduplication(pages, similarity=Similarity(num_features=16_384, minhash=minhash)).search._groups
+    assert groups.tiles(groups.members.frame).count() < len(texts) / 10
+
+
+@pytest.mark.parametrize(("tables", "limits"), [(2, SearchLimits()), (2, TINY_TASKS), (8, SearchLimits())])
+def test_tables_of_one_hash_find_just_the_matches_of_hashed_features_that_share_a_key(spark, tables, limits):
+    texts = [*made_up.variants("template", 60, edits=6)]
+    texts += [made_up.words(f"topic{at}", 60, start) for at in range(150) for start in (0, 8)]
+    pages = frame_of(spark, "crawl_docs", made_up.numbered([made_up.page(text) for text in texts]))
+    similarity = Similarity(num_features=4096, minhash=MinHashTables(tables, 1), limits=limits)
+    search, features = Deduplication(pages, similarity=similarity).search, compared_shingles(similarity)
+    keyed = search.docs.frame.withColumns({"features": features, "keys": minhash_buckets(features, similarity.minhash)})
+    docs = keyed.orderBy(*search.order).collect()
+    meeting = [(a, b) for a, b in combinations(docs, 2) if set(a["keys"]) & set(b["keys"])]
+    scored = [(a, b, brute_force.jaccard(set(a.features), set(b.features))) for a, b in meeting]
+    expected = [pair for pair in scored if pair[2] > similarity.threshold]
+    assert len(expected) > 150
+    assert_rows(ids_and_similarity(search.pairs()), pair_rows(expected))
+
+
 def test_only_probes_meet_only_targets(crowded, true_pairs):
     odd = F.col("line_id") % 2 != 0
     search = NearCopySearch(crowded.survivors, crowded.similarity, probes=odd, targets=~odd)
