@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from pagesift.operators.skew import HOT_KEY_SETTING
-from pagesift.session import build_session
+from pagesift.session import ARROW_BATCH_SETTING, build_session
 from pagesift.storage.scratch import BROADCAST_SETTING
 from tests import made_up
 from tests.support import session_settings
@@ -38,6 +38,15 @@ def as_if_large(spark):
         yield
 
 
+@pytest.fixture
+def no_batch_size(spark):
+    """As in a session that was started without the recommended settings."""
+    size = spark.conf.get(ARROW_BATCH_SETTING)
+    spark.conf.unset(ARROW_BATCH_SETTING)
+    yield
+    spark.conf.set(ARROW_BATCH_SETTING, size)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
