@@ -3,13 +3,17 @@
 import tracemalloc
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
-from pagesift.operators import per_file
+from pagesift.kernels.batches import slices_of
+from pagesift.operators import near_copies, per_file
+from pagesift.operators.buckets import with_signature
+from pagesift.plans.deduplication import Deduplication
 from pagesift.session import ARROW_BATCH_SETTING
 from pagesift.sources import archives
 from tests import made_up
-from tests.support import session_settings
+from tests.support import frame_of, session_settings
 
 MEGABYTE = 1 << 20
 
@@ -40,3 +44,31 @@ def test_a_session_keeps_its_own_batch_size(spark):
         chosen = spark.conf.get(ARROW_BATCH_SETTING)
         per_file.map_rows(spark.range(1), lambda row: [row], "id long")
         assert spark.conf.get(ARROW_BATCH_SETTING) == chosen
+
+
+@pytest.mark.parametrize(("rows", "size", "longest"), [(0, 1, 0), (100, 10, 11), (3, 1000, 1)])
+def test_slices_follow_the_size_of_the_rows_and_lose_none(rows, size, longest):
+    sets = pa.array([[at] * size for at in range(rows)], pa.list_(pa.int64()))
+    slices = list(slices_of(sets, 1000))
+    assert pa.concat_arrays(slices) == sets
+    assert max(map(len, slices)) == longest
+
+
+def test_signatures_are_computed_in_small_batches(spark, no_batch_size):
+    with_signature(spark.range(1).select(F.lit("two words").alias("text_norm")))
+    assert spark.conf.get(ARROW_BATCH_SETTING) == "4m"
+
+
+def test_a_search_holds_few_small_tiles_at_a_time(spark, no_batch_size, monkeypatch):
+    find_matches = near_copies.find_matches
+
+    def find_in_few_tiles(tiles, threshold):
+        if tiles.nbytes > 2 * MEGABYTE:
+            raise MemoryError(f"{tiles.nbytes} bytes of tiles at once")
+        return find_matches(tiles, threshold)
+
+    monkeypatch.setattr(near_copies, "find_matches", find_in_few_tiles)
+    pages = [made_up.page(made_up.words(f"t{at}", 300, start)) for at in range(1000) for start in (0, 1)]
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        assert Deduplication(frame_of(spark, "crawl_docs", made_up.numbered(pages))).search.pairs().count() == 1000
+    assert spark.conf.get(ARROW_BATCH_SETTING) == "4m"
